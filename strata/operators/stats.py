@@ -113,3 +113,12 @@ def kde_bandwidth_silverman(n: int, sd: float) -> float:
 
 def gaussian_kernel(u: Column) -> Column:
     return F.exp(-(u * u) / F.lit(2.0)) / F.lit(math.sqrt(2.0 * math.pi))
+
+
+def equal_width_bin_by(value: Column, lo: Column, width: Column, bins: int) -> Column:
+    """Per-row form of ``equal_width_bin`` where each group carries its own lo and width."""
+    guess = F.floor(F.try_divide(value - lo, width)).cast("int") + 1
+    left = lo + (guess - 1).cast("double") * width
+    right = lo + guess.cast("double") * width
+    fixed = F.when(value < left, guess - 1).when(value >= right, guess + 1).otherwise(guess)
+    return F.when(width == 0, F.lit(1)).otherwise(F.least(F.greatest(fixed, F.lit(1)), F.lit(bins)))
