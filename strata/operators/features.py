@@ -131,3 +131,49 @@ class PrincipalComponents:
                 expr = expr + (src(c) - F.lit(float(m))) * F.lit(float(w))
             out.append(expr.alias(name))
         return out
+
+
+def _partition_gram(col: str, d: int):
+    import pandas as pd
+
+    def run(batches):
+        n, s, g = 0, np.zeros(d), np.zeros((d, d))
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = np.vstack(pdf[col].to_numpy()).astype(float)
+            n += len(x)
+            s += x.sum(axis=0)
+            g += x.T @ x
+        yield pd.DataFrame({"n": [n], "s": [s.tolist()], "g": [g.reshape(-1).tolist()]})
+    return run
+
+
+def array_moments(df: DataFrame, col: str, d: int, shift: np.ndarray | None = None) -> tuple[int, np.ndarray, np.ndarray]:
+    """Row count, mean vector and population covariance of a fixed-length array column.
+
+    Each partition reduces its rows to (n, sum, X^T X) with NumPy; only one
+    d x d matrix per partition reaches the driver. ``shift`` (e.g. a previous
+    mean) is subtracted first to keep the sums well conditioned.
+    """
+    shift = np.zeros(d) if shift is None else np.asarray(shift, dtype=float)
+    shifted = df.select(F.transform(F.col(col), lambda v, i: v.cast("double") - F.element_at(
+        F.array(*[F.lit(float(x)) for x in shift]), i + 1)).alias(col))
+    parts = shifted.mapInPandas(_partition_gram(col, d), "n long, s array<double>, g array<double>").collect()
+    n = sum(p["n"] for p in parts)
+    total = sum((np.array(p["s"]) for p in parts), np.zeros(d))
+    gram = sum((np.array(p["g"]).reshape(d, d) for p in parts), np.zeros((d, d)))
+    mean_s = total / n if n else np.zeros(d)
+    cov = gram / n - np.outer(mean_s, mean_s) if n else np.zeros((d, d))
+    return n, mean_s + shift, cov
+
+
+def principal_axes(cov: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Top-k unit eigenvectors (rows) of a covariance matrix, largest entry of each made positive."""
+    values, vectors = np.linalg.eigh(cov)
+    order = np.argsort(values)[::-1][:k]
+    comps = vectors[:, order].T.copy()
+    for row in comps:
+        if row[np.argmax(np.abs(row))] < 0:
+            row *= -1
+    return comps, values[order]
