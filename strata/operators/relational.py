@@ -13,12 +13,16 @@ def _cols(names) -> list[Column]:
 
 
 def dedupe_on(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep one row per key where rows sharing the key are exact copies.
+    """Keep one row per key, for tables where rows sharing the key are exact copies.
 
-    Spark plans this as a hash aggregate with a map-side partial step, so copies
-    are merged before the shuffle.
+    Because copies agree in every column, this is a plain DISTINCT over the
+    projected columns: a hash aggregate with a map-side partial step, so copies
+    merge before the shuffle (``dropDuplicates`` on a key would need a
+    sort-based aggregate to carry the other columns along).
     """
-    return df.dropDuplicates(list(keys))
+    if not set(keys) <= set(df.columns):
+        raise ValueError(f"key columns {keys} must be among {df.columns}")
+    return df.distinct()
 
 
 def top_n_per_group(df: DataFrame, by: Sequence[str], order: Sequence, n: int,
@@ -53,3 +57,14 @@ def top_k(df: DataFrame, order: Sequence, k: int, rank_col: str = "rank") -> Dat
     """The first ``k`` rows under a total order, numbered 1..k (TakeOrderedAndProject)."""
     limited = df.orderBy(*_cols(order)).limit(k)
     return limited.withColumn(rank_col, F.row_number().over(Window.orderBy(*_cols(order))))
+
+
+def with_computed_once(df: DataFrame, exprs: dict[str, Column]) -> DataFrame:
+    """Add columns evaluated once per row even when later filters reference them many times.
+
+    The expressions go through a one-element ``inline`` generator. The
+    optimizer cannot push a predicate on generator output below the generator,
+    so an expensive parse is not copied into every filter condition that uses it.
+    """
+    staged = F.inline(F.array(F.struct(*[e.alias(n) for n, e in exprs.items()])))
+    return df.select("*", staged)

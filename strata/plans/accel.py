@@ -21,6 +21,7 @@ from strata.operators.features import MinMaxScale, PrincipalComponents, Standard
 from strata.operators.neighbours import majority_vote, nearest_neighbours, votes_for_every_k
 from strata.operators.signal import assemble_frames, frame_spectrum
 from strata.session import scratch_path
+from strata.operators.relational import dedupe_on
 from strata.sources.tables import read_table
 
 AXES = ["x", "y", "z"]
@@ -33,7 +34,7 @@ WALK = "walk"
 
 def samples(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     cols = ["sample_id", *[c for c in columns if c != "sample_id"]]
-    return read_table(spark, data_dir, "accel_samples", *cols).dropDuplicates(["sample_id"])
+    return dedupe_on(read_table(spark, data_dir, "accel_samples", *cols), ["sample_id"])
 
 
 def complete(df: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.matrix import pair_moments, pearson_from_moments
 from strata.operators.windows import slice_rows
+from strata.operators.relational import dedupe_on
 from strata.sources.tables import read_table
 
 
@@ -20,7 +21,7 @@ def clean_bars(spark: SparkSession, data_dir: str, *columns: str, keep_null_clos
     cols = ["ticker", "day", *[c for c in columns if c not in ("ticker", "day")]]
     if not keep_null_close and "close" not in cols:
         cols.append("close")
-    bars = read_table(spark, data_dir, "stock_bars", *cols).dropDuplicates(["ticker", "day"])
+    bars = dedupe_on(read_table(spark, data_dir, "stock_bars", *cols), ["ticker", "day"])
     return bars if keep_null_close else bars.filter(F.col("close").isNotNull())
 
 
