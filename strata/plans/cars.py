@@ -22,6 +22,7 @@ from strata.operators.least_squares import Design, fit_in_sample, held_out_score
 from strata.operators.regression import line_fit_aggs
 from strata.operators.stats import equal_width_bin, exact_quantiles, fit_range
 from strata.session import scratch_path
+from strata.sources.files import read_csv, write_csv
 from strata.sources.tables import read_table
 
 MISSING_MARK = "?"
@@ -107,7 +108,7 @@ def data_wrangling(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     clean = cleaned_cars(spark, data_dir)
     clean.write.mode("errorifexists").parquet(f"{target}/table")
     landed = spark.read.parquet(f"{target}/table")
-    landed.write.option("header", True).option("escape", '"').csv(f"{target}/csv")
+    write_csv(landed, f"{target}/csv", header=True)
     return landed
 
 
@@ -115,11 +116,8 @@ def csv_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Write raw listings as header-less CSV and read them back with the declared schema."""
     raw = raw_cars(spark, data_dir)
     target = out_dir or scratch_path(spark, "cars-csv")
-    options = {"header": False, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False,
-               "ignoreTrailingWhiteSpace": False, "multiLine": True}
-    raw.write.options(**options).mode("errorifexists").csv(target)
-    back = spark.read.schema(raw.schema).options(**options).csv(target)
-    return back
+    write_csv(raw, target)
+    return read_csv(spark, target, raw.schema)
 
 
 def csv_round_trip_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.session import scratch_path
+from strata.sources.jdbc import read_ranges, write_table
 from strata.sources.tables import read_table
 
 EMPLOYEE_DDL = ("emp_id STRING, f_name STRING, l_name STRING, ssn STRING, b_date DATE, sex STRING, "
@@ -202,18 +203,13 @@ def jdbc_round_trip(spark: SparkSession, data_dir: str, url: str, properties: di
                     partitions: int = 4) -> DataFrame:
     """Write employees and departments to a database over JDBC and read them back in ranges.
 
-    The read is split on a numeric expression of the key into ``partitions``
-    parallel range queries. ``url`` names an existing database.
+    The employee read is split into ``partitions`` parallel range queries on a
+    numeric row key. ``url`` names an existing database.
     """
-    props = dict(properties or {})
     emp = employees(spark, data_dir, "emp_id", "dep_id", "salary", "b_date")
-    dep = departments(spark, data_dir)
-    emp.withColumn("row_key", F.monotonically_increasing_id()).write.jdbc(url, "staff_employees", "overwrite", props)
-    dep.write.jdbc(url, "staff_departments", "overwrite", props)
-    bounds = spark.read.jdbc(url, "(SELECT MIN(row_key) AS lo, MAX(row_key) AS hi FROM staff_employees) b",
-                             properties=props).first()
-    back = spark.read.jdbc(url, "staff_employees", column="row_key", lowerBound=bounds["LO"] or 0,
-                           upperBound=(bounds["HI"] or 0) + 1, numPartitions=partitions, properties=props)
+    write_table(emp.withColumn("row_key", F.monotonically_increasing_id()), url, "staff_employees", properties)
+    write_table(departments(spark, data_dir), url, "staff_departments", properties)
+    back = read_ranges(spark, url, "staff_employees", "row_key", partitions, properties)
     return back.select("emp_id", "dep_id", F.col("salary").cast("decimal(10,2)"), "b_date")
 
 
