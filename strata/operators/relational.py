@@ -68,3 +68,20 @@ def with_computed_once(df: DataFrame, exprs: dict[str, Column]) -> DataFrame:
     """
     staged = F.inline(F.array(F.struct(*[e.alias(n) for n, e in exprs.items()])))
     return df.select("*", staged)
+
+
+def align_arithmetic(left: DataFrame, right: DataFrame, key: str, left_value: str, right_value: str,
+                     op: str = "-", out: str = "result") -> DataFrame:
+    """Label-aligned arithmetic: full outer join on ``key``; a label on one side only gives NULL."""
+    ops = {"-": lambda a, b: a - b, "+": lambda a, b: a + b, "*": lambda a, b: a * b,
+           "/": lambda a, b: F.try_divide(a, b)}
+    joined = left.select(key, left_value).join(right.select(key, right_value), key, "full")
+    return joined.withColumn(out, ops[op](F.col(left_value), F.col(right_value)))
+
+
+def series_spread(df: DataFrame, step: str, series: str, value: str, a, b) -> DataFrame:
+    """Values of series ``a`` and ``b`` side by side per step and their difference (NULL if one is missing)."""
+    pair = df.filter(F.col(series).isin(a, b)).groupBy(step).agg(
+        F.max(F.when(F.col(series) == a, F.col(value))).alias("value_a"),
+        F.max(F.when(F.col(series) == b, F.col(value))).alias("value_b"))
+    return pair.withColumn("spread", F.col("value_a") - F.col("value_b"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from strata.functions.textrules import prefix_before, trim_space
 from strata.functions.timefmt import parse_wall_time
 from strata.operators.regression import line_fit_aggs
-from strata.operators.relational import (dedupe_on, top_k, top_n_per_group, with_minmax_shade,
+from strata.operators.relational import (align_arithmetic, dedupe_on, top_k, top_n_per_group, with_minmax_shade,
                                          with_share_of_total)
 from strata.session import scratch_path
 from strata.sources.tables import read_table
@@ -140,6 +140,16 @@ def first_per_township(spark: SparkSession, data_dir: str, n: int = 3) -> DataFr
     return top.select("twp", F.col("n").cast("int"), "call_id", "time_stamp", "title")
 
 
+def township_year_change(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
+    """Calls per township in a year minus the year before, aligned on township (one-sided: NULL change)."""
+    calls = timed_calls(spark, data_dir, "twp").filter(F.col("twp").isNotNull())
+    per_year = calls.groupBy("twp", F.year("ts").alias("y")).agg(F.count(F.lit(1)).alias("n"))
+    before = per_year.filter(F.col("y") == year - 1).select("twp", F.col("n").alias("n_before"))
+    after = per_year.filter(F.col("y") == year).select("twp", F.col("n").alias("n_after"))
+    return align_arithmetic(after, before, "twp", "n_after", "n_before", "-", "change").select(
+        "twp", "n_before", "n_after", "change")
+
+
 def json_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write distinct calls as JSON lines, one folder per reason, and read them back.
 
@@ -245,3 +255,11 @@ WHERE n <= 3
 JSON_EXPORT_SQL = _CALLS_CTE + """
 SELECT call_id, lat, lng, description, zip, title, time_stamp, twp, addr, e, reason FROM rc
 """
+
+TOWNSHIP_YEAR_CHANGE_SQL = _CALLS_CTE + """,
+y AS (SELECT twp, year(ts) AS y, count(*)::BIGINT AS n FROM rc WHERE ts IS NOT NULL AND twp IS NOT NULL GROUP BY 1, 2),
+b AS (SELECT twp, n AS n_before FROM y WHERE y = 2023),
+a AS (SELECT twp, n AS n_after FROM y WHERE y = 2024)
+SELECT coalesce(a.twp, b.twp) AS twp, n_before, n_after, n_after - n_before AS change
+FROM a FULL OUTER JOIN b ON a.twp = b.twp
+"""

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.distributions import f_p_value, t_p_value
 from strata.functions.hashing import md5_below, md5_fold
+from strata.operators.cleaning import impute_mode
 from strata.operators.features import monomial_column, monomial_name, monomials
 from strata.operators.least_squares import Design, fit_in_sample, held_out_scores, solve
 from strata.operators.regression import line_fit_aggs
@@ -172,6 +173,14 @@ def group_impute(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.col("hp").isNull().alias("imputed"))
 
 
+def mode_impute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill missing (marked) door counts with the most frequent value, smallest on ties."""
+    cars = raw_cars(spark, data_dir, "listing_id", "num_of_doors").withColumn(
+        "num_of_doors", F.when(F.col("num_of_doors") != MISSING_MARK, F.col("num_of_doors")))
+    return impute_mode(cars, ["num_of_doors"], flag_suffix="_imputed").select(
+        "listing_id", "num_of_doors", F.col("num_of_doors_imputed").alias("imputed"))
+
+
 def mask_cells(spark: SparkSession, data_dir: str, max_compression: float = 20.0,
                max_price: int = 45000) -> DataFrame:
     """Blank implausible cells and keep every listing."""
@@ -741,3 +750,9 @@ FROM g, v GROUP BY i, j, gx, gy, n, hx, hy
 PRICE_POLYNOMIAL_GRID_SQL = _CLEAN_CTE + """
 SELECT range::INT AS highway_mpg FROM range((SELECT min(highway_mpg) FROM clean), (SELECT max(highway_mpg) FROM clean) + 1)
 """
+
+MODE_IMPUTE_SQL = """
+WITH c AS (SELECT listing_id, CASE WHEN num_of_doors <> '?' THEN num_of_doors END AS d FROM autos),
+m AS (SELECT d FROM c WHERE d IS NOT NULL GROUP BY d ORDER BY count(*) DESC, d LIMIT 1)
+SELECT listing_id, coalesce(c.d, (SELECT d FROM m)) AS num_of_doors, c.d IS NULL AS imputed FROM c
+"""

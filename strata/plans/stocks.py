@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.matrix import pair_moments, pearson_from_moments
 from strata.operators.windows import slice_rows
-from strata.operators.relational import dedupe_on
+from strata.operators.relational import dedupe_on, series_spread
 from strata.sources.tables import read_table
 
 
@@ -136,6 +136,16 @@ def volume_stacked_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.select("day", "ticker", (upper - F.col("volume")).alias("lower"), upper.alias("upper"))
 
 
+def close_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closes of the two alphabetically first tickers per day and their difference."""
+    bars = clean_bars(spark, data_dir, "close")
+    chosen = [r["ticker"] for r in bars.select("ticker").distinct().orderBy("ticker").limit(2).collect()]
+    if len(chosen) < 2:
+        return spark.createDataFrame([], "day date, close_a double, close_b double, spread double")
+    out = series_spread(bars, "day", "ticker", "close", chosen[0], chosen[1])
+    return out.select("day", F.col("value_a").alias("close_a"), F.col("value_b").alias("close_b"), "spread")
+
+
 def bars_by_position(spark: SparkSession, data_dir: str, start: int = 1000, stop: int = 2000) -> DataFrame:
     """Bars at 0-based positions start..stop-1 of the table ordered by (ticker, day)."""
     bars = clean_bars(spark, data_dir, "close")
@@ -218,3 +228,10 @@ SELECT position, ticker, day, close FROM (
   SELECT (row_number() OVER (ORDER BY ticker, day) - 1)::BIGINT AS position, ticker, day, close FROM bars)
 WHERE position BETWEEN 1000 AND 1999
 """
+
+CLOSE_SPREAD_SQL = _BARS_CTE + """,
+t AS (SELECT ticker, row_number() OVER (ORDER BY ticker) AS k FROM (SELECT DISTINCT ticker FROM bars))
+SELECT day, close_a, close_b, close_a - close_b AS spread FROM (
+  SELECT day, max(close) FILTER (WHERE k = 1) AS close_a, max(close) FILTER (WHERE k = 2) AS close_b
+  FROM bars JOIN t USING (ticker) WHERE k <= 2 AND (SELECT count(*) FROM t) >= 2 GROUP BY day)
+"""

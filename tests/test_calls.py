@@ -46,3 +46,8 @@ def test_odd_tables_run(spark, data_root):
         if fn is calls.json_export:
             continue
         assert_matches_sql(fn(spark, odd), odd, sql)
+
+
+def test_township_year_change(spark, sf_dir):
+    assert_matches_sql(calls.township_year_change(spark, sf_dir), sf_dir, calls.TOWNSHIP_YEAR_CHANGE_SQL,
+                       "twp:string,n_before:bigint,n_after:bigint,change:bigint")

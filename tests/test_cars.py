@@ -256,3 +256,16 @@ def test_chained_model_predictions(spark, sf_dir):
     assert len(got) == len(want)
     for r in got:
         assert math.isclose(r["prediction"], want[r["listing_id"]], rel_tol=1e-6, abs_tol=1e-4)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_mode_impute(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    assert_matches_sql(cars.mode_impute(spark, d), d, cars.MODE_IMPUTE_SQL,
+                       "listing_id:bigint,num_of_doors:string,imputed:boolean")
+
+
+def test_mode_prefers_smallest_on_ties(spark):
+    from strata.operators.cleaning import impute_mode
+    df = spark.createDataFrame([("b",), ("a",), (None,), ("b",), ("a",)], "v string")
+    assert [r["v"] for r in impute_mode(df, ["v"]).collect()] == ["b", "a", "a", "b", "a"]

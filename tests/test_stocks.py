@@ -40,3 +40,10 @@ def test_large_slice_uses_global_index(spark):
     want = sorted(range(5000), key=lambda i: (i % 7, i))[100:4900]
     assert [r["id"] for r in got] == want
     assert [r["position"] for r in got] == list(range(100, 4900))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_close_spread(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    assert_matches_sql(stocks.close_spread(spark, d), d, stocks.CLOSE_SPREAD_SQL,
+                       "day:date,close_a:double,close_b:double,spread:double")
