@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from strata.functions.hashing import md5_below
 from strata.operators.evaluation import classification_report
 from strata.operators.features import MinMaxScale, PrincipalComponents, StandardScale
+from strata.operators.logistic import fit_l2_logistic
 from strata.operators.neighbours import majority_vote, nearest_neighbours, votes_for_every_k
 from strata.operators.signal import assemble_frames, frame_spectrum
 from strata.session import scratch_path
@@ -240,18 +241,16 @@ def mlp_classifier(spark: SparkSession, data_dir: str, hidden=(16, 8), seed: int
 
 
 def walk_logistic(spark: SparkSession, data_dir: str, c: float = 1.0) -> DataFrame:
-    """L2 logistic regression of walking vs the rest: sum of log losses + |w|^2 / (2C), unscaled features."""
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import VectorAssembler
+    """L2 logistic regression of walking vs the rest: sum of log losses + |w|^2 / (2C), unscaled features.
+
+    Fitted by Newton steps on distributed gradient and Hessian sums, which
+    reach the unique optimum even when the raw features are badly scaled.
+    """
     pts = points(spark, data_dir)
     train = pts.filter(~F.col("is_test")).select(
-        *[F.col(f).cast("double") for f in FEATURES],
-        F.when(F.col("activity") == WALK, 1.0).otherwise(0.0).alias("label"))
-    vec = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(train).checkpoint(eager=True)
-    n = vec.count()
-    model = LogisticRegression(regParam=1.0 / (c * n), elasticNetParam=0.0, standardization=False,
-                               maxIter=10_000, tol=1e-12, family="binomial").fit(vec)
-    rows = [("intercept", float(model.intercept))] + [(f, float(w)) for f, w in zip(FEATURES, model.coefficients)]
+        *FEATURES, F.when(F.col("activity") == WALK, 1.0).otherwise(0.0).alias("label"))
+    intercept, coefs, _ = fit_l2_logistic(train, FEATURES, "label", c)
+    rows = [("intercept", intercept)] + [(f, float(w)) for f, w in zip(FEATURES, coefs)]
     return spark.createDataFrame(rows, "term string, coefficient double")
 
 

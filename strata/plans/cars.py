@@ -366,12 +366,13 @@ def group_stats_anova(values: DataFrame, group: str, value: str) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.avg(value).alias("mean"),
         (F.var_pop(value) * F.count(F.lit(1))).alias("ssw"))
     everyone = stats.select(F.lit("all").alias("comparison"), group, "n", "mean", "ssw")
-    a, b = stats.alias("a"), stats.alias("b")
-    pair_names = a.join(b, F.col(f"a.{group}") < F.col(f"b.{group}")).select(
-        F.concat(F.col(f"a.{group}"), F.lit("-"), F.col(f"b.{group}")).alias("comparison"),
-        F.col(f"a.{group}").alias("g1"), F.col(f"b.{group}").alias("g2"))
-    members = pair_names.select("comparison", F.explode(F.array("g1", "g2")).alias(group)).join(stats, group)
-    membership = everyone.unionByName(members.select("comparison", group, "n", "mean", "ssw"))
+    # Group labels are categories: list them, name every pair, and attach stats by an equi-join.
+    labels = sorted(r[group] for r in stats.select(group).collect())
+    pairs = [(f"{a}-{b}", g) for i, a in enumerate(labels) for b in labels[i + 1:] for g in (a, b)]
+    spark = values.sparkSession
+    pair_rows = spark.createDataFrame(pairs, f"comparison string, {group} string") if pairs else None
+    membership = everyone if pair_rows is None else everyone.unionByName(
+        pair_rows.join(stats, group).select("comparison", group, "n", "mean", "ssw"))
     totals = membership.groupBy("comparison").agg(F.count(F.lit(1)).alias("k"), F.sum("n").alias("n_all"),
                                                   (F.sum(F.col("n") * F.col("mean")) / F.sum("n")).alias("grand"),
                                                   F.sum("ssw").alias("ssw_all"))

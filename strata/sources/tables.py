@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strata.session import ship_package
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -11,5 +13,6 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
     """Scan one table; naming columns here keeps the scan's ReadSchema narrow."""
+    ship_package(spark)
     df = spark.read.parquet(table_path(data_dir, name))
     return df.select(*columns) if columns else df
