@@ -1,6 +1,6 @@
 """Least squares from distributed sufficient statistics.
 
-One aggregate pass collects the moment matrix ``M = sum(u u^T)`` of the
+One pass collects the moment matrix ``M = sum(u u^T)`` of the
 augmented row ``u = [1, x_1 - s_1, ..., x_d - s_d, y - s_y]`` per group (fold,
 split or all rows), where ``s`` are shifts (global means) that keep the sums
 well conditioned. Moment matrices add up, so the training statistics of every
@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,18 +45,21 @@ class Design:
         return cols
 
     def moments(self, df: DataFrame, group: Column | None = None) -> dict:
-        """Moment matrix per group value (key None for all rows)."""
+        """Moment matrix per group value (key None for all rows).
+
+        Each partition accumulates sum(u u^T) per group with NumPy and emits
+        one small matrix per group it holds; the driver adds them up.
+        """
         u = self.augmented()
         k = len(u)
-        pairs = [(i, j) for i in range(k) for j in range(i, k)]
-        aggs = [F.sum(u[i] * u[j]).alias(f"p{i}_{j}") for i, j in pairs]
-        frame = df.groupBy(group.alias("_g")) if group is not None else df.groupBy(F.lit(None).alias("_g"))
-        out = {}
-        for row in frame.agg(*aggs).collect():
-            m = np.zeros((k, k))
-            for i, j in pairs:
-                m[i, j] = m[j, i] = row[f"p{i}_{j}"] or 0.0
-            out[row["_g"]] = m
+        rows = df.select((group if group is not None else F.lit(0)).alias("_g"), F.array(*u).alias("_u"))
+        gtype = rows.schema["_g"].dataType.simpleString()
+        parts = rows.mapInPandas(_partition_moments(k), f"_g {gtype}, m array<double>").collect()
+        out: dict = {}
+        for r in parts:
+            g = r["_g"] if group is not None else None
+            m = np.array(r["m"]).reshape(k, k)
+            out[g] = out[g] + m if g in out else m
         return out
 
     def prediction(self, beta: np.ndarray) -> Column:
@@ -84,6 +88,21 @@ class Design:
         return intercept, w
 
 
+def _partition_moments(k: int):
+    def run(batches):
+        acc: dict = {}
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            for g, part in pdf.groupby("_g", dropna=False, sort=False):
+                u = np.vstack(part["_u"].to_numpy()).astype(float)
+                key = g.item() if hasattr(g, "item") else g
+                acc[key] = acc.get(key, np.zeros((k, k))) + u.T @ u
+        if acc:
+            yield pd.DataFrame({"_g": list(acc), "m": [m.reshape(-1).tolist() for m in acc.values()]})
+    return run
+
+
 def solve(m: np.ndarray, alpha: float = 0.0) -> np.ndarray:
     """Minimise RSS + alpha * |w|^2 with a free intercept, from a moment matrix."""
     d1 = m.shape[0] - 1

@@ -1,9 +1,10 @@
 """L2-penalised logistic regression by Newton steps over distributed sufficient statistics.
 
-Each step is one aggregate pass returning the gradient (d numbers) and the
-Hessian (d x d) of  sum of log losses + |w|^2 / (2C)  (intercept unpenalised);
-the driver solves the small Newton system. The objective is strictly convex,
-so the steps converge quadratically to the unique optimum.
+Each step is one pass in which every partition reduces its rows with NumPy to
+the gradient (d numbers) and Hessian (d x d) of the log loss; the driver adds
+the partition results and the penalty  |w|^2 / (2C)  (intercept unpenalised)
+and solves the small Newton system. The objective is strictly convex, so the
+steps converge quadratically to the unique optimum.
 """
 
 from __future__ import annotations
@@ -11,38 +12,49 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
 
-from pyspark.sql import Column, DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _partition_newton_terms(w: np.ndarray):
+    d = len(w)
+
+    def run(batches):
+        g, h = np.zeros(d), np.zeros((d, d))
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = np.vstack(pdf["x"].to_numpy()).astype(float)
+            y = pdf["y"].to_numpy(dtype=float)
+            p = 1.0 / (1.0 + np.exp(-(x @ w)))
+            g += x.T @ (p - y)
+            h += x.T @ (x * (p * (1.0 - p))[:, None])
+        yield pd.DataFrame({"g": [g.tolist()], "h": [h.reshape(-1).tolist()]})
+    return run
+
+
 def fit_l2_logistic(df: DataFrame, features: Sequence[str], label: str, c: float = 1.0,
                     tol: float = 1e-10, max_iter: int = 100) -> tuple[float, np.ndarray, int]:
-    """Intercept, coefficients and Newton steps taken for labels in {0, 1}."""
-    cols: list[Column] = [F.lit(1.0)] + [F.col(f).cast("double") for f in features]
-    d = len(cols)
-    data = df.select(F.array(*cols).alias("x"), F.col(label).cast("double").alias("y"))
+    """Intercept, coefficients and Newton steps taken, for labels in {0, 1}."""
+    d = len(features) + 1
+    data = df.select(F.array(F.lit(1.0), *[F.col(f).cast("double") for f in features]).alias("x"),
+                     F.col(label).cast("double").alias("y")).persist(StorageLevel.MEMORY_AND_DISK)
     w = np.zeros(d)
     penalty = np.eye(d) / c
     penalty[0, 0] = 0.0
     steps = 0
-    for steps in range(1, max_iter + 1):
-        eta = F.lit(0.0)
-        for j in range(d):
-            eta = eta + F.col("x")[j] * F.lit(float(w[j]))
-        p = F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
-        weight = p * (F.lit(1.0) - p)
-        aggs = [F.sum((p - F.col("y")) * F.col("x")[j]).alias(f"g{j}") for j in range(d)]
-        aggs += [F.sum(weight * F.col("x")[i] * F.col("x")[j]).alias(f"h{i}_{j}") for i in range(d) for j in range(i, d)]
-        row = data.agg(*aggs).first()
-        grad = np.array([row[f"g{j}"] for j in range(d)]) + penalty @ w
-        hess = np.zeros((d, d))
-        for i in range(d):
-            for j in range(i, d):
-                hess[i, j] = hess[j, i] = row[f"h{i}_{j}"]
-        hess += penalty
-        step = np.linalg.solve(hess, grad)
-        w = w - step
-        if np.max(np.abs(step)) <= tol * max(1.0, np.max(np.abs(w))):
-            break
+    try:
+        for steps in range(1, max_iter + 1):
+            parts = data.mapInPandas(_partition_newton_terms(w), "g array<double>, h array<double>").collect()
+            grad = sum((np.array(p["g"]) for p in parts), np.zeros(d)) + penalty @ w
+            hess = sum((np.array(p["h"]).reshape(d, d) for p in parts), np.zeros((d, d))) + penalty
+            step = np.linalg.solve(hess, grad)
+            w = w - step
+            if np.max(np.abs(step)) <= tol * max(1.0, np.max(np.abs(w))):
+                break
+    finally:
+        data.unpersist()
     return float(w[0]), w[1:], steps
