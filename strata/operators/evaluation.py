@@ -46,3 +46,12 @@ def classification_report(scored: DataFrame, label: str, prediction: str, classe
 def accuracy(scored: DataFrame, label: str, prediction: str) -> float:
     row = scored.agg(F.avg(F.when(F.col(label) == F.col(prediction), 1.0).otherwise(0.0)).alias("a")).first()
     return row["a"]
+
+
+def regression_metrics(scored: DataFrame, label: str, prediction: str) -> DataFrame:
+    """MAE, MSE, RMSE and R-squared in one aggregate pass."""
+    err = F.col(label).cast("double") - F.col(prediction).cast("double")
+    row = scored.agg(F.count(F.lit(1)).alias("n"), F.avg(F.abs(err)).alias("mae"), F.avg(err * err).alias("mse"),
+                     F.var_pop(F.col(label).cast("double")).alias("var_y"))
+    return row.select("n", "mae", "mse", F.sqrt("mse").alias("rmse"),
+                      F.when(F.col("var_y") > 0, F.lit(1.0) - F.col("mse") / F.col("var_y")).alias("r2"))
