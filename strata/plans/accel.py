@@ -133,6 +133,8 @@ def two_cluster_accuracy(spark: SparkSession, data_dir: str, seed: int = 1) -> D
 
     s = complete(samples(spark, data_dir, "activity", "x", "y", "z")).filter(
         F.col("activity").isin(WALK, "lie_down"))
+    if s.limit(2).count() < 2:
+        return _empty(spark, "n bigint, accuracy double, centre_a array<double>, centre_b array<double>")
     vec = VectorAssembler(inputCols=AXES, outputCol="features").transform(
         s.select("activity", *[F.col(a).cast("double") for a in AXES])).checkpoint(eager=True)
     model = KMeans(k=2, seed=seed, maxIter=100, tol=1e-9, featuresCol="features").fit(vec)
@@ -146,13 +148,23 @@ def two_cluster_accuracy(spark: SparkSession, data_dir: str, seed: int = 1) -> D
                                  "n bigint, accuracy double, centre_a array<double>, centre_b array<double>")
 
 
-def _features_array(df: DataFrame, cols=FEATURES) -> Column:
+def _trainable(train: DataFrame, label: str) -> bool:
+    """A classifier needs rows and at least two classes to learn from."""
+    row = train.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(label).alias("k")).first()
+    return row["n"] > 0 and row["k"] >= 2
+
+
+def _empty(spark: SparkSession, schema: str) -> DataFrame:
+    return spark.createDataFrame([], schema)
+
+
+def _features_array(cols=FEATURES) -> Column:
     return F.array(*[F.col(c).cast("double") for c in cols])
 
 
 def knn_classify(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Activity of each held-out recording by majority vote of its k nearest training recordings."""
-    pts = points(spark, data_dir).withColumn("f", _features_array(None, ["mean_x", "mean_y", "mean_z"]))
+    pts = points(spark, data_dir).withColumn("f", _features_array(["mean_x", "mean_y", "mean_z"]))
     train, test = pts.filter(~F.col("is_test")), pts.filter(F.col("is_test"))
     nn = nearest_neighbours(test, train, k, "recording_id", "f", "activity")
     pred = majority_vote(nn)
@@ -162,7 +174,7 @@ def knn_classify(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
 
 def knn_validation_curve(spark: SparkSession, data_dir: str, max_k: int = 40) -> DataFrame:
     """Held-out error rate of nearest-neighbour voting for every k, from one neighbour list."""
-    pts = points(spark, data_dir).withColumn("f", _features_array(None, ["mean_x", "mean_y", "mean_z"]))
+    pts = points(spark, data_dir).withColumn("f", _features_array(["mean_x", "mean_y", "mean_z"]))
     train, test = pts.filter(~F.col("is_test")), pts.filter(F.col("is_test"))
     nn = nearest_neighbours(test, train, max_k, "recording_id", "f", "activity")
     preds = votes_for_every_k(nn, max_k)
@@ -190,7 +202,10 @@ def _label_of(labels: list[str], col: str) -> Column:
 def decision_tree(spark: SparkSession, data_dir: str, max_depth: int = 10) -> DataFrame:
     """Gini decision tree on recording features; predicted activity of held-out recordings."""
     from pyspark.ml.classification import DecisionTreeClassifier
-    vec, labels = _indexed(points(spark, data_dir))
+    pts = points(spark, data_dir)
+    if not _trainable(pts.filter(~F.col("is_test")), "activity"):
+        return _empty(spark, "recording_id bigint, activity string, prediction string")
+    vec, labels = _indexed(pts)
     model = DecisionTreeClassifier(maxDepth=max_depth, impurity="gini", seed=SPLIT_SEED).fit(
         vec.filter(~F.col("is_test")))
     out = model.transform(vec.filter(F.col("is_test")))
@@ -200,7 +215,10 @@ def decision_tree(spark: SparkSession, data_dir: str, max_depth: int = 10) -> Da
 def random_forest(spark: SparkSession, data_dir: str, trees: int = 100) -> DataFrame:
     """Forest of Gini trees on recording features; per-class scores on held-out recordings."""
     from pyspark.ml.classification import RandomForestClassifier
-    vec, labels = _indexed(points(spark, data_dir))
+    pts = points(spark, data_dir)
+    if not _trainable(pts.filter(~F.col("is_test")), "activity"):
+        return _empty(spark, "activity string, support bigint, precision double, recall double, f1 double")
+    vec, labels = _indexed(pts)
     model = RandomForestClassifier(numTrees=trees, impurity="gini", maxDepth=10, seed=SPLIT_SEED).fit(
         vec.filter(~F.col("is_test")))
     scored = model.transform(vec.filter(F.col("is_test"))).select(
@@ -215,6 +233,8 @@ def softmax_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.functions import vector_to_array
     pts = points(spark, data_dir)
+    if not _trainable(pts.filter(~F.col("is_test")), "activity"):
+        return _empty(spark, "recording_id bigint, activity string, prediction string, probability double")
     std = StandardScale.fit(pts.filter(~F.col("is_test")), FEATURES)
     scaled = pts.select("recording_id", "activity", "is_test", *[std.column(c).alias(c) for c in FEATURES])
     vec, labels = _indexed(scaled)
@@ -230,6 +250,8 @@ def mlp_classifier(spark: SparkSession, data_dir: str, hidden=(16, 8), seed: int
     """Feed-forward network (sigmoid hidden layers, softmax output) and its training loss per iteration."""
     from pyspark.ml.classification import MultilayerPerceptronClassifier
     pts = points(spark, data_dir)
+    if not _trainable(pts.filter(~F.col("is_test")), "activity"):
+        return _empty(spark, "iteration int, loss double")
     mm = MinMaxScale.fit(pts.filter(~F.col("is_test")), FEATURES)
     scaled = pts.select("recording_id", "activity", "is_test", *[mm.column(c).alias(c) for c in FEATURES])
     vec, labels = _indexed(scaled)
@@ -249,6 +271,8 @@ def walk_logistic(spark: SparkSession, data_dir: str, c: float = 1.0) -> DataFra
     pts = points(spark, data_dir)
     train = pts.filter(~F.col("is_test")).select(
         *FEATURES, F.when(F.col("activity") == WALK, 1.0).otherwise(0.0).alias("label"))
+    if not _trainable(train, "label"):
+        return _empty(spark, "term string, coefficient double")
     intercept, coefs, _ = fit_l2_logistic(train, FEATURES, "label", c)
     rows = [("intercept", intercept)] + [(f, float(w)) for f, w in zip(FEATURES, coefs)]
     return spark.createDataFrame(rows, "term string, coefficient double")
@@ -259,6 +283,9 @@ def walk_svm(spark: SparkSession, data_dir: str, n_features: int = 400, c: float
     from pyspark.ml.classification import LinearSVC
     from pyspark.ml.functions import array_to_vector
     pts = points(spark, data_dir)
+    walk = F.when(F.col("activity") == WALK, 1.0).otherwise(0.0)
+    if not _trainable(pts.filter(~F.col("is_test")).select(walk.alias("label")), "label"):
+        return _empty(spark, "recording_id bigint, label int, prediction int")
     std = StandardScale.fit(pts.filter(~F.col("is_test")), FEATURES)
     d = len(FEATURES)
     gamma = 1.0 / d
@@ -313,6 +340,8 @@ def gradient_boosting_dft(spark: SparkSession, data_dir: str, rounds: int = 10)
     data = wide.filter(F.col("activity").isNotNull()).select(
         "recording_id", *names, F.when(F.col("activity") == WALK, 1.0).otherwise(0.0).alias("label"),
         md5_below(TEST_FRACTION, SPLIT_SEED, "recording_id").alias("is_test"))
+    if not _trainable(data.filter(~F.col("is_test")), "label"):
+        return _empty(spark, "recording_id bigint, label double, prediction double")
     vec = VectorAssembler(inputCols=names, outputCol="features").transform(data).checkpoint(eager=True)
     model = GBTClassifier(maxIter=rounds, seed=SPLIT_SEED).fit(vec.filter(~F.col("is_test")))
     return model.transform(vec.filter(F.col("is_test"))).select("recording_id", "label", "prediction")
@@ -328,6 +357,8 @@ def activity_classifier(spark: SparkSession, data_dir: str, rounds: int = 10,
     data = s.select("sample_id", *[F.col(a).cast("double") for a in AXES],
                     F.when(F.col("activity") == WALK, 1.0).otherwise(0.0).alias("label"),
                     md5_below(TEST_FRACTION, SPLIT_SEED, "recording_id").alias("is_test"))
+    if not _trainable(data.filter(~F.col("is_test")), "label"):
+        return _empty(spark, "sample_id bigint, label double, prediction double")
     vec = VectorAssembler(inputCols=AXES, outputCol="features").transform(data).checkpoint(eager=True)
     model = GBTClassifier(maxIter=rounds, seed=SPLIT_SEED).fit(vec.filter(~F.col("is_test")))
     scored = model.transform(vec.filter(F.col("is_test"))).select("sample_id", "label", "prediction")

@@ -21,7 +21,7 @@ from strata.operators.cleaning import impute_mode
 from strata.operators.features import monomial_column, monomial_name, monomials
 from strata.operators.least_squares import Design, fit_in_sample, held_out_scores, solve
 from strata.operators.regression import line_fit_aggs
-from strata.operators.stats import equal_width_bin, exact_quantiles, fit_range
+from strata.operators.stats import equal_width_bin, exact_quantiles
 from strata.session import scratch_path
 from strata.sources.files import read_csv, write_csv
 from strata.sources.tables import read_table

@@ -2,7 +2,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from strata.plans import accel
 from tests.oracle import assert_matches_sql, duckdb_frame
