@@ -69,7 +69,7 @@ def forward_frame(df: DataFrame, by: Sequence[str], order: Sequence[str], follow
 
 
 def slice_rows(df: DataFrame, order: Sequence[str], start: int, stop: int,
-               position_col: str = "position", top_k_limit: int = 1_000_000) -> DataFrame:
+               position_col: str = "position", top_k_limit: int = 100_000) -> DataFrame:
     """Rows at 0-based positions ``start <= p < stop`` of ``df`` under a total order.
 
     Small ``stop`` uses a top-k per task (TakeOrderedAndProject with offset);
