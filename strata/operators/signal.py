@@ -26,13 +26,15 @@ def assemble_frames(samples: DataFrame, keys: Sequence[str], position: Column, c
     any_null = F.lit(False)
     for c in channels:
         any_null = any_null | F.col(c).isNull()
-    grouped = samples.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"), F.count_distinct(position).alias("_p"), F.count_if(any_null).alias("_bad"),
+    # Decide completeness from counts first, so no group is collected unless it holds exactly ``size`` rows.
+    counts = samples.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"), F.count_distinct(position).alias("_p"), F.count_if(any_null).alias("_bad"))
+    complete_keys = counts.filter((F.col("_n") == size) & (F.col("_p") == size) & (F.col("_bad") == 0)).select(*keys)
+    grouped = samples.join(complete_keys, list(keys), "left_semi").groupBy(*keys).agg(
         *[F.max(c).alias(c) for c in carry],
         F.sort_array(F.collect_list(F.struct(position.alias("t"), *[F.col(c) for c in channels]))).alias("_s"))
-    complete = grouped.filter((F.col("_n") == size) & (F.col("_p") == size) & (F.col("_bad") == 0))
-    return complete.select(*keys, *carry, *[F.transform("_s", _field_getter(c)).alias(f"{c}_values")
-                                            for c in channels])
+    return grouped.select(*keys, *carry, *[F.transform("_s", _field_getter(c)).alias(f"{c}_values")
+                                           for c in channels])
 
 
 def _field_getter(name: str):

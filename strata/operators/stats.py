@@ -2,8 +2,8 @@
 
 Exact quantiles are computed from value counts: rows are first reduced to
 (group, value, count) with a map-side partial aggregate, then the quantile
-positions are looked up in running counts. No group's raw values are ever
-held in one task, and the work per group grows with its distinct values only.
+positions are looked up in running counts built from range-partitioned
+slices. No group's raw values or distinct values are ever held in one task.
 """
 
 from __future__ import annotations
@@ -46,13 +46,22 @@ def value_counts(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
 def quantiles_from_counts(counts: DataFrame, by: Sequence[str], probs: dict[str, float]) -> DataFrame:
     """Linear-interpolation quantiles (position p*(n-1)) from (group, _v, _cnt) rows.
 
-    Returns one row per group with ``n`` and one column per named probability.
+    Each distinct value covers the sorted positions [_lo, _hi]; the value at a
+    position is found by a conditional max, a partial aggregate. The running
+    counts come from ``ordered_cumsum``, so no group's distinct values need to
+    fit in one task. Returns one row per group with ``n`` and one column per
+    named probability.
     """
-    w_order = Window.partitionBy(*by).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    w_all = Window.partitionBy(*by)
-    cum = (counts.withColumn("_hi", F.sum("_cnt").over(w_order) - 1)
-           .withColumn("_n", F.sum("_cnt").over(w_all))
-           .withColumn("_lo", F.col("_hi") - F.col("_cnt") + 1))
+    from strata.operators.windows import ordered_cumsum
+
+    cum = ordered_cumsum(counts, by, ["_v"], "_cnt", "_end")
+    if by:
+        totals = counts.groupBy(*by).agg(F.sum("_cnt").alias("_n"))
+        cum = cum.join(totals, list(by), "inner")
+    else:
+        total = counts.agg(F.sum("_cnt").alias("n")).first()["n"] or 0
+        cum = cum.withColumn("_n", F.lit(total).cast("long"))
+    cum = cum.withColumn("_hi", F.col("_end") - 1).withColumn("_lo", F.col("_end") - F.col("_cnt"))
     aggs = [F.first("_n").alias("n")]
     for name, p in probs.items():
         pos = F.lit(p) * (F.col("_n") - 1)

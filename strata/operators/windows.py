@@ -81,3 +81,27 @@ def slice_rows(df: DataFrame, order: Sequence[str], start: int, stop: int,
         return part.withColumn(position_col, (F.row_number().over(w) + F.lit(start - 1)).cast("long"))
     idx = ordered_index(df, [], order, position_col)
     return idx.filter((F.col(position_col) >= start) & (F.col(position_col) < stop))
+
+
+def ordered_cumsum(df: DataFrame, by: Sequence[str], order: Sequence[str], weight: str, out_col: str,
+                   partitions: int | None = None) -> DataFrame:
+    """Running (inclusive) sum of ``weight`` within each ``by`` group under ``order``.
+
+    Like ``ordered_index``, rows are range-partitioned on (by, order) and
+    checkpointed; each partition sums its own slice of a group, and per-(partition,
+    group) totals give the offsets, so a group holding most rows still spreads
+    over many tasks.
+    """
+    checkpoint_root(df.sparkSession)
+    keys = list(by) + list(order)
+    n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (df.repartitionByRange(n_parts, *_as_cols(keys)).sortWithinPartitions(*_as_cols(keys))
+              .withColumn(_PID, F.spark_partition_id())
+              .withColumn(_MID, F.monotonically_increasing_id())).checkpoint(eager=True)
+    within = Window.partitionBy(_PID, *by).orderBy(_MID).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.withColumn("_local", F.sum(weight).over(within))
+    stats = ranged.groupBy(_PID, *by).agg(F.sum(weight).alias("_tot"))
+    before = Window.partitionBy(*by).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    stats = stats.withColumn("_offset", F.coalesce(F.sum("_tot").over(before), F.lit(0)))
+    joined = local.join(stats.select(_PID, *by, "_offset"), [_PID, *by], "inner")
+    return joined.withColumn(out_col, F.col("_offset") + F.col("_local")).drop(_PID, _MID, "_local", "_offset")
