@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import os
 import tempfile
 import uuid
@@ -65,7 +66,9 @@ def ship_package(spark: SparkSession) -> None:
 
     Pandas UDFs and grouped-map functions defined in this package are pickled
     by reference, so executors must be able to import it; the package's source
-    files are zipped and added with ``addPyFile``, as ``--py-files`` would.
+    files are zipped and added with ``addPyFile``, as ``--py-files`` would. In
+    local mode the archive goes to a temporary folder; on a cluster it is
+    written below the shared checkpoint folder.
     """
     sc = spark.sparkContext
     key = sc.applicationId
@@ -73,12 +76,30 @@ def ship_package(spark: SparkSession) -> None:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     root = os.path.dirname(pkg_dir)
-    archive = os.path.join(tempfile.mkdtemp(prefix="strata-code-"), "strata.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(pkg_dir):
             for name in files:
                 if name.endswith(".py"):
                     path = os.path.join(folder, name)
                     zf.write(path, os.path.relpath(path, root))
+    if sc.master.startswith("local"):
+        archive = os.path.join(tempfile.mkdtemp(prefix="strata-code-"), "strata.zip")
+        with open(archive, "wb") as out:
+            out.write(buffer.getvalue())
+    else:
+        archive = f"{checkpoint_root(spark)}/strata-code-{uuid.uuid4().hex}/strata.zip"
+        write_bytes(spark, archive, buffer.getvalue())
     sc.addPyFile(archive)
     _SHIPPED.add(key)
+
+
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write a small file to any Hadoop-supported path (shared storage on a cluster)."""
+    sc = spark.sparkContext
+    target = sc._jvm.org.apache.hadoop.fs.Path(path)
+    stream = target.getFileSystem(sc._jsc.hadoopConfiguration()).create(target)
+    try:
+        stream.write(bytearray(data))
+    finally:
+        stream.close()
