@@ -158,11 +158,18 @@ def department_headcount(spark: SparkSession, data_dir: str, large_at: int = 5)
 
 
 def engineer_staff(spark: SparkSession, data_dir: str, word: str = "engineer") -> DataFrame:
-    """Employees whose job title contains a word in any case (IN-subquery as a semi join)."""
+    """Employees whose job title contains a word in any case, found by an IN subquery.
+
+    Written in SQL over the two tables passed as DataFrame arguments (no global
+    view names), with the word as a bound parameter; Spark plans the IN
+    subquery as a left semi join.
+    """
     emp = employees(spark, data_dir, "emp_id", "job_id", "salary")
-    roles = job_roles(spark, data_dir, "job_ident", "job_title").filter(
-        F.lower("job_title").contains(word.lower()))
-    return emp.join(roles, emp.job_id == roles.job_ident, "left_semi")
+    roles = job_roles(spark, data_dir, "job_ident", "job_title")
+    return spark.sql(
+        "SELECT emp_id, job_id, salary FROM {emp} "
+        "WHERE job_id IN (SELECT job_ident FROM {roles} WHERE lower(job_title) LIKE :pattern)",
+        args={"pattern": f"%{word.lower()}%"}, emp=emp, roles=roles)
 
 
 def top_earners(spark: SparkSession, data_dir: str) -> DataFrame:
