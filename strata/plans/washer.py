@@ -18,6 +18,7 @@ from strata.operators.stats import (box_stats, covariance_aggs, equal_width_bin,
 from strata.operators.windows import forward_frame
 from strata.session import scratch_path
 from strata.sources.tables import read_table
+from strata.streaming.alerts import threshold_alerts
 from strata.streaming.runner import run_to_parquet, stream_table
 
 MEASURES = ["temperature", "hardness", "flowrate", "voltage", "frequency", "speed"]
@@ -204,21 +205,14 @@ def temperature_density(spark: SparkSession, data_dir: str, points: int = 64) ->
 
 def temperature_alerts(spark: SparkSession, data_dir: str, limit: int = 100,
                        out_dir: str | None = None) -> DataFrame:
-    """Streaming alert: each temperature reading labelled safe (<= limit) or critical."""
+    """Streaming alert: each temperature reading labelled safe (<= limit) or critical, published to a sink."""
     schema = docs(spark, data_dir).schema
     stream = stream_table(spark, data_dir, "washer_docs", schema, max_files_per_trigger=1)
-    alerts = alert_rows(stream, limit)
+    alerts = threshold_alerts(stream, "temperature", limit, ["doc_id", "washer_id", "ts"])
     target = run_to_parquet(alerts, "washer-alerts", out_dir=out_dir)
     return spark.read.parquet(target)
 
 
-def alert_rows(frame: DataFrame, limit: int = 100) -> DataFrame:
-    """Stateless labelling shared by the batch and streaming forms."""
-    return (frame.filter(F.col("temperature").isNotNull())
-            .select("doc_id", "washer_id", "ts", "temperature",
-                    F.when(F.col("temperature") <= limit, "safe").otherwise("critical").alias("status")))
-
-
 # Reference SQL (DuckDB).
 
 DAILY_COUNTS_SQL = """
