@@ -169,8 +169,9 @@ def group_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     medians = exact_quantiles(cars, ["num_of_cylinders"], "hp", {"median": 0.5}).select("num_of_cylinders", "median")
     joined = cars.join(medians, cars.num_of_cylinders.eqNullSafe(medians.num_of_cylinders), "left") \
                  .drop(medians.num_of_cylinders)
+    filled = F.col("hp").isNull() & F.col("median").isNotNull()
     return joined.select("listing_id", "num_of_cylinders", F.coalesce("hp", "median").alias("horsepower"),
-                         F.col("hp").isNull().alias("imputed"))
+                         filled.alias("imputed"))
 
 
 def mode_impute(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -643,7 +644,7 @@ SELECT column_name, missing::BIGINT AS missing, (rows - missing)::BIGINT AS pres
 GROUP_IMPUTE_SQL = """
 WITH c AS (SELECT listing_id, num_of_cylinders, CASE WHEN horsepower <> '?' THEN horsepower END::DOUBLE AS hp FROM autos),
 m AS (SELECT num_of_cylinders, quantile_cont(hp, 0.5) AS med FROM c GROUP BY num_of_cylinders)
-SELECT listing_id, c.num_of_cylinders, coalesce(hp, med) AS horsepower, hp IS NULL AS imputed
+SELECT listing_id, c.num_of_cylinders, coalesce(hp, med) AS horsepower, hp IS NULL AND med IS NOT NULL AS imputed
 FROM c LEFT JOIN m ON c.num_of_cylinders IS NOT DISTINCT FROM m.num_of_cylinders
 """
 
