@@ -131,3 +131,33 @@ def equal_width_bin_by(value: Column, lo: Column, width: Column, bins: int) -> C
     right = lo + guess.cast("double") * width
     fixed = F.when(value < left, guess - 1).when(value >= right, guess + 1).otherwise(guess)
     return F.when(width == 0, F.lit(1)).otherwise(F.least(F.greatest(fixed, F.lit(1)), F.lit(bins)))
+
+
+def kde_on_grid(df: DataFrame, value: str, points: int, by: Sequence[str] = ()) -> DataFrame:
+    """Gaussian kernel density on ``points`` even grid points between each group's min and max.
+
+    Bandwidth h = (4 s^5 / (3 n))^(1/5) with s the sample deviation; groups with
+    n < 2 or s = 0 give no rows. Values are reduced to (group, value, count)
+    first, so each distinct value meets the grid once whatever the row count.
+    Returns (by..., i, grid, density).
+    """
+    vals = df.filter(F.col(value).isNotNull()).select(*by, F.col(value).cast("double").alias("_x"))
+    fit = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"), F.stddev_samp("_x").alias("_s"),
+                                F.min("_x").alias("_lo"), F.max("_x").alias("_hi"))
+    fit = fit.filter((F.col("_n") >= 2) & (F.col("_s") > 0)).withColumn(
+        "_h", F.pow(F.lit(4.0) * F.pow("_s", 5) / (F.lit(3.0) * F.col("_n")), F.lit(0.2)))
+    counts = vals.groupBy(*by, "_x").agg(F.count(F.lit(1)).alias("_c"))
+    if by:
+        spread = counts.join(fit, list(by), "inner")
+    else:
+        row = fit.first()
+        if row is None:
+            return df.sparkSession.createDataFrame([], "i int, grid double, density double")
+        spread = counts.select("_x", "_c", *[F.lit(row[c]).alias(c) for c in ("_n", "_s", "_lo", "_hi", "_h")])
+    grid = spread.select(*by, "_x", "_c", "_n", "_h", "_lo", "_hi",
+                         F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("i"))
+    grid = grid.withColumn("grid", F.col("_lo") + F.col("i") * (F.col("_hi") - F.col("_lo")) / F.lit(points - 1))
+    contrib = F.col("_c") * gaussian_kernel((F.col("grid") - F.col("_x")) / F.col("_h"))
+    return (grid.groupBy(*by, F.col("i").cast("int").alias("i"), "grid", "_n", "_h")
+            .agg(F.sum(contrib).alias("_k"))
+            .select(*by, "i", "grid", (F.col("_k") / (F.col("_n") * F.col("_h"))).alias("density")))

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from strata.functions.hashing import md5_below
 from strata.functions.timefmt import epoch_ms_to_date
 from strata.operators.features import PrincipalComponents
-from strata.operators.stats import (box_stats, covariance_aggs, equal_width_bin, fit_range, gaussian_kernel,
-                                    kde_bandwidth_silverman, moment_aggs)
+from strata.operators.stats import box_stats, covariance_aggs, equal_width_bin, fit_range, kde_on_grid, moment_aggs
 from strata.operators.windows import forward_frame
 from strata.session import scratch_path
 from strata.sources.tables import read_table
@@ -180,27 +179,9 @@ def voltage_histogram(spark: SparkSession, data_dir: str, bins: int = 10) -> Dat
 
 
 def temperature_density(spark: SparkSession, data_dir: str, points: int = 64) -> DataFrame:
-    """Gaussian kernel density of temperature on an even grid over its range.
-
-    Values are first reduced to (value, count) so each distinct reading meets
-    the grid once, whatever the row count.
-    """
-    d = docs(spark, data_dir, "temperature").filter(F.col("temperature").isNotNull())
-    row = d.agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("temperature").alias("s"),
-                F.min("temperature").alias("lo"), F.max("temperature").alias("hi")).first()
-    schema = "i int, grid double, density double"
-    n, s = row["n"], row["s"]
-    if n is None or n < 2 or not s:
-        return spark.createDataFrame([], schema)
-    h = kde_bandwidth_silverman(n, s)
-    lo, hi = float(row["lo"]), float(row["hi"])
-    step = (hi - lo) / (points - 1)
-    counts = d.groupBy(F.col("temperature").cast("double").alias("v")).agg(F.count(F.lit(1)).alias("c"))
-    grid = F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("i")
-    spread = counts.select("v", "c", grid).withColumn("grid", F.lit(lo) + F.col("i") * F.lit(step))
-    contrib = F.col("c") * gaussian_kernel((F.col("grid") - F.col("v")) / F.lit(h))
-    return (spread.groupBy(F.col("i").cast("int").alias("i"), "grid")
-            .agg((F.sum(contrib) / F.lit(n * h)).alias("density")))
+    """Gaussian kernel density of temperature on an even grid of ``points`` over its range."""
+    d = docs(spark, data_dir, "temperature")
+    return kde_on_grid(d, "temperature", points)
 
 
 def temperature_alerts(spark: SparkSession, data_dir: str, limit: int = 100,

@@ -54,3 +54,22 @@ def test_exact_quantiles_match_numpy(spark, values, p):
     got = exact_quantiles(df, [], "v", {"q": p}).first()
     assert got["n"] == len(values)
     assert math.isclose(got["q"], float(np.percentile(values, 100 * p)), abs_tol=1e-9)
+
+
+def test_grouped_kde_matches_numpy(spark):
+    from strata.operators.stats import kde_on_grid
+    rng = np.random.default_rng(1)
+    # Made-up groups: two spread groups, one constant group (no density), one single value.
+    rows = [("a", float(v)) for v in rng.integers(0, 20, 50)] + [("b", float(v)) for v in rng.normal(5, 2, 30)]
+    rows += [("c", 3.0)] * 4 + [("d", 1.0)]
+    got = kde_on_grid(spark.createDataFrame(rows, "g string, v double"), "v", 16, ["g"]).collect()
+    assert {r["g"] for r in got} == {"a", "b"}
+    for g in ("a", "b"):
+        x = np.array([v for k, v in rows if k == g])
+        n, s = len(x), x.std(ddof=1)
+        h = (4 * s ** 5 / (3 * n)) ** 0.2
+        grid = x.min() + np.arange(16) * (x.max() - x.min()) / 15
+        want = np.exp(-((grid[:, None] - x[None, :]) / h) ** 2 / 2).sum(1) / np.sqrt(2 * np.pi) / (n * h)
+        mine = sorted((r["i"], r["grid"], r["density"]) for r in got if r["g"] == g)
+        assert [i for i, _, _ in mine] == list(range(16))
+        assert np.allclose([d for _, _, d in mine], want) and np.allclose([v for _, v, _ in mine], grid)
