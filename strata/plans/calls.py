@@ -87,6 +87,13 @@ def weekday_hour_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     return calls.groupBy(F.col("weekday_no").cast("int").alias("weekday_no")).agg(*cells)
 
 
+def weekday_month_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekday-by-month call counts, one column per month (m01..m12); empty cells are NULL."""
+    calls = timed_calls(spark, data_dir).select(F.weekday("ts").alias("weekday_no"), F.month("ts").alias("month"))
+    cells = [F.nullif(F.count_if(F.col("month") == m), F.lit(0)).alias(f"m{m:02d}") for m in range(1, 13)]
+    return calls.groupBy(F.col("weekday_no").cast("int").alias("weekday_no")).agg(*cells)
+
+
 def profile_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Euclidean distance between every two weekdays' 24-hour call profiles.
 
@@ -263,3 +270,11 @@ a AS (SELECT twp, n AS n_after FROM y WHERE y = 2024)
 SELECT coalesce(a.twp, b.twp) AS twp, n_before, n_after, n_after - n_before AS change
 FROM a FULL OUTER JOIN b ON a.twp = b.twp
 """
+
+WEEKDAY_MONTH_CROSSTAB_SQL = _CALLS_CTE + """
+SELECT (isodow(ts) - 1)::INT AS weekday_no,
+""" + ",\n".join(
+    f"       nullif(count(*) FILTER (WHERE month(ts) = {m}), 0)::BIGINT AS m{m:02d}" for m in range(1, 13)
+) + """
+FROM rc WHERE ts IS NOT NULL GROUP BY 1
+"""

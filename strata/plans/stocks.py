@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from strata.operators.matrix import pair_moments, pearson_from_moments
 from strata.operators.windows import slice_rows
 from strata.operators.relational import dedupe_on, series_spread
+from strata.operators.stats import equal_width_bin_by
 from strata.sources.tables import read_table
 
 
@@ -95,9 +96,13 @@ def return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     blocked Gram products, never a per-day pairing of tickers.
     """
     rets = with_returns(clean_bars(spark, data_dir, "close")).filter(F.col("ret").isNotNull())
-    tickers = rets.select("ticker").distinct().withColumn("tid", F.xxhash64("ticker"))
-    cells = rets.join(tickers, "ticker").select(F.unix_date("day").alias("d"), "tid", "ret")
-    moments = pair_moments(cells, "d", "tid", "ret").filter(F.col("a") != F.col("b"))
+    return _pair_correlation(rets.select("ticker", "day", F.col("ret").alias("x")))
+
+
+def _pair_correlation(series: DataFrame) -> DataFrame:
+    tickers = series.select("ticker").distinct().withColumn("tid", F.xxhash64("ticker"))
+    cells = series.join(tickers, "ticker").select(F.unix_date("day").alias("d"), "tid", "x")
+    moments = pair_moments(cells, "d", "tid", "x").filter(F.col("a") != F.col("b"))
     names_a = tickers.select(F.col("tid").alias("a"), F.col("ticker").alias("name_a"))
     names_b = tickers.select(F.col("tid").alias("b"), F.col("ticker").alias("name_b"))
     named = moments.join(names_a, "a").join(names_b, "b")
@@ -109,6 +114,29 @@ def return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
                         "n", r.alias("r"))
 
 
+def close_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of closing prices for every ticker pair over the days both have a close.
+
+    Same blocked day-by-ticker Gram products as the return correlation.
+    """
+    return _pair_correlation(clean_bars(spark, data_dir, "close").select("ticker", "day", F.col("close").alias("x")))
+
+
+def return_histogram(spark: SparkSession, data_dir: str, year: int = 2024, bins: int = 100) -> DataFrame:
+    """Per ticker, an equal-width histogram of the daily returns dated in one year, empty bins included."""
+    rets = with_returns(clean_bars(spark, data_dir, "close")).filter(
+        F.col("ret").isNotNull() & (F.year("day") == year)).select("ticker", "ret")
+    ranges = rets.groupBy("ticker").agg(F.min("ret").alias("lo"), F.max("ret").alias("hi")).withColumn(
+        "width", (F.col("hi") - F.col("lo")) / F.lit(bins))
+    counts = (rets.join(ranges, "ticker")
+              .groupBy("ticker", equal_width_bin_by(F.col("ret"), F.col("lo"), F.col("width"), bins).alias("bin"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    grid = ranges.select("ticker", "lo", "width", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
+    return (grid.join(counts, ["ticker", "bin"], "left")
+            .select("ticker", F.col("bin").cast("int"), (F.col("lo") + (F.col("bin") - 1) * F.col("width")).alias("left_edge"),
+                    F.coalesce(F.col("n"), F.lit(0).cast("long")).alias("n")))
+
+
 def close_side_by_side(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
     """Closes of the alphabetically first ``count`` tickers side by side per day."""
     bars = clean_bars(spark, data_dir, "close")
@@ -235,3 +263,21 @@ SELECT day, close_a, close_b, close_a - close_b AS spread FROM (
   SELECT day, max(close) FILTER (WHERE k = 1) AS close_a, max(close) FILTER (WHERE k = 2) AS close_b
   FROM bars JOIN t USING (ticker) WHERE k <= 2 AND (SELECT count(*) FROM t) >= 2 GROUP BY day)
 """
+
+CLOSE_CORRELATION_SQL = _BARS_CTE + """
+SELECT a.ticker AS ticker_a, b.ticker AS ticker_b, count(*)::BIGINT AS n,
+  CASE WHEN count(*) >= 2 AND stddev_pop(a.close) > 0 AND stddev_pop(b.close) > 0
+       THEN corr(a.close, b.close) END AS r
+FROM bars a JOIN bars b ON a.day = b.day AND a.ticker < b.ticker GROUP BY 1, 2
+"""
+
+RETURN_HISTOGRAM_SQL = _BARS_CTE + """,
+y AS (SELECT ticker, ret FROM r WHERE ret IS NOT NULL AND year(day) = 2024),
+g AS (SELECT ticker, min(ret) AS lo, (max(ret) - min(ret)) / 100 AS width FROM y GROUP BY ticker),
+b AS (SELECT y.ticker, CASE WHEN width = 0 THEN 1
+             ELSE least(100, 1 + (SELECT count(*) FROM range(1, 100) e(k) WHERE ret >= lo + k * width)) END AS bin
+      FROM y JOIN g USING (ticker)),
+grid AS (SELECT ticker, lo, width, range::INT AS bin FROM g, range(1, 101))
+SELECT grid.ticker, grid.bin, lo + (grid.bin - 1) * width AS left_edge, count(b.bin)::BIGINT AS n
+FROM grid LEFT JOIN b ON b.ticker = grid.ticker AND b.bin = grid.bin GROUP BY grid.ticker, grid.bin, lo, width
+"""

@@ -51,3 +51,10 @@ def test_odd_tables_run(spark, data_root):
 def test_township_year_change(spark, sf_dir):
     assert_matches_sql(calls.township_year_change(spark, sf_dir), sf_dir, calls.TOWNSHIP_YEAR_CHANGE_SQL,
                        "twp:string,n_before:bigint,n_after:bigint,change:bigint")
+
+
+def test_weekday_month_crosstab(spark, data_root):
+    for folder in ("sf0.01", "odd"):
+        d = f"{data_root}/{folder}"
+        assert_matches_sql(calls.weekday_month_crosstab(spark, d), d, calls.WEEKDAY_MONTH_CROSSTAB_SQL,
+                           "weekday_no:int," + ",".join(f"m{m:02d}:bigint" for m in range(1, 13)))

@@ -47,3 +47,12 @@ def test_close_spread(spark, data_root, folder):
     d = f"{data_root}/{folder}"
     assert_matches_sql(stocks.close_spread(spark, d), d, stocks.CLOSE_SPREAD_SQL,
                        "day:date,close_a:double,close_b:double,spread:double")
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+def test_close_correlation_and_return_histogram(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    assert_matches_sql(stocks.close_correlation(spark, d), d, stocks.CLOSE_CORRELATION_SQL,
+                       "ticker_a:string,ticker_b:string,n:bigint,r:double")
+    assert_matches_sql(stocks.return_histogram(spark, d), d, stocks.RETURN_HISTOGRAM_SQL,
+                       "ticker:string,bin:int,left_edge:double,n:bigint")
