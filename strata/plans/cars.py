@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from strata.functions.distributions import f_p_value, t_p_value
 from strata.functions.hashing import md5_below, md5_fold
 from strata.operators.cleaning import impute_mode
-from strata.operators.features import monomial_column, monomial_name, monomials
+from strata.operators.features import array_moments, monomial_column, monomial_name, monomials
 from strata.operators.least_squares import Design, fit_in_sample, held_out_scores, solve
 from strata.operators.regression import line_fit_aggs
 from strata.operators.stats import equal_width_bin, exact_quantiles
@@ -361,6 +361,27 @@ def price_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("feature", "n", "r", "t", "p", F.row_number().over(w).alias("rank"))
 
 
+def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of every ordered pair of the numeric features and price, as (a, b, r).
+
+    One pass: each partition reduces its rows to a Gram matrix with NumPy. The
+    cleaned listings hold no missing values, so every pair uses all rows; r is
+    NULL where a column is constant.
+    """
+    cols = CORRELATION_FEATURES + ["price"]
+    clean = cleaned_cars(spark, data_dir).select(F.array(*[F.col(c).cast("double") for c in cols]).alias("v"))
+    first = clean.select([F.avg(F.col("v")[i]).alias(f"m{i}") for i in range(len(cols))]).first()
+    shift = np.array([first[f"m{i}"] or 0.0 for i in range(len(cols))])
+    n, _, cov = array_moments(clean, "v", len(cols), shift)
+    sd = np.sqrt(np.clip(np.diag(cov), 0.0, None))
+    rows = []
+    for i, a in enumerate(cols):
+        for j, b in enumerate(cols):
+            ok = n >= 2 and sd[i] > 0 and sd[j] > 0
+            rows.append((a, b, float(cov[i, j] / (sd[i] * sd[j])) if ok else None))
+    return spark.createDataFrame(rows, "a string, b string, r double")
+
+
 def group_stats_anova(values: DataFrame, group: str, value: str) -> DataFrame:
     """F and p of one-way ANOVA for all groups together and for each pair of groups."""
     stats = values.filter(F.col(value).isNotNull() & F.col(group).isNotNull()).groupBy(group).agg(
@@ -758,3 +779,11 @@ WITH c AS (SELECT listing_id, CASE WHEN num_of_doors <> '?' THEN num_of_doors EN
 m AS (SELECT d FROM c WHERE d IS NOT NULL GROUP BY d ORDER BY count(*) DESC, d LIMIT 1)
 SELECT listing_id, coalesce(c.d, (SELECT d FROM m)) AS num_of_doors, c.d IS NULL AS imputed FROM c
 """
+
+CORRELATION_MATRIX_SQL = _CLEAN_CTE + """,
+long AS (UNPIVOT (SELECT listing_id, """ + ", ".join(f"{c}::DOUBLE AS {c}" for c in CORRELATION_FEATURES + ["price"]) + """
+         FROM clean) ON COLUMNS(* EXCLUDE (listing_id)) INTO NAME col VALUE v)
+SELECT a.col AS a, b.col AS b,
+  CASE WHEN stddev_pop(a.v) > 0 AND stddev_pop(b.v) > 0 THEN corr(a.v, b.v) END AS r
+FROM long a JOIN long b ON a.listing_id = b.listing_id GROUP BY 1, 2
+"""

@@ -269,3 +269,10 @@ def test_mode_prefers_smallest_on_ties(spark):
     from strata.operators.cleaning import impute_mode
     df = spark.createDataFrame([("b",), ("a",), (None,), ("b",), ("a",)], "v string")
     assert [r["v"] for r in impute_mode(df, ["v"]).collect()] == ["b", "a", "a", "b", "a"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_correlation_matrix(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    assert_matches_sql(cars.correlation_matrix(spark, d), d, cars.CORRELATION_MATRIX_SQL, "a:string,b:string,r:double",
+                       rel=1e-7, abs_tol=1e-9)
