@@ -2,8 +2,8 @@
 
 Exact quantiles are computed from value counts: rows are first reduced to
 (group, value, count) with a map-side partial aggregate, then the quantile
-positions are looked up in running counts built from range-partitioned
-slices. No group's raw values or distinct values are ever held in one task.
+positions are looked up in running counts. No group's raw values are held in
+one task; a group's distinct values are, only below a checked size limit.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -43,24 +43,35 @@ def value_counts(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("_cnt")))
 
 
-def quantiles_from_counts(counts: DataFrame, by: Sequence[str], probs: dict[str, float]) -> DataFrame:
+WINDOW_VALUE_LIMIT = 2_000_000
+
+
+def quantiles_from_counts(counts: DataFrame, by: Sequence[str], probs: dict[str, float],
+                          window_value_limit: int = WINDOW_VALUE_LIMIT) -> DataFrame:
     """Linear-interpolation quantiles (position p*(n-1)) from (group, _v, _cnt) rows.
 
     Each distinct value covers the sorted positions [_lo, _hi]; the value at a
-    position is found by a conditional max, a partial aggregate. The running
-    counts come from ``ordered_cumsum``, so no group's distinct values need to
-    fit in one task. Returns one row per group with ``n`` and one column per
-    named probability.
+    position is found by a conditional max, a partial aggregate. Running counts
+    come from one window per group while the widest group has at most
+    ``window_value_limit`` distinct values (a size checked first); beyond that,
+    from ``ordered_cumsum``, which spreads a group's values over many tasks.
+    Returns one row per group with ``n`` and one column per named probability.
     """
     from strata.operators.windows import ordered_cumsum
 
-    cum = ordered_cumsum(counts, by, ["_v"], "_cnt", "_end")
-    if by:
-        totals = counts.groupBy(*by).agg(F.sum("_cnt").alias("_n"))
-        cum = cum.join(totals, list(by), "inner")
+    widest = counts.groupBy(*by).agg(F.count(F.lit(1)).alias("_d")).agg(F.max("_d")).first()[0] or 0
+    if widest <= window_value_limit:
+        running = Window.partitionBy(*by).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+        cum = (counts.withColumn("_end", F.sum("_cnt").over(running))
+               .withColumn("_n", F.sum("_cnt").over(Window.partitionBy(*by))))
     else:
-        total = counts.agg(F.sum("_cnt").alias("n")).first()["n"] or 0
-        cum = cum.withColumn("_n", F.lit(total).cast("long"))
+        cum = ordered_cumsum(counts, by, ["_v"], "_cnt", "_end")
+        if by:
+            totals = counts.groupBy(*by).agg(F.sum("_cnt").alias("_n"))
+            cum = cum.join(totals, list(by), "inner")
+        else:
+            total = counts.agg(F.sum("_cnt").alias("n")).first()["n"] or 0
+            cum = cum.withColumn("_n", F.lit(total).cast("long"))
     cum = cum.withColumn("_hi", F.col("_end") - 1).withColumn("_lo", F.col("_end") - F.col("_cnt"))
     aggs = [F.first("_n").alias("n")]
     for name, p in probs.items():
@@ -74,8 +85,9 @@ def quantiles_from_counts(counts: DataFrame, by: Sequence[str], probs: dict[str,
     return cum.groupBy(*by).agg(*aggs)
 
 
-def exact_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: dict[str, float]) -> DataFrame:
-    return quantiles_from_counts(value_counts(df, by, value), by, probs)
+def exact_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: dict[str, float],
+                    window_value_limit: int = WINDOW_VALUE_LIMIT) -> DataFrame:
+    return quantiles_from_counts(value_counts(df, by, value), by, probs, window_value_limit)
 
 
 def box_stats(df: DataFrame, by: Sequence[str], value: str, k: float = 1.5) -> DataFrame:

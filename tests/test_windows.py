@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -34,7 +35,8 @@ def test_forward_frame_crosses_block_edges(spark):
     assert sorted(got.select(cols).collect()) == sorted(want.select(cols).collect())
 
 
-def test_exact_quantiles_with_a_hot_group(spark):
+@pytest.mark.parametrize("limit", [0, 10_000_000])
+def test_exact_quantiles_with_a_hot_group(spark, limit):
     import numpy as np
     from strata.operators.stats import exact_quantiles
     rng = np.random.default_rng(9)
@@ -44,8 +46,9 @@ def test_exact_quantiles_with_a_hot_group(spark):
     df = spark.createDataFrame(rows, "g string, v double").repartition(6)
     spark.conf.set("spark.sql.shuffle.partitions", "5")
     try:
-        got = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", {"q1": 0.25, "q2": 0.5, "q3": 0.9}).collect()}
-        overall = exact_quantiles(df, [], "v", {"m": 0.5}).first()
+        got = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", {"q1": 0.25, "q2": 0.5, "q3": 0.9},
+                                                  window_value_limit=limit).collect()}
+        overall = exact_quantiles(df, [], "v", {"m": 0.5}, window_value_limit=limit).first()
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     for g in ("hot", "small", "one"):
