@@ -73,7 +73,7 @@ def spam_classifier(spark: SparkSession, data_dir: str, test_fraction: float = 0
 def length_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts and per-class scores of the rule 'spam when longer than the median length'."""
     msgs = messages(spark, data_dir, "label", "message").withColumn("length", F.char_length("message"))
-    median = exact_quantiles(msgs, [], "length", {"median": 0.5}).first()["median"]
+    median = exact_quantiles(msgs, [], "length", {"median": 0.5}, bounded_domain=True).first()["median"]
     scored = msgs.withColumn("pred", F.when(F.col("length") > F.lit(median), "spam").otherwise("ham"))
     return classification_report(scored, "label", "pred", CLASSES)
 
@@ -90,7 +90,7 @@ def describe_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     len_basic = lengths.groupBy("label").agg(F.avg("len").alias("len_mean"), F.stddev_samp("len").alias("len_std"),
                                              F.min("len").alias("len_min"), F.max("len").alias("len_max"))
     q = quantiles_from_counts(value_counts(lengths, ["label"], "len"), ["label"],
-                              {"len_q25": 0.25, "len_q50": 0.5, "len_q75": 0.75})
+                              {"len_q25": 0.25, "len_q50": 0.5, "len_q75": 0.75}, bounded_domain=True)
     return (text_stats.join(len_basic, "label").join(q.drop("n"), "label")
             .select("label", "count", "unique", "top", "freq", "len_mean", "len_std", "len_min", "len_q25",
                     "len_q50", "len_q75", "len_max"))

@@ -157,7 +157,7 @@ def table_info(spark: SparkSession, data_dir: str) -> DataFrame:
 def speed_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot numbers of drum speed per washer."""
     d = docs(spark, data_dir, "washer_id", "speed")
-    return box_stats(d, ["washer_id"], "speed")
+    return box_stats(d, ["washer_id"], "speed", bounded_domain=True)
 
 
 def voltage_histogram(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
