@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from strata.functions.distributions import f_p_value, t_p_value
 from strata.functions.hashing import md5_below, md5_fold
 from strata.operators.cleaning import impute_mode
-from strata.operators.features import array_moments, monomial_column, monomial_name, monomials
+from strata.operators.features import array_moments, monomial_column, monomial_name, monomials, one_hot
 from strata.operators.least_squares import Design, fit_in_sample, held_out_scores, solve
 from strata.operators.regression import line_fit_aggs
 from strata.operators.stats import equal_width_bin, exact_quantiles
@@ -79,12 +79,9 @@ def wrangle(raw: DataFrame) -> DataFrame:
         "width": F.col("width") / F.lit(fit["width"]),
         "height": F.col("height") / F.lit(fit["height"]),
         "horsepower_binned": right_closed_bins(F.col("horsepower"), fit["hp_lo"], fit["hp_hi"], HP_LABELS),
-        "fuel_type_diesel": F.when(F.col("fuel_type") == "diesel", 1).otherwise(0),
-        "fuel_type_gas": F.when(F.col("fuel_type") == "gas", 1).otherwise(0),
-        "aspiration_std": F.when(F.col("aspiration") == "std", 1).otherwise(0),
-        "aspiration_turbo": F.when(F.col("aspiration") == "turbo", 1).otherwise(0),
     })
-    return out.select(*CLEAN_COLUMNS)
+    encoded = one_hot(one_hot(out, "fuel_type", ["diesel", "gas"]), "aspiration", ["std", "turbo"])
+    return encoded.select(*CLEAN_COLUMNS)
 
 
 def right_closed_bins(x: Column, lo, hi, labels: list[str]) -> Column:
