@@ -12,7 +12,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pandas as pd
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -26,15 +26,18 @@ def assemble_frames(samples: DataFrame, keys: Sequence[str], position: Column, c
     any_null = F.lit(False)
     for c in channels:
         any_null = any_null | F.col(c).isNull()
-    # Decide completeness from counts first, so no group is collected unless it holds exactly ``size`` rows.
-    counts = samples.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"), F.count_distinct(position).alias("_p"), F.count_if(any_null).alias("_bad"))
-    complete_keys = counts.filter((F.col("_n") == size) & (F.col("_p") == size) & (F.col("_bad") == 0)).select(*keys)
-    grouped = samples.join(complete_keys, list(keys), "left_semi").groupBy(*keys).agg(
+    # Keep at most size + 1 rows per frame (a partial group limit runs before the shuffle): a frame
+    # with more rows than ``size`` still shows up oversized and is dropped, and no group grows past it.
+    order = Window.partitionBy(*keys).orderBy(position, *[F.col(c) for c in channels])
+    capped = samples.withColumn("_t", position).withColumn("_r", F.row_number().over(order)).filter(
+        F.col("_r") <= size + 1)
+    grouped = capped.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"), F.count_distinct("_t").alias("_p"), F.count_if(any_null).alias("_bad"),
         *[F.max(c).alias(c) for c in carry],
-        F.sort_array(F.collect_list(F.struct(position.alias("t"), *[F.col(c) for c in channels]))).alias("_s"))
-    return grouped.select(*keys, *carry, *[F.transform("_s", _field_getter(c)).alias(f"{c}_values")
-                                           for c in channels])
+        F.sort_array(F.collect_list(F.struct(F.col("_t").alias("t"), *[F.col(c) for c in channels]))).alias("_s"))
+    complete = grouped.filter((F.col("_n") == size) & (F.col("_p") == size) & (F.col("_bad") == 0))
+    return complete.select(*keys, *carry, *[F.transform("_s", _field_getter(c)).alias(f"{c}_values")
+                                            for c in channels])
 
 
 def _field_getter(name: str):

@@ -57,3 +57,14 @@ def test_exact_quantiles_with_a_hot_group(spark, limit):
         for name, p in (("q1", 0.25), ("q2", 0.5), ("q3", 0.9)):
             assert np.isclose(got[g][name], np.percentile(vals, 100 * p))
     assert np.isclose(overall["m"], np.percentile([v for _, v in rows], 50))
+
+
+def test_frames_keep_only_complete_ones(spark):
+    from strata.operators.signal import assemble_frames
+    # Made-up samples: frame 0 complete, frame 1 missing a position, frame 2 with a repeated position,
+    # frame 3 with a null value.
+    rows = [(0, t, float(t)) for t in range(4)] + [(1, t, 1.0) for t in range(3)]
+    rows += [(2, t, 2.0) for t in range(4)] + [(2, 1, 9.0)] + [(3, t, None if t == 2 else 3.0) for t in range(4)]
+    df = spark.createDataFrame(rows, "f long, t long, x double")
+    got = assemble_frames(df, ["f"], F.col("t"), ["x"], 4).collect()
+    assert [(r["f"], r["x_values"]) for r in got] == [(0, [0.0, 1.0, 2.0, 3.0])]
