@@ -16,3 +16,21 @@ def test_scratch_paths_are_fresh_and_under_the_checkpoint_folder(spark):
     root = spark.sparkContext.getCheckpointDir().rstrip("/")
     assert a != b and a.startswith(root) and b.startswith(root)
     assert not os.path.exists(a.replace("file:", ""))
+
+
+def test_python_workers_import_the_package_from_any_folder(data_root):
+    import subprocess
+    import sys
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    script = (
+        "import sys\n"
+        f"sys.path.insert(0, {repo!r})\n"
+        "from strata.session import build_session\n"
+        "from strata.plans import accel\n"
+        "spark = build_session('local[2]', 'worker-import', 2)\n"
+        f"print('frames', accel.dft_features(spark, {data_root + '/sf0.001'!r}).count())\n"
+        "spark.stop()\n")
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    out = subprocess.run([sys.executable, "-c", script], cwd=tempfile.mkdtemp(prefix="elsewhere-"), env=env,
+                         capture_output=True, text=True, timeout=600)
+    assert "frames" in out.stdout, out.stderr[-2000:]
