@@ -80,11 +80,13 @@ def _none_to_nan(values):
 
 @F.pandas_udf(DoubleType())
 def t_p_value(t: pd.Series, df: pd.Series) -> pd.Series:
+    """Two-sided Student t p-values for columns of t and degrees of freedom."""
     return _none_to_nan([None if pd.isna(a) or pd.isna(b) else t_two_sided_p(float(a), float(b))
                          for a, b in zip(t, df)])
 
 
 @F.pandas_udf(DoubleType())
 def f_p_value(f: pd.Series, d1: pd.Series, d2: pd.Series) -> pd.Series:
+    """Upper-tail F p-values for columns of F and its two degrees of freedom."""
     return _none_to_nan([None if pd.isna(a) or pd.isna(b) or pd.isna(c) else f_upper_p(float(a), float(b), float(c))
                          for a, b, c in zip(f, d1, d2)])

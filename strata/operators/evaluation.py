@@ -44,6 +44,7 @@ def classification_report(scored: DataFrame, label: str, prediction: str, classe
 
 
 def accuracy(scored: DataFrame, label: str, prediction: str) -> float:
+    """Share of rows whose prediction equals the label."""
     row = scored.agg(F.avg(F.when(F.col(label) == F.col(prediction), 1.0).otherwise(0.0)).alias("a")).first()
     return row["a"]
 

@@ -90,6 +90,7 @@ def quantiles_from_counts(counts: DataFrame, by: Sequence[str], probs: dict[str,
 
 def exact_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: dict[str, float],
                     window_value_limit: int = WINDOW_VALUE_LIMIT, bounded_domain: bool = False) -> DataFrame:
+    """Exact linear-interpolation quantiles of ``value`` per group (see ``quantiles_from_counts``)."""
     return quantiles_from_counts(value_counts(df, by, value), by, probs, window_value_limit, bounded_domain)
 
 
@@ -136,6 +137,7 @@ def kde_bandwidth_silverman(n: int, sd: float) -> float:
 
 
 def gaussian_kernel(u: Column) -> Column:
+    """Standard normal density of a column."""
     return F.exp(-(u * u) / F.lit(2.0)) / F.lit(math.sqrt(2.0 * math.pi))
 
 

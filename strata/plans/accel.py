@@ -34,11 +34,13 @@ WALK = "walk"
 
 
 def samples(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Accelerometer samples, one row per sample_id (repeated rows are exact copies)."""
     cols = ["sample_id", *[c for c in columns if c != "sample_id"]]
     return dedupe_on(read_table(spark, data_dir, "accel_samples", *cols), ["sample_id"])
 
 
 def complete(df: DataFrame) -> DataFrame:
+    """Samples with all three axes present."""
     return df.filter(F.col("x").isNotNull() & F.col("y").isNotNull() & F.col("z").isNotNull())
 
 

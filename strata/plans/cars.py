@@ -51,6 +51,7 @@ SPLIT_SEED = 42
 
 
 def raw_cars(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The listings as stored, numeric text columns still holding '?' for missing."""
     return read_table(spark, data_dir, "autos", *columns)
 
 
@@ -97,6 +98,7 @@ def right_closed_bins(x: Column, lo, hi, labels: list[str]) -> Column:
 
 
 def cleaned_cars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned listings every modelling and summary job reads."""
     return wrangle(raw_cars(spark, data_dir))
 
 
@@ -119,6 +121,7 @@ def csv_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def csv_round_trip_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key columns of the listings as read back from the header-less CSV round trip."""
     back = csv_round_trip(spark, data_dir)
     return back.select("listing_id", "make", "price", "horsepower", "wheel_base", "engine_size")
 
@@ -407,6 +410,7 @@ def group_stats_anova(values: DataFrame, group: str, value: str) -> DataFrame:
 
 
 def drive_wheels_anova(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-way ANOVA of price across drive-wheel groups, overall and for each pair."""
     return group_stats_anova(cleaned_cars(spark, data_dir), "drive_wheels", "price")
 
 

@@ -24,14 +24,17 @@ STAFF_TABLES = {"employees": EMPLOYEE_DDL, "departments": DEPARTMENT_DDL, "job_r
 
 
 def employees(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The employee export as stored (keys not enforced)."""
     return read_table(spark, data_dir, "employees", *columns)
 
 
 def departments(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The department reference list."""
     return read_table(spark, data_dir, "departments", *columns)
 
 
 def job_roles(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The job-role reference list."""
     return read_table(spark, data_dir, "job_roles", *columns)
 
 

@@ -25,6 +25,7 @@ SPLIT_SEED = 42
 
 
 def messages(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Text messages with their ham/spam label."""
     return read_table(spark, data_dir, "sms_messages", *columns)
 
 

@@ -19,6 +19,7 @@ from strata.sources.tables import read_table
 
 
 def clean_bars(spark: SparkSession, data_dir: str, *columns: str, keep_null_close: bool = False) -> DataFrame:
+    """Bars with repeated (ticker, day) copies merged and, unless kept, rows without a close dropped."""
     cols = ["ticker", "day", *[c for c in columns if c not in ("ticker", "day")]]
     if not keep_null_close and "close" not in cols:
         cols.append("close")
@@ -37,6 +38,7 @@ def with_returns(bars: DataFrame) -> DataFrame:
 
 
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Close and its change over the ticker's previous trading row, per (ticker, day)."""
     return with_returns(clean_bars(spark, data_dir, "close")).select("ticker", "day", "close", "ret")
 
 

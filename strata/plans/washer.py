@@ -32,6 +32,7 @@ WINDOW_MEASURES = ["temperature", "voltage", "flowrate", "frequency", "hardness"
 
 
 def docs(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Washer documents as stored, copies included."""
     return read_table(spark, data_dir, "washer_docs", *columns)
 
 
@@ -118,6 +119,7 @@ def window_features(spark: SparkSession, data_dir: str, following: int = 10) ->
 
 
 def window_feature_names() -> list[str]:
+    """The twelve min/max feature columns of ``window_features`` in order."""
     out = []
     for m in WINDOW_MEASURES:
         out += [f"min_{m}", f"max_{m}"]
