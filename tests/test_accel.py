@@ -90,7 +90,7 @@ def test_walk_logistic_matches_newton_solution(spark, sf_dir):
         w -= np.linalg.solve(hess, grad)
     got = {r["term"]: r["coefficient"] for r in accel.walk_logistic(spark, sf_dir).collect()}
     for name, value in zip(["intercept"] + accel.FEATURES, w):
-        assert math.isclose(got[name], value, rel_tol=1e-3, abs_tol=1e-4), (name, got[name], value)
+        assert math.isclose(got[name], value, rel_tol=1e-7, abs_tol=1e-9), (name, got[name], value)
 
 
 def _share(rows, key):
