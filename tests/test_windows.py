@@ -68,3 +68,17 @@ def test_frames_keep_only_complete_ones(spark):
     df = spark.createDataFrame(rows, "f long, t long, x double")
     got = assemble_frames(df, ["f"], F.col("t"), ["x"], 4).collect()
     assert [(r["f"], r["x_values"]) for r in got] == [(0, [0.0, 1.0, 2.0, 3.0])]
+
+
+def test_ordered_cumsum_matches_running_window(spark):
+    from strata.operators.windows import ordered_cumsum
+    df = _frame(spark).withColumn("w", F.coalesce(F.col("v"), F.lit(1.0)))
+    got = ordered_cumsum(df, ["g"], ["t", "id"], "w", "run", partitions=5)
+    running = Window.partitionBy("g").orderBy("t", "id").rowsBetween(Window.unboundedPreceding, 0)
+    want = df.withColumn("run", F.sum("w").over(running))
+    assert sorted(got.select("g", "id", "run").collect()) == sorted(want.select("g", "id", "run").collect())
+    # Ids repeat across groups, so the group completes the global order.
+    total = ordered_cumsum(df, [], ["t", "id", "g"], "w", "run", partitions=4)
+    everything = Window.orderBy("t", "id", "g").rowsBetween(Window.unboundedPreceding, 0)
+    want_all = df.withColumn("run", F.sum("w").over(everything))
+    assert sorted(total.select("g", "id", "run").collect()) == sorted(want_all.select("g", "id", "run").collect())
