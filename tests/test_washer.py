@@ -66,3 +66,14 @@ def test_pca_scores_match_numpy(spark, sf_dir):
     gaps = np.abs(np.diff(vals[np.argsort(vals)[::-1]][:4]))
     if gaps.min() > 1e-6 * vals.max():
         assert np.allclose(scores, want, rtol=1e-6, atol=1e-6)
+
+
+def test_threshold_alert_messages(spark):
+    from strata.streaming.alerts import threshold_alerts
+    # Made-up readings around the limit, one without a value.
+    rows = [("a", 40), ("b", 41), ("c", None)]
+    df = spark.createDataFrame(rows, "device string, temp long")
+    got = threshold_alerts(df, "temp", 40, ["device"], message="%s: temperature %d is %s",
+                           message_columns=["device", "temp", "status"]).orderBy("device").collect()
+    assert [(r["status"], r["message"]) for r in got] == [("safe", "a: temperature 40 is safe"),
+                                                        ("critical", "b: temperature 41 is critical")]
