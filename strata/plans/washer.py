@@ -29,6 +29,9 @@ SHAPES = {
 }
 SHAPE_FIELDS = ["temperature", "hardness", "flowrate", "fluidlevel", "voltage", "frequency", "speed"]
 WINDOW_MEASURES = ["temperature", "voltage", "flowrate", "frequency", "hardness", "speed"]
+# Declared layout of a washer document, used when the table is read as a stream.
+DOC_SCHEMA = ("doc_id string, washer_id string, event_type string, ts bigint, count bigint, temperature bigint, "
+              "hardness bigint, flowrate bigint, fluidlevel string, voltage bigint, frequency bigint, speed bigint")
 
 
 def docs(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -189,8 +192,7 @@ def temperature_density(spark: SparkSession, data_dir: str, points: int = 64) ->
 def temperature_alerts(spark: SparkSession, data_dir: str, limit: int = 100,
                        out_dir: str | None = None) -> DataFrame:
     """Streaming alert: each temperature reading labelled safe (<= limit) or critical, published to a sink."""
-    schema = docs(spark, data_dir).schema
-    stream = stream_table(spark, data_dir, "washer_docs", schema, max_files_per_trigger=1)
+    stream = stream_table(spark, data_dir, "washer_docs", DOC_SCHEMA, max_files_per_trigger=1)
     alerts = threshold_alerts(stream, "temperature", limit, ["doc_id", "washer_id", "ts"])
     target = run_to_parquet(alerts, "washer-alerts", out_dir=out_dir)
     return spark.read.parquet(target)

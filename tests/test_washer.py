@@ -77,3 +77,20 @@ def test_threshold_alert_messages(spark):
                            message_columns=["device", "temp", "status"]).orderBy("device").collect()
     assert [(r["status"], r["message"]) for r in got] == [("safe", "a: temperature 40 is safe"),
                                                         ("critical", "b: temperature 41 is critical")]
+
+
+def test_alert_stream_equals_batch_for_any_file_split(spark, sf_dir):
+    import duckdb
+    import os
+    import tempfile
+    import time
+    landing = tempfile.mkdtemp(prefix="washer-landing-")
+    con = duckdb.connect()
+    for i in range(3):
+        path = f"{landing}/washer_docs-{i:03d}.parquet"
+        con.execute(f"COPY (SELECT * FROM '{sf_dir}/washer_docs.parquet' WHERE hash(doc_id) % 3 = {i}) "
+                    f"TO '{path}' (FORMAT parquet)")
+        os.utime(path, (time.time() - 10 + i, time.time() - 10 + i))
+    got = washer.temperature_alerts(spark, landing)
+    assert_matches_sql(got, sf_dir, washer.TEMPERATURE_ALERTS_SQL,
+                       "doc_id:string,washer_id:string,ts:bigint,temperature:bigint,status:string")
