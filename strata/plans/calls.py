@@ -16,6 +16,7 @@ from strata.operators.regression import line_fit_aggs
 from strata.operators.relational import (align_arithmetic, dedupe_on, top_k, top_n_per_group, with_minmax_shade,
                                          with_share_of_total)
 from strata.session import scratch_path
+from strata.sources.files import read_json_lines, write_json_lines
 from strata.sources.tables import read_table
 
 DAY_NAMES = ["Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun"]
@@ -164,9 +165,8 @@ def json_export(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """
     calls = distinct_calls(spark, data_dir, *CALL_COLUMNS).withColumn("reason", reason_of("title"))
     target = out_dir or scratch_path(spark, "call-json")
-    calls.write.mode("errorifexists").partitionBy("reason").json(target)
-    back = spark.read.schema(CALL_SCHEMA).json(target)
-    return back.select(*CALL_COLUMNS, "reason")
+    write_json_lines(calls, target, partition_by=["reason"])
+    return read_json_lines(spark, target, CALL_SCHEMA).select(*CALL_COLUMNS, "reason")
 
 
 # Reference SQL (DuckDB) for the jobs above, over views named after the tables.
