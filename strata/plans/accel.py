@@ -23,6 +23,7 @@ from strata.operators.neighbours import majority_vote, nearest_neighbours, votes
 from strata.operators.signal import assemble_frames, frame_spectrum
 from strata.session import scratch_path
 from strata.operators.relational import dedupe_on
+from strata.sources.files import read_json_lines, write_json_lines
 from strata.sources.tables import read_table
 
 AXES = ["x", "y", "z"]
@@ -365,8 +366,8 @@ def activity_classifier(spark: SparkSession, data_dir: str, rounds: int = 10,
     model = GBTClassifier(maxIter=rounds, seed=SPLIT_SEED).fit(vec.filter(~F.col("is_test")))
     scored = model.transform(vec.filter(F.col("is_test"))).select("sample_id", "label", "prediction")
     target = out_dir or scratch_path(spark, "accel-predictions")
-    scored.write.mode("errorifexists").json(f"{target}/predictions")
-    back = spark.read.schema("sample_id bigint, label double, prediction double").json(f"{target}/predictions")
+    write_json_lines(scored, f"{target}/predictions")
+    back = read_json_lines(spark, f"{target}/predictions", "sample_id bigint, label double, prediction double")
     acc = back.agg(F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("accuracy"),
                    F.count(F.lit(1)).alias("n_test"))
     acc.write.json(f"{target}/accuracy")
