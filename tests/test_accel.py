@@ -129,3 +129,10 @@ def test_boosted_models(spark, sf_dir):
 def test_two_clusters(spark, sf_dir):
     row = accel.two_cluster_accuracy(spark, sf_dir).first()
     assert row["accuracy"] >= 0.55 and row["centre_a"][0] <= row["centre_b"][0]
+
+
+def test_gram_entries_sum_to_squared_row_sums(spark, sf_dir):
+    _, rows = duckdb_frame(sf_dir, "SELECT sum(pow(1 + x + y + z, 2)) FROM (SELECT DISTINCT * FROM accel_samples) "
+                                   "WHERE x IS NOT NULL AND y IS NOT NULL AND z IS NOT NULL")
+    total = sum(r["g"] for r in accel.gram_matrix(spark, sf_dir).collect())
+    assert math.isclose(total, float(rows[0][0]), rel_tol=1e-12)
