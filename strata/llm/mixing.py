@@ -93,7 +93,7 @@ def mix(docs: DataFrame, share: float = 1.5, seed: int = 0) -> DataFrame:
     takes = F.when((F.col("size") > 0) & (rest > 0), F.concat(whole, part)).otherwise(whole)
     rows = plan.withColumn("taken", F.explode(takes))
     # Spark's regular expressions take a pattern for each row; only cut rows evaluate it.
-    head = F.regexp_extract(F.col("text"), F.concat(F.lit(rf"^(?:{SPACE[:-1]}*+{WORD}+){{"), F.col("taken"), F.lit("}+")), F.lit(0))
+    head = F.call_function("regexp_extract", F.col("text"), F.concat(F.lit(rf"^(?:{SPACE[:-1]}*+{WORD}+){{"), F.col("taken"), F.lit("}+")), F.lit(0))
     text = F.when(F.col("taken") < 0, F.col("text")).otherwise(head)
     made = {"text": text} | ({"n_chars": F.char_length(text).cast("long")} if "n_chars" in docs.columns else {})
     return rows.select(*[made.get(c, F.col(f"`{c}`")).alias(c) for c in docs.columns if c in rows.columns])

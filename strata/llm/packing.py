@@ -82,7 +82,7 @@ def pack(docs: DataFrame, max_length: int = 2048, buckets: int = 8, batch_tokens
     ends = bucket_lengths(histogram, buckets) or [max_length]
     bucket = F.element_at(F.filter(F.array(*[F.lit(e) for e in ends]), lambda e: e >= F.least(padded, F.lit(ends[-1]))), 1)
     placed = (cut.withColumn("bucket_length", bucket)
-              .withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "piece")))
+              .withColumn("draw", F.rand(seed)))  # not by id, which would seat repeated documents together
     numbered = ordered_index(placed, ["bucket_length"], ["draw", "doc_id", "piece"], "place")
     rows = F.greatest(F.floor(F.lit(batch_tokens) / F.col("bucket_length")), F.lit(1))
     return numbered.select(

@@ -44,17 +44,13 @@ def _power(n: int) -> list[np.ndarray]:
     return _powers
 
 
-def shingle_sets(texts: pa.StringArray) -> list[np.ndarray]:
-    """Each text's distinct shingle hashes in ascending order.
-
-    A shingle is five words in a row, with A-Z lower-cased; a text of fewer
-    words has its whole sequence as the only one, a text without words none.
-    """
+def word_hashes(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    """(hashes of all words in a row, A-Z lower-cased; where each text's words begin, and the end)."""
     offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
     offsets = offsets - offsets[0]
     if not len(data):
-        return [np.zeros(0, np.uint64)] * len(texts)
+        return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
     space = _SPACE[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
@@ -63,7 +59,16 @@ def shingle_sets(texts: pa.StringArray) -> list[np.ndarray]:
     power, inverse = _power(len(data))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_CODES[data] * power[:len(data)], dtype=np.uint64)])
     words = mixed((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
-    first = np.searchsorted(starts, offsets)
+    return words, np.searchsorted(starts, offsets)
+
+
+def shingle_sets(texts: pa.StringArray) -> list[np.ndarray]:
+    """Each text's distinct shingle hashes in ascending order.
+
+    A shingle is five words in a row, with A-Z lower-cased; a text of fewer
+    words has its whole sequence as the only one, a text without words none.
+    """
+    words, first = word_hashes(texts)
     padded = np.concatenate([words, np.zeros(SHINGLE, np.uint64)])
     runs = sum(padded[k:k + len(words)] * _PLACES[k] for k in range(SHINGLE)) if len(words) else words
     runs = mixed(runs)
