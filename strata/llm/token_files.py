@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ from strata.sources.tables import read_table
 BLOCK = 128
 FITTING = 0.9  # share of a block's values that its width must hold
 SEGMENT_TOKENS = 1 << 19
-TEXT_SLICE = 4 << 20
+TEXT_SLICE = 6 << 20
 SEGMENTS = ("part int, segment int, n_tokens long, doc_ids array<long>, lengths array<long>, "
             "block_starts array<long>, payload binary")
 
@@ -63,7 +64,7 @@ def pack_blocks(ids: np.ndarray) -> tuple[np.ndarray, bytes]:
     full = full.reshape(blocks, BLOCK)
     low = full.min(axis=1, initial=np.iinfo(np.uint64).max) if blocks else np.zeros(0, np.uint64)
     offset = full - low[:, None]
-    typical = np.partition(offset, int(BLOCK * FITTING), axis=1)[:, int(BLOCK * FITTING)] if blocks else low
+    typical = np.partition(offset.astype(np.uint32), int(BLOCK * FITTING), axis=1)[:, int(BLOCK * FITTING)] if blocks else low
     width = np.frexp(typical.astype(np.float64))[1]
     high = offset >> width[:, None].astype(np.uint64)
     patched = (high > 0).sum(axis=1)
@@ -149,7 +150,7 @@ class CachedEncoder:
             self.starts = np.concatenate([self.starts, len(self.pool) + np.cumsum(sizes) - sizes])
             self.lengths = np.concatenate([self.lengths, sizes])
             self.uses = np.concatenate([self.uses, np.zeros(len(new), np.int64)])
-            self.pool = np.concatenate([self.pool, np.fromiter((i for f in found for i in f), np.uint32, sizes.sum())])
+            self.pool = np.concatenate([self.pool, np.fromiter(chain.from_iterable(found), np.uint32, sizes.sum())])
         numbers = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
         self.uses[numbers] += 1
         return numbers
