@@ -55,7 +55,7 @@ def mix_plan(docs: DataFrame, share: float = 1.5, seed: int = 0) -> DataFrame:
     in id and size share a cut evenly. The same input gives the same mix.
     """
     # Columns named like the working or output columns are replaced.
-    added = ["key", "draw", "size", "source_size", "target", "taken", "passes"]
+    added = ["key", "draw", "size", "source_size", "target", "taken", "passes", "rest", "at", "part"]
     sized = docs.select(*[F.col(f"`{c}`") for c in kept_columns(docs, added)], _source_key().alias("key"),
                         F.xxhash64(F.lit(seed), "doc_id").alias("draw"), word_count(text_or_empty()).alias("size"))
     light = stored(sized.groupBy("key", "draw", F.coalesce("doc_id", F.lit(-1)).alias("id"), "size")
@@ -86,17 +86,20 @@ def mix(docs: DataFrame, share: float = 1.5, seed: int = 0) -> DataFrame:
 
     Has the columns of ``docs``; ``n_chars``, if there, follows the cut.
     """
-    plan = mix_plan(docs, share, seed)
+    row = docs.select(F.struct("*").alias("_row"), "doc_id", "text", "source")
+    plan = mix_plan(row, share, seed)
     rest = F.col("taken") - F.col("passes") * F.col("size")
-    whole = F.array_repeat(F.lit(-1).cast("long"), F.when(F.col("size") > 0, F.col("passes")).otherwise(0).cast("int"))
-    part = F.when(rest == F.col("size"), F.array(F.lit(-1).cast("long"))).otherwise(F.array(rest))
+    all_words = F.lit(-1).cast("long")
+    whole = F.array_repeat(all_words, F.when(F.col("size") > 0, F.col("passes")).otherwise(0).cast("int"))
+    part = F.when(rest == F.col("size"), F.array(all_words)).otherwise(F.array(rest))
     takes = F.when((F.col("size") > 0) & (rest > 0), F.concat(whole, part)).otherwise(whole)
     rows = plan.withColumn("taken", F.explode(takes))
-    # Spark's regular expressions take a pattern for each row; only cut rows evaluate it.
-    head = F.call_function("regexp_extract", F.col("text"), F.concat(F.lit(rf"^(?:{SPACE[:-1]}*+{WORD}+){{"), F.col("taken"), F.lit("}+")), F.lit(0))
+    # The pattern differs from row to row; only cut rows evaluate it.
+    pattern = F.concat(F.lit(rf"^(?:{SPACE[:-1]}*+{WORD}+){{"), F.col("taken"), F.lit("}+"))
+    head = F.call_function("regexp_extract", F.col("text"), pattern, F.lit(0))
     text = F.when(F.col("taken") < 0, F.col("text")).otherwise(head)
-    made = {"text": text} | ({"n_chars": F.char_length(text).cast("long")} if "n_chars" in docs.columns else {})
-    return rows.select(*[made.get(c, F.col(f"`{c}`")).alias(c) for c in docs.columns if c in rows.columns])
+    made = {"text": text, "n_chars": F.char_length(text).cast("long")}
+    return rows.select(*[made.get(c, F.col(f"_row.`{c}`")).alias(c) for c in docs.columns])
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
