@@ -122,10 +122,11 @@ def redact(docs: DataFrame) -> DataFrame:
     Overlapping spans become one, named for the first. Null texts stay null, and
     ``n_chars``, if there, follows the new text.
     """
-    spans = find_spans(docs).withColumn("spans", F.concat("base", "added")).filter(F.size("spans") > 0)
-    spans = stored(spans.groupBy("key").agg(F.first("spans").alias("_spans")), "redactions")
-    row = (docs.select(F.struct("*").alias("_row"), "doc_id", text_or_empty().alias("_text"))
-           .select("_row", "_text", _row_key("_text").alias("key")))
+    # Format spans are found again beside each text; only the few found by context are joined, so texts stay in place.
+    added = find_spans(docs).filter(F.size("added") > 0).groupBy("key").agg(F.first("added").alias("_added"))
+    own = {c: f"_own{i}" for i, c in enumerate(docs.columns)}  # away from the working columns' names
+    row = (docs.select(*[F.col(f"`{c}`").alias(n) for c, n in own.items()], "doc_id", text_or_empty().alias("_text"))
+           .withColumn("key", _row_key("_text")).drop("doc_id"))
     ordered = F.sort_array(F.transform("_spans", lambda s: F.struct(s["start"], s["end"], s["kind"])))
 
     def step(acc: Column, s: Column) -> Column:
@@ -136,10 +137,12 @@ def redact(docs: DataFrame) -> DataFrame:
     first = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<string>").alias("parts"))
     cleaned = F.aggregate(ordered, first, step, lambda acc: F.concat(
         F.array_join(acc["parts"], ""), F.substring("_text", (acc["at"] + 1).cast("int"), F.char_length("_text"))))
-    joined = with_computed_once(row.join(spans, "key", "left"), {
-        "_clean": F.when(F.col("_spans").isNull(), F.col("_row.text")).otherwise(cleaned)})
+    spotted = with_format_spans(row, "_text", "_base").join(stored(added, "redactions"), "key", "left").withColumn(
+        "_spans", F.concat("_base", F.coalesce("_added", F.array().cast(SPAN))))
+    joined = with_computed_once(spotted, {
+        "_clean": F.when(F.size("_spans") == 0, F.col(own["text"])).otherwise(cleaned)})
     made = {"text": F.col("_clean"), "n_chars": F.char_length("_clean").cast("long")}
-    return joined.select(*[made.get(c, F.col(f"_row.`{c}`")).alias(c) for c in docs.columns])
+    return joined.select(*[made.get(c, F.col(own[c])).alias(c) for c in docs.columns])
 
 
 def _written(spans: Column) -> Column:
