@@ -26,7 +26,7 @@ class StandardScale:
     @classmethod
     def fit(cls, df: DataFrame, cols: Sequence[str]) -> "StandardScale":
         row = df.agg(*[F.avg(c).alias(f"m_{i}") for i, c in enumerate(cols)],
-                     *[F.stddev_pop(c).alias(f"s_{i}") for i, c in enumerate(cols)]).first()
+                     *[F.when(F.min(c) < F.max(c), F.stddev_pop(c)).alias(f"s_{i}") for i, c in enumerate(cols)]).first()
         return cls({c: row[f"m_{i}"] for i, c in enumerate(cols)}, {c: row[f"s_{i}"] for i, c in enumerate(cols)})
 
     def column(self, c: str, source: Column | None = None) -> Column:

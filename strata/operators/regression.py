@@ -13,7 +13,8 @@ def line_fit_aggs(y: str | Column, x: str | Column, prefix: str = "") -> list[Co
     """
     y = F.col(y) if isinstance(y, str) else y
     x = F.col(x) if isinstance(x, str) else x
-    degenerate = F.var_pop(x) == 0
+    paired = F.when(y.isNotNull(), x)
+    degenerate = F.min(paired) == F.max(paired)
     return [
         F.when(~degenerate, F.regr_slope(y, x)).alias(f"{prefix}slope"),
         F.when(~degenerate, F.regr_intercept(y, x)).alias(f"{prefix}intercept"),

@@ -15,12 +15,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def varies(v: Column) -> Column:
+    """Aggregate: the value is not constant. Deviations summed over partitions can miss zero by rounding."""
+    return F.min(v) < F.max(v)
+
+
 def moment_aggs(value: str, prefix: str = "") -> list[Column]:
     """n, mean, population sd, skewness m3/sd^3 and non-excess kurtosis m4/sd^4."""
     v = F.col(value).cast("double")
-    sd = F.stddev_pop(v)
-    n = F.count(v)
-    ok = (n > 0) & (sd > 0)
+    n, ok = F.count(v), varies(v)
+    sd = F.when(ok, F.stddev_pop(v)).otherwise(F.lit(0.0))
     return [n.alias(f"{prefix}n"), F.avg(v).alias(f"{prefix}mean"), F.when(n > 0, sd).alias(f"{prefix}sd"),
             F.when(ok, F.skewness(v)).alias(f"{prefix}skewness"),
             F.when(ok, F.kurtosis(v) + F.lit(3.0)).alias(f"{prefix}kurtosis")]
@@ -34,7 +38,7 @@ def covariance_aggs(x: str, y: str) -> list[Column]:
     sx, sy = F.stddev_pop(xv), F.stddev_pop(yv)
     cov = F.covar_pop(xv, yv)
     return [F.count_if(both).alias("n"), cov.alias("cov"),
-            F.when((sx > 0) & (sy > 0), cov / (sx * sy)).alias("r")]
+            F.when(varies(xv) & varies(yv), cov / (sx * sy)).alias("r")]
 
 
 def value_counts(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
@@ -161,7 +165,7 @@ def kde_on_grid(df: DataFrame, value: str, points: int, by: Sequence[str] = ())
     vals = df.filter(F.col(value).isNotNull()).select(*by, F.col(value).cast("double").alias("_x"))
     fit = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"), F.stddev_samp("_x").alias("_s"),
                                 F.min("_x").alias("_lo"), F.max("_x").alias("_hi"))
-    fit = fit.filter((F.col("_n") >= 2) & (F.col("_s") > 0)).withColumn(
+    fit = fit.filter((F.col("_n") >= 2) & (F.col("_lo") < F.col("_hi"))).withColumn(
         "_h", F.pow(F.lit(4.0) * F.pow("_s", 5) / (F.lit(3.0) * F.col("_n")), F.lit(0.2)))
     counts = vals.groupBy(*by, "_x").agg(F.count(F.lit(1)).alias("_c"))
     if by:

@@ -301,7 +301,7 @@ def walk_svm(spark: SparkSession, data_dir: str, n_features: int = 400, c: float
     lifted = lifted.checkpoint(eager=True)
     train = lifted.filter(~F.col("is_test"))
     n = train.count()
-    model = LinearSVC(regParam=1.0 / (c * n), maxIter=100, tol=1e-6).fit(train)
+    model = LinearSVC(regParam=1.0 / (c * n), maxIter=100, tol=1e-6, standardization=False).fit(train)
     out = model.transform(lifted.filter(F.col("is_test")))
     return out.select("recording_id", F.col("label").cast("int").alias("label"),
                       F.col("prediction").cast("int").alias("prediction"))

@@ -165,8 +165,9 @@ def json_export(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """
     calls = distinct_calls(spark, data_dir, *CALL_COLUMNS).withColumn("reason", reason_of("title"))
     target = out_dir or scratch_path(spark, "call-json")
-    write_json_lines(calls, target, partition_by=["reason"])
-    return read_json_lines(spark, target, CALL_SCHEMA).select(*CALL_COLUMNS, "reason")
+    # The folder's name can't tell an empty reason from a missing one, so the rows keep theirs.
+    write_json_lines(calls.withColumn("folder", F.col("reason")), target, partition_by=["folder"])
+    return read_json_lines(spark, target, f"{CALL_SCHEMA}, reason string").select(*CALL_COLUMNS, "reason")
 
 
 # Reference SQL (DuckDB) for the jobs above, over views named after the tables.

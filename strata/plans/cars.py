@@ -21,7 +21,7 @@ from strata.operators.cleaning import impute_mode
 from strata.operators.features import array_moments, monomial_column, monomial_name, monomials, one_hot
 from strata.operators.least_squares import Design, fit_in_sample, held_out_scores, solve
 from strata.operators.regression import line_fit_aggs
-from strata.operators.stats import equal_width_bin, exact_quantiles
+from strata.operators.stats import equal_width_bin, exact_quantiles, varies
 from strata.session import scratch_path
 from strata.sources.files import read_csv, write_csv
 from strata.sources.tables import read_table
@@ -318,7 +318,7 @@ def kde_2d(spark: SparkSession, data_dir: str, points: int = 20) -> DataFrame:
                     F.max("y").alias("y1")).first()
     schema = "i int, j int, gx double, gy double, density double"
     n = fit["n"]
-    if not n or not fit["sx"] or not fit["sy"]:
+    if not n or fit["x0"] == fit["x1"] or fit["y0"] == fit["y1"]:
         return spark.createDataFrame([], schema)
     hx, hy = fit["sx"] * n ** (-1.0 / 6.0), fit["sy"] * n ** (-1.0 / 6.0)
     gx = [fit["x0"] + i * (fit["x1"] - fit["x0"]) / (points - 1) for i in range(points)]
@@ -349,7 +349,7 @@ def price_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
         x = F.col(f).cast("double")
         both = x.isNotNull() & F.col("price").isNotNull()
         xv, yv = F.when(both, x), F.when(both, F.col("price"))
-        ok = (F.stddev_pop(xv) > 0) & (F.stddev_pop(yv) > 0)
+        ok = varies(xv) & varies(yv)
         aggs += [F.count_if(both).alias(f"n_{f}"),
                  F.when(ok, F.covar_pop(xv, yv) / (F.stddev_pop(xv) * F.stddev_pop(yv))).alias(f"r_{f}")]
     row = clean.agg(*aggs)
@@ -371,14 +371,15 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     cols = CORRELATION_FEATURES + ["price"]
     clean = cleaned_cars(spark, data_dir).select(F.array(*[F.col(c).cast("double") for c in cols]).alias("v"))
-    first = clean.select([F.avg(F.col("v")[i]).alias(f"m{i}") for i in range(len(cols))]).first()
+    first = clean.select([F.avg(F.col("v")[i]).alias(f"m{i}") for i in range(len(cols))]
+                         + [varies(F.col("v")[i]).alias(f"varies{i}") for i in range(len(cols))]).first()
     shift = np.array([first[f"m{i}"] or 0.0 for i in range(len(cols))])
     n, _, cov = array_moments(clean, "v", len(cols), shift)
     sd = np.sqrt(np.clip(np.diag(cov), 0.0, None))
     rows = []
     for i, a in enumerate(cols):
         for j, b in enumerate(cols):
-            ok = n >= 2 and sd[i] > 0 and sd[j] > 0
+            ok = n >= 2 and first[f"varies{i}"] and first[f"varies{j}"]
             rows.append((a, b, float(cov[i, j] / (sd[i] * sd[j])) if ok else None))
     return spark.createDataFrame(rows, "a string, b string, r double")
 
@@ -387,7 +388,7 @@ def group_stats_anova(values: DataFrame, group: str, value: str) -> DataFrame:
     """F and p of one-way ANOVA for all groups together and for each pair of groups."""
     stats = values.filter(F.col(value).isNotNull() & F.col(group).isNotNull()).groupBy(group).agg(
         F.count(F.lit(1)).alias("n"), F.avg(value).alias("mean"),
-        (F.var_pop(value) * F.count(F.lit(1))).alias("ssw"))
+        F.when(varies(F.col(value)), F.var_pop(value) * F.count(F.lit(1))).otherwise(F.lit(0.0)).alias("ssw"))
     everyone = stats.select(F.lit("all").alias("comparison"), group, "n", "mean", "ssw")
     # Group labels are categories: list them, name every pair, and attach stats by an equi-join.
     labels = sorted(r[group] for r in stats.select(group).collect())
@@ -403,7 +404,7 @@ def group_stats_anova(values: DataFrame, group: str, value: str) -> DataFrame:
         F.sum(F.col("n") * (F.col("mean") - F.col("grand")) ** 2).alias("ssb"))
     res = totals.join(ssb, "comparison")
     ok = (F.col("ssw_all") > 0) & (F.col("n_all") > F.col("k"))
-    f_stat = F.when(ok, (F.col("ssb") / (F.col("k") - 1)) / (F.col("ssw_all") / (F.col("n_all") - F.col("k"))))
+    f_stat = F.when(ok, F.try_divide(F.col("ssb"), F.col("k") - 1) / (F.col("ssw_all") / (F.col("n_all") - F.col("k"))))
     out = res.select("comparison", F.col("k").cast("int").alias("k"), F.col("n_all").alias("n"), f_stat.alias("f"))
     return out.withColumn("p", f_p_value(F.col("f"), (F.col("k") - 1).cast("double"),
                                          (F.col("n") - F.col("k")).cast("double")))

@@ -64,10 +64,10 @@ def bollinger_bands(spark: SparkSession, data_dir: str, periods: int = 20, width
 
 def volatility(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
     """Sample deviation of daily returns over all days and within one calendar year."""
-    rets = with_returns(clean_bars(spark, data_dir, "close")).filter(F.col("ret").isNotNull())
-    in_year = F.year("day") == year
+    rets = with_returns(clean_bars(spark, data_dir, "close"))
+    in_year = (F.year("day") == year) & F.col("ret").isNotNull()
     return rets.groupBy("ticker").agg(
-        F.count(F.lit(1)).alias("n"), F.stddev_samp("ret").alias("sd_all"),
+        F.count("ret").alias("n"), F.stddev_samp("ret").alias("sd_all"),
         F.count_if(in_year).alias(f"n_{year}"),
         F.stddev_samp(F.when(in_year, F.col("ret"))).alias(f"sd_{year}"))
 
