@@ -13,8 +13,8 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -144,13 +144,16 @@ class CachedEncoder:
         """Each word's number in the memory, after learning those not yet known."""
         new = [w for w in dict.fromkeys(words) if w not in self.known]
         if new:
-            found = [e.ids for e in self.tokenizer.encode_batch(new, add_special_tokens=False)]
-            sizes = np.fromiter(map(len, found), np.int64, len(found))
+            flat, sizes = array("I"), np.zeros(len(new), np.int64)
+            for i, e in enumerate(self.tokenizer.encode_batch(new, add_special_tokens=False)):
+                ids = e.ids
+                sizes[i] = len(ids)
+                flat.extend(ids)
             self.known.update(zip(new, range(len(self.lengths), len(self.lengths) + len(new))))
             self.starts = np.concatenate([self.starts, len(self.pool) + np.cumsum(sizes) - sizes])
             self.lengths = np.concatenate([self.lengths, sizes])
             self.uses = np.concatenate([self.uses, np.zeros(len(new), np.int64)])
-            self.pool = np.concatenate([self.pool, np.fromiter(chain.from_iterable(found), np.uint32, sizes.sum())])
+            self.pool = np.concatenate([self.pool, np.array(flat, np.uint32)])
         numbers = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
         self.uses[numbers] += 1
         return numbers
