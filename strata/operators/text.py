@@ -39,6 +39,15 @@ def term_counts(docs: DataFrame, doc_col: str, text_col: str) -> DataFrame:
     return terms.groupBy(doc_col, "term").agg(F.count(F.lit(1)).alias("count"))
 
 
+def limited_vocabulary(counts: DataFrame, size: int) -> DataFrame:
+    """(term, term_no) of the ``size`` terms counted most often, numbered from 0; ties go to the smaller term."""
+    totals = counts.groupBy("term").agg(F.sum("count").alias("total"))
+    order = [F.desc("total"), F.col("term")]
+    # The window numbers ``size`` rows at most.
+    top = totals.orderBy(*order).limit(size)
+    return top.select("term", (F.row_number().over(Window.orderBy(*order)) - 1).alias("term_no"))
+
+
 def idf_table(counts: DataFrame, n_docs: int | Column) -> DataFrame:
     """Smoothed inverse document frequency ln((1+N)/(1+df)) + 1 per term."""
     n = n_docs if isinstance(n_docs, Column) else F.lit(n_docs)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from strata.functions.distributions import f_p_value, t_p_value
 from strata.functions.hashing import md5_below, md5_fold
 from strata.operators.cleaning import impute_mode
+from strata.operators.evaluation import regression_metrics
 from strata.operators.features import array_moments, monomial_column, monomial_name, monomials, one_hot
 from strata.operators.least_squares import Design, fit_in_sample, held_out_scores, solve
 from strata.operators.regression import line_fit_aggs
@@ -426,6 +427,17 @@ def price_linear_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "model string, term string, coefficient double, r2 double, mse double")
 
 
+def price_model_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean absolute, mean squared and root mean squared error and R-squared of the simple and the multiple price model."""
+    clean = cleaned_cars(spark, data_dir)
+    out = []
+    for model, feats in (("simple", ["highway_mpg"]), ("multiple", MULTIPLE_FEATURES)):
+        design, beta, _ = fit_in_sample(clean, {f: F.col(f) for f in feats}, F.col("price"))
+        scored = clean.select("price", design.prediction(beta).alias("prediction"))
+        out.append(regression_metrics(scored, "price", "prediction").select(F.lit(model).alias("model"), "*"))
+    return out[0].unionByName(out[1])
+
+
 def residual_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Residuals of the simple highway-mpg model summarised at each mpg value."""
     clean = cleaned_cars(spark, data_dir)

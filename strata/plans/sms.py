@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.hashing import md5_below
-from strata.operators.evaluation import classification_report
+from strata.operators.evaluation import classification_report, confusion_counts
 from strata.operators.stats import equal_width_bin_by, exact_quantiles, value_counts, quantiles_from_counts
-from strata.operators.text import (clean_tokens, idf_table, naive_bayes_fit, naive_bayes_predict, term_counts,
-                                   tfidf, words)
+from strata.operators.text import (clean_tokens, idf_table, limited_vocabulary, naive_bayes_fit, naive_bayes_predict,
+                                   term_counts, tfidf, words)
 from strata.session import scratch_path
 from strata.sources.tables import read_table
 
@@ -40,6 +40,12 @@ def bag_of_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return term_counts(messages(spark, data_dir, "msg_id", "message"), "msg_id", "message")
 
 
+def term_flags(spark: SparkSession, data_dir: str, size: int = 1000) -> DataFrame:
+    """Which of the ``size`` most frequent terms each message holds: the 0/1 inputs of a text network, ones only."""
+    counts = term_counts(messages(spark, data_dir, "msg_id", "message"), "msg_id", "message")
+    return counts.join(limited_vocabulary(counts, size), "term").select("msg_id", "term_no", "term", F.lit(1).alias("flag"))
+
+
 def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smoothed TF-IDF weight of each term in each message, L2-normalised per message."""
     msgs = messages(spark, data_dir, "msg_id", "message")
@@ -71,6 +77,11 @@ def spam_classifier(spark: SparkSession, data_dir: str, test_fraction: float = 0
     return landed
 
 
+def spam_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many held-out messages of each label the spam filter gives which label."""
+    return confusion_counts(spam_classifier(spark, data_dir), "label", "prediction")
+
+
 def length_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts and per-class scores of the rule 'spam when longer than the median length'."""
     msgs = messages(spark, data_dir, "label", "message").withColumn("length", F.char_length("message"))
@@ -135,6 +146,12 @@ WITH t AS (SELECT msg_id, unnest(regexp_extract_all(message, '[\\p{L}\\p{N}_]{2,
 SELECT msg_id, lower(w) AS term, count(*)::BIGINT AS count FROM t GROUP BY 1, 2
 """
 
+TERM_FLAGS_SQL = f"""
+WITH b AS ({BAG_OF_WORDS_SQL}),
+v AS (SELECT term, row_number() OVER (ORDER BY sum(count) DESC, term) - 1 AS term_no FROM b GROUP BY term)
+SELECT msg_id, term_no::INT AS term_no, term, 1::INT AS flag FROM b JOIN v USING (term) WHERE term_no < 1000
+"""
+
 TFIDF_SQL = """
 WITH c AS (""" + BAG_OF_WORDS_SQL + """),
 d AS (SELECT term, count(*) AS df FROM c GROUP BY term),

@@ -148,6 +148,18 @@ def test_linear_models(spark, sf_dir):
             assert math.isclose(got[(model, term)]["mse"], mse, rel_tol=1e-9)
 
 
+def test_model_errors(spark, sf_dir):
+    data = _clean_numpy(sf_dir)
+    y = data["price"].astype(float)
+    got = {r["model"]: r for r in cars.price_model_errors(spark, sf_dir).collect()}
+    for model, feats in (("simple", ["highway_mpg"]), ("multiple", cars.MULTIPLE_FEATURES)):
+        x = np.column_stack([data[f].astype(float) for f in feats])
+        beta, r2, mse = _lstsq(x, y)
+        mae = np.abs(y - beta[0] - x @ beta[1:]).mean()
+        for name, want in {"mae": mae, "mse": mse, "rmse": mse ** 0.5, "r2": r2}.items():
+            assert math.isclose(got[model][name], want, rel_tol=1e-7)
+
+
 def test_polynomial(spark, sf_dir):
     data = _clean_numpy(sf_dir)
     h, y = data["highway_mpg"].astype(float), data["price"].astype(float)

@@ -6,6 +6,7 @@ from tests.oracle import assert_matches_sql
 CASES = [
     (sms.tokenize, sms.TOKENIZE_SQL, "msg_id:bigint,pos:int,token:string"),
     (sms.bag_of_words, sms.BAG_OF_WORDS_SQL, "msg_id:bigint,term:string,count:bigint"),
+    (sms.term_flags, sms.TERM_FLAGS_SQL, "msg_id:bigint,term_no:int,term:string,flag:int"),
     (sms.tfidf_weights, sms.TFIDF_SQL, "msg_id:bigint,term:string,weight:double"),
     (sms.length_report, sms.LENGTH_REPORT_SQL,
      "class:string,tp:bigint,fp:bigint,fn:bigint,support:bigint,precision:double,recall:double,f1:double,"
@@ -50,3 +51,9 @@ def test_word_match_ignores_case(spark):
     spark.createDataFrame(rows, "msg_id long, message string").write.parquet(f"{d}/sms_messages.parquet")
     got = {r["msg_id"]: (r["has_word"], r["n"]) for r in sms.word_match(spark, d).collect()}
     assert got == {1: (True, 2), 2: (False, 0), 3: (False, 0), 4: (True, 1)}
+
+
+def test_spam_confusion_counts_every_held_out_message(spark, sf_dir):
+    from collections import Counter
+    want = Counter((r.label, r.prediction) for r in sms.spam_classifier(spark, sf_dir).collect())
+    assert {(r.actual, r.predicted): r.n for r in sms.spam_confusion(spark, sf_dir).collect()} == want
