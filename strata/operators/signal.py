@@ -80,3 +80,21 @@ def frame_spectrum(frames: DataFrame, keys: Sequence[str], channels: Sequence[st
     key_fields = [f.simpleString().replace(":", " ", 1) for f in frames.select(*keys, *carry).schema.fields]
     schema = ", ".join(key_fields + ["channel string", "k int", f"{names[0]} double", f"{names[1]} double"])
     return frames.mapInPandas(_spectrum_rows(keys, carry, channels, size, k_count, names, sine_sign > 0), schema)
+
+
+def band_magnitudes(frames: DataFrame, keys: Sequence[str], channels: Sequence[str], bands: int) -> DataFrame:
+    """Mean log magnitude of each channel's spectrum in ``bands`` frequency bands of equal width, as ``bands``.
+
+    One row per frame and channel. All frames have the same length, of at
+    least ``2 * bands``. The constant part (frequency 0) is left out.
+    """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for c in channels if len(pdf) else ():
+                spec = np.abs(np.fft.rfft(np.vstack(pdf[f"{c}_values"].to_numpy()).astype(float), axis=1))[:, 1:]
+                parts = np.array_split(np.log1p(spec), bands, axis=1)
+                means = np.column_stack([part.mean(axis=1) for part in parts])
+                yield pdf[list(keys)].assign(channel=c, bands=list(means))
+
+    key_fields = [f.simpleString().replace(":", " ", 1) for f in frames.select(*keys).schema.fields]
+    return frames.mapInPandas(run, ", ".join([*key_fields, "channel string", "bands array<double>"]))
