@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.stats import varies
+
 
 def confusion_counts(scored: DataFrame, label: str, prediction: str) -> DataFrame:
     """Rows per (true, predicted) pair."""
@@ -53,6 +55,6 @@ def regression_metrics(scored: DataFrame, label: str, prediction: str) -> DataFr
     """MAE, MSE, RMSE and R-squared in one aggregate pass."""
     err = F.col(label).cast("double") - F.col(prediction).cast("double")
     row = scored.agg(F.count(F.lit(1)).alias("n"), F.avg(F.abs(err)).alias("mae"), F.avg(err * err).alias("mse"),
-                     F.var_pop(F.col(label).cast("double")).alias("var_y"))
+                     F.when(varies(label), F.var_pop(F.col(label).cast("double"))).alias("var_y"))
     return row.select("n", "mae", "mse", F.sqrt("mse").alias("rmse"),
                       F.when(F.col("var_y") > 0, F.lit(1.0) - F.col("mse") / F.col("var_y")).alias("r2"))

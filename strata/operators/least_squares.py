@@ -148,7 +148,7 @@ class FitSummary:
 def fit_in_sample(df: DataFrame, features: dict[str, Column], label: Column) -> tuple[Design, np.ndarray, FitSummary]:
     """Ordinary least squares over all rows, with in-sample R-squared and MSE (divisor n)."""
     design = Design.build(df, features, label)
-    m = design.moments(df)[None]
+    m = design.moments(df).get(None, np.zeros((len(design.names) + 2, len(design.names) + 2)))
     beta = solve(m)
     n = int(round(m[0, 0]))
     rss = max(residual_sum(m, beta), 0.0)

@@ -9,7 +9,10 @@ one task; a group's distinct values are, only below a checked size limit.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pandas as pd
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -182,3 +185,36 @@ def kde_on_grid(df: DataFrame, value: str, points: int, by: Sequence[str] = ())
     return (grid.groupBy(*by, F.col("i").cast("int").alias("i"), "grid", "_n", "_h")
             .agg(F.sum(contrib).alias("_k"))
             .select(*by, "i", "grid", (F.col("_k") / (F.col("_n") * F.col("_h"))).alias("density")))
+
+
+def resampled_deviation(df: DataFrame, group: str, value: str, draws: int) -> DataFrame:
+    """Population deviation of ``value`` in ``draws`` samples taken with replacement from each group.
+
+    A row enters a sample a Poisson(1) number of times, so tasks can draw their
+    rows alone; for a group of n rows that comes to n draws. Equal rows are
+    counted and drawn together, seeded by their value, so reruns agree. Returns
+    (group, draw, sd); a sample that drew no row is missing.
+    """
+    cells = df.filter(F.col(value).isNotNull()).groupBy(group, F.col(value).cast("double").alias("v")).agg(
+        F.count(F.lit(1)).alias("n")).withColumn("seed", F.pmod(F.xxhash64(group, "v"), F.lit(2 ** 62)))
+    # Sums around a round number near the mean keep their digits.
+    shift = df.agg(F.round(F.avg(value))).first()[0] or 0.0
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: dict = {}
+        for batch in batches:
+            for start in range(0, len(batch), 512):
+                for name, rows in batch.iloc[start:start + 512].groupby(group, dropna=False):
+                    times = np.stack([np.random.default_rng(s).poisson(n, draws) for s, n in zip(rows["seed"], rows["n"])])
+                    v = rows["v"].to_numpy() - shift
+                    name = None if pd.isna(name) else name
+                    sums[name] = sums.get(name, 0.0) + np.stack([np.ones(len(v)), v, v * v]) @ times
+        for name, (n, total, squares) in sums.items():
+            yield pd.DataFrame({group: [name] * draws, "draw": np.arange(draws), "n": n, "total": total, "squares": squares})
+
+    key = df.select(group).schema[0].dataType.simpleString()
+    drawn = cells.mapInPandas(run, f"{group} {key}, draw int, n double, total double, squares double")
+    n, mean = F.sum("n"), F.try_divide(F.sum("total"), F.sum("n"))
+    return drawn.groupBy(group, "draw").agg(
+        F.sqrt(F.greatest(F.try_divide(F.sum("squares"), n) - mean * mean, F.lit(0.0))).alias("sd"), n.alias("drawn")
+    ).filter(F.col("drawn") > 0).drop("drawn")

@@ -39,6 +39,14 @@ def term_counts(docs: DataFrame, doc_col: str, text_col: str) -> DataFrame:
     return terms.groupBy(doc_col, "term").agg(F.count(F.lit(1)).alias("count"))
 
 
+def frequent_terms(terms: DataFrame, size: int) -> DataFrame:
+    """(term_no, term, count) of the ``size`` most frequent values of ``term``, from 1; ties go to the smaller term."""
+    order = [F.desc("count"), F.col("term")]
+    top = terms.groupBy("term").agg(F.count(F.lit(1)).alias("count")).orderBy(*order).limit(size)
+    # The window numbers ``size`` rows at most.
+    return top.select(F.row_number().over(Window.orderBy(*order)).alias("term_no"), "term", "count")
+
+
 def limited_vocabulary(counts: DataFrame, size: int) -> DataFrame:
     """(term, term_no) of the ``size`` terms counted most often, numbered from 0; ties go to the smaller term."""
     totals = counts.groupBy("term").agg(F.sum("count").alias("total"))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.hashing import md5_below
-from strata.operators.evaluation import classification_report
+from strata.operators.evaluation import classification_report, confusion_counts
 from strata.operators.features import MinMaxScale, PrincipalComponents, StandardScale
 from strata.operators.logistic import fit_l2_logistic
 from strata.operators.neighbours import majority_vote, nearest_neighbours, votes_for_every_k
@@ -48,7 +48,7 @@ def complete(df: DataFrame) -> DataFrame:
 def recording_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per recording: label, sample count and mean, population sd, min and max of each axis."""
     s = complete(samples(spark, data_dir, "recording_id", "volunteer", "activity", "x", "y", "z"))
-    aggs = [F.max("volunteer").alias("volunteer"), F.max("activity").alias("activity"),
+    aggs = [F.max("volunteer").alias("volunteer"), F.min("activity").alias("activity"),
             F.count(F.lit(1)).alias("n")]
     for a in AXES:
         aggs += [F.avg(a).alias(f"mean_{a}"), F.stddev_pop(a).alias(f"sd_{a}"), F.min(a).alias(f"min_{a}"),
@@ -175,6 +175,35 @@ def knn_classify(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
         pred.withColumnRenamed("qid", "recording_id"), "recording_id", "left")
 
 
+def knn_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the nearest-neighbour vote takes each activity for each other one, pairs that never occur included."""
+    counts = confusion_counts(knn_classify(spark, data_dir), "activity", "prediction").checkpoint()
+    labels = counts.select(F.explode(F.array("actual", "predicted")).alias("label")).agg(
+        F.collect_set("label").alias("labels"))
+    pairs = labels.select("labels", F.explode("labels").alias("actual")).select(
+        "actual", F.explode("labels").alias("predicted"))
+    return pairs.join(counts, ["actual", "predicted"], "left").select(
+        F.col("actual").alias("activity"), F.col("predicted").alias("prediction"),
+        F.coalesce("n", F.lit(0)).cast("long").alias("n"))
+
+
+def low_rank_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum of the entries of U^T (W o (U U^T)), U the recordings' features and W 1 where two share their activity.
+
+    W splits the recordings into groups without common entries. Within a group
+    the sum is that of (row sum of u) * (u . v) over all u and v, which is the
+    product of two sums over the group, so no matrix of recordings is formed.
+    """
+    recordings = recording_features(spark, data_dir)
+    total_u = sum((F.col(c).cast("double") for c in FEATURES), F.lit(0.0))
+    groups = recordings.groupBy("activity").agg(
+        F.count(F.lit(1)).alias("n"), *[F.sum(F.col(c) * total_u).alias(f"left_{c}") for c in FEATURES],
+        *[F.sum(F.col(c).cast("double")).alias(f"right_{c}") for c in FEATURES])
+    product = sum((F.col(f"left_{c}") * F.col(f"right_{c}") for c in FEATURES), F.lit(0.0))
+    return groups.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n"),
+                      F.coalesce(F.sum(F.when(F.col("activity").isNotNull(), product)), F.lit(0.0)).alias("total"))
+
+
 def knn_validation_curve(spark: SparkSession, data_dir: str, max_k: int = 40) -> DataFrame:
     """Held-out error rate of nearest-neighbour voting for every k, from one neighbour list."""
     pts = points(spark, data_dir).withColumn("f", _features_array(["mean_x", "mean_y", "mean_z"]))
@@ -379,12 +408,19 @@ def activity_classifier(spark: SparkSession, data_dir: str, rounds: int = 10,
 _SAMPLES_CTE = "WITH s AS (SELECT DISTINCT * FROM accel_samples)\n"
 
 RECORDING_FEATURES_SQL = _SAMPLES_CTE + """
-SELECT recording_id, max(volunteer) AS volunteer, max(activity) AS activity, count(*)::BIGINT AS n,
+SELECT recording_id, max(volunteer) AS volunteer, min(activity) AS activity, count(*)::BIGINT AS n,
 """ + ",\n".join(f"  avg({a}) AS mean_{a}, stddev_pop({a}) AS sd_{a}, min({a}) AS min_{a}, max({a}) AS max_{a}"
                  for a in AXES) + """
 FROM s WHERE x IS NOT NULL AND y IS NOT NULL AND z IS NOT NULL GROUP BY recording_id
 """
 
+LOW_RANK_PRODUCT_SQL = f"""
+WITH f AS ({RECORDING_FEATURES_SQL}),
+u AS (SELECT activity, [{", ".join(FEATURES)}]::DOUBLE[] AS v FROM f)
+SELECT (SELECT count(*) FROM u)::BIGINT AS n, coalesce(sum(list_sum(a.v) * list_dot_product(a.v, b.v)), 0) AS total
+FROM u a JOIN u b ON a.activity = b.activity
+"""
+
 LABEL_INDEX_SQL = _SAMPLES_CTE + """
 SELECT activity, count(*)::BIGINT AS n, (row_number() OVER (ORDER BY count(*) DESC, activity) - 1)::DOUBLE AS label_index
 FROM s WHERE activity IS NOT NULL GROUP BY activity

@@ -22,7 +22,7 @@ from strata.operators.evaluation import regression_metrics
 from strata.operators.features import array_moments, monomial_column, monomial_name, monomials, one_hot
 from strata.operators.least_squares import Design, fit_in_sample, held_out_scores, solve
 from strata.operators.regression import line_fit_aggs
-from strata.operators.stats import equal_width_bin, exact_quantiles, varies
+from strata.operators.stats import equal_width_bin, exact_quantiles, resampled_deviation, varies
 from strata.session import scratch_path
 from strata.sources.files import read_csv, write_csv
 from strata.sources.tables import read_table
@@ -163,6 +163,23 @@ def drop_incomplete(spark: SparkSession, data_dir: str, min_known: int = 26) ->
     return row.select(F.inline(F.array(*structs)))
 
 
+def complete_columns(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Listings with only the columns known for every car, written as a table and returned cell by cell."""
+    raw = raw_cars(spark, data_dir)
+    types = {c: t for c, t in raw.dtypes if c != "listing_id"}
+    gaps = raw.agg(*[F.count_if(F.col(c).isNull() | (F.col(c) == MISSING_MARK if t == "string" else F.lit(False))).alias(c)
+                     for c, t in types.items()]).first()
+    kept = [c for c in types if not gaps[c]]
+    target = out_dir or scratch_path(spark, "cars-complete-columns")
+    raw.select("listing_id", *kept).write.mode("errorifexists").parquet(target)
+    cells = [F.struct(F.lit(c).alias("column_name"),
+                      F.col(c if types[c] == "string" else "_none").cast("string").alias("text_value"),
+                      F.col("_none" if types[c] == "string" else c).cast("double").alias("number_value")) for c in kept]
+    table = spark.read.parquet(target).withColumn("_none", F.lit(None))
+    no_cells = F.array().cast("array<struct<column_name:string,text_value:string,number_value:double>>")
+    return table.select("listing_id", F.inline(F.array(*cells) if cells else no_cells))
+
+
 def group_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing horsepower with the median horsepower of cars with the same cylinder count."""
     cars = raw_cars(spark, data_dir, "listing_id", "num_of_cylinders", "horsepower").withColumn(
@@ -438,6 +455,43 @@ def price_model_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return out[0].unionByName(out[1])
 
 
+def price_holdout_metrics(spark: SparkSession, data_dir: str, test_fraction: float = 0.4, seed: int = 101) -> DataFrame:
+    """Errors and R-squared of the simple and the multiple price model on cars held back from fitting."""
+    cars = cleaned_cars(spark, data_dir).select("listing_id", "price", *MULTIPLE_FEATURES).withColumn(
+        "is_test", md5_below(test_fraction, seed, "listing_id")).checkpoint()
+    out = []
+    for model, feats in (("simple", ["highway_mpg"]), ("multiple", MULTIPLE_FEATURES)):
+        design, beta, _ = fit_in_sample(cars.filter(~F.col("is_test")), {f: F.col(f) for f in feats}, F.col("price"))
+        scored = cars.filter("is_test").select("price", design.prediction(beta).alias("prediction"))
+        out.append(regression_metrics(scored, "price", "prediction").select(
+            F.lit(model).alias("model"), F.col("n").alias("n_test"), "mae", "mse", "rmse", "r2"))
+    return out[0].unionByName(out[1])
+
+
+def unpriced_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fair price of every car listed without one, from a least-squares model of the priced cars."""
+    raw = raw_cars(spark, data_dir, "listing_id", "price", *MULTIPLE_FEATURES).withColumns(
+        {c: unmarked(c) for c in ("price", "horsepower")})
+    mean_power = raw.agg(F.avg("horsepower").cast("long")).first()[0]
+    cars = raw.fillna({"horsepower": mean_power or 0})
+    design, beta, _ = fit_in_sample(cars.dropna(subset=["price", *MULTIPLE_FEATURES]),
+                                    {f: F.col(f) for f in MULTIPLE_FEATURES}, F.col("price"))
+    return cars.filter(F.col("price").isNull()).select("listing_id", design.prediction(beta).alias("estimate"))
+
+
+def price_spread_bootstrap(spark: SparkSession, data_dir: str, draws: int = 2000) -> DataFrame:
+    """Deviation of price per body style with the interval that holds 95% of its resampled values."""
+    cars = cleaned_cars(spark, data_dir).select("body_style", "price").checkpoint()
+    exact = cars.groupBy("body_style").agg(F.count(F.lit(1)).alias("n"),
+                                           F.when(varies("price"), F.stddev_pop("price")).otherwise(0.0).alias("sd"))
+    spread = resampled_deviation(cars, "body_style", "price", draws).groupBy("body_style").agg(
+        F.percentile("sd", F.lit(0.025)).alias("lower"), F.percentile("sd", F.lit(0.975)).alias("upper"))
+    joined = exact.join(spread, exact.body_style.eqNullSafe(spread.body_style), "left").drop(spread.body_style)
+    # A group of one price has no spread, whatever the rounding of its sums.
+    return joined.select("body_style", "n", "sd", *[
+        F.when(F.col("sd") > 0, F.col(c)).otherwise(0.0).alias(c) for c in ("lower", "upper")])
+
+
 def residual_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Residuals of the simple highway-mpg model summarised at each mpg value."""
     clean = cleaned_cars(spark, data_dir)
@@ -677,6 +731,16 @@ SELECT column_name, missing::BIGINT AS missing, (rows - missing)::BIGINT AS pres
   FROM autos) ON COLUMNS(*) INTO NAME column_name VALUE missing))
 """
 
+def complete_columns_sql(columns: dict[str, str]) -> str:
+    """Reference SQL of the complete columns, given the type of every column but the listing's id."""
+    parts = []
+    for c, t in columns.items():
+        text, number, gap = (c, "NULL", f"{c} IS NULL OR {c} = '?'") if t == "string" else ("NULL", c, f"{c} IS NULL")
+        parts.append(f"SELECT listing_id, '{c}' AS column_name, {text}::VARCHAR AS text_value, {number}::DOUBLE AS "
+                     f"number_value FROM autos WHERE NOT EXISTS (SELECT 1 FROM autos WHERE {gap})")
+    return " UNION ALL ".join(parts)
+
+
 GROUP_IMPUTE_SQL = """
 WITH c AS (SELECT listing_id, num_of_cylinders, CASE WHEN horsepower <> '?' THEN horsepower END::DOUBLE AS hp FROM autos),
 m AS (SELECT num_of_cylinders, quantile_cont(hp, 0.5) AS med FROM c GROUP BY num_of_cylinders)

@@ -160,6 +160,23 @@ def department_headcount(spark: SparkSession, data_dir: str, large_at: int = 5)
     return agg.withColumn("large", F.col("headcount") >= large_at)
 
 
+def thin_teams(spark: SparkSession, data_dir: str, fewer_than: int = 4) -> DataFrame:
+    """Teams (one job role within one department) with few employees, and their mean salary."""
+    teams = employees(spark, data_dir, "dep_id", "job_id", "salary").groupBy("dep_id", "job_id").agg(
+        F.count(F.lit(1)).alias("num_employees"), F.avg(F.col("salary").cast("double")).alias("avg_salary"))
+    return teams.filter(F.col("num_employees") < fewer_than)
+
+
+def employee_managers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every employee with the name of their manager, NULL where the manager is missing or unknown."""
+    emp = employees(spark, data_dir, "emp_id", "f_name", "l_name", "manager_id")
+    managers = employees(spark, data_dir, "emp_id", "f_name", "l_name").select(
+        F.col("emp_id").alias("manager_id"), F.col("f_name").alias("manager_f_name"),
+        F.col("l_name").alias("manager_l_name"))
+    return emp.join(managers, "manager_id", "left").select("emp_id", "f_name", "l_name", "manager_id",
+                                                           "manager_f_name", "manager_l_name")
+
+
 def engineer_staff(spark: SparkSession, data_dir: str, word: str = "engineer") -> DataFrame:
     """Employees whose job title contains a word in any case, found by an IN subquery.
 
@@ -270,6 +287,16 @@ SELECT d.dept_id_dep, d.dep_name, count(e.emp_id)::BIGINT AS headcount, avg(e.sa
 FROM departments d LEFT JOIN employees e ON d.dept_id_dep = e.dep_id GROUP BY 1, 2
 """
 
+THIN_TEAMS_SQL = """
+SELECT dep_id, job_id, count(*)::BIGINT AS num_employees, avg(salary::DOUBLE) AS avg_salary
+FROM employees GROUP BY dep_id, job_id HAVING count(*) < 4
+"""
+
+EMPLOYEE_MANAGERS_SQL = """
+SELECT e.emp_id, e.f_name, e.l_name, e.manager_id, m.f_name AS manager_f_name, m.l_name AS manager_l_name
+FROM employees e LEFT JOIN employees m ON e.manager_id = m.emp_id
+"""
+
 ENGINEER_STAFF_SQL = """
 SELECT emp_id, job_id, salary FROM employees
 WHERE job_id IN (SELECT job_ident FROM job_roles WHERE lower(job_title) LIKE '%engineer%')

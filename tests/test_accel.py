@@ -7,6 +7,7 @@ from strata.plans import accel
 from tests.oracle import assert_matches_sql, duckdb_frame
 
 CASES = [
+    (accel.low_rank_product, accel.LOW_RANK_PRODUCT_SQL, "n:bigint,total:double"),
     (accel.recording_features, accel.RECORDING_FEATURES_SQL,
      "recording_id:bigint,volunteer:string,activity:string,n:bigint," + ",".join(
          f"mean_{a}:double,sd_{a}:double,min_{a}:bigint,max_{a}:bigint" for a in "xyz")),
@@ -136,3 +137,12 @@ def test_gram_entries_sum_to_squared_row_sums(spark, sf_dir):
                                    "WHERE x IS NOT NULL AND y IS NOT NULL AND z IS NOT NULL")
     total = sum(r["g"] for r in accel.gram_matrix(spark, sf_dir).collect())
     assert math.isclose(total, float(rows[0][0]), rel_tol=1e-12)
+
+
+def test_knn_confusion_adds_up(spark, data_root):
+    d = f"{data_root}/sf0.1"
+    pred = accel.knn_classify(spark, d).collect()
+    got = {(r["activity"], r["prediction"]): r["n"] for r in accel.knn_confusion(spark, d).collect()}
+    labels = {r["activity"] for r in pred} | {r["prediction"] for r in pred}
+    want = {(a, b): sum(r["activity"] == a and r["prediction"] == b for r in pred) for a in labels for b in labels}
+    assert got == want and len(labels) > 1

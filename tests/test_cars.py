@@ -1,3 +1,4 @@
+import hashlib
 import math
 
 import numpy as np
@@ -288,3 +289,56 @@ def test_correlation_matrix(spark, data_root, folder):
     d = f"{data_root}/{folder}"
     assert_matches_sql(cars.correlation_matrix(spark, d), d, cars.CORRELATION_MATRIX_SQL, "a:string,b:string,r:double",
                        rel=1e-7, abs_tol=1e-9)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_complete_columns_match_reference_sql(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    types = {c: t for c, t in cars.raw_cars(spark, d).dtypes if c != "listing_id"}
+    assert_matches_sql(cars.complete_columns(spark, d), d, cars.complete_columns_sql(types),
+                       "listing_id:bigint,column_name:string,text_value:string,number_value:double")
+
+
+def _least_squares(x, y):
+    return np.linalg.lstsq(np.column_stack([np.ones(len(x)), x]), y, rcond=None)[0]
+
+
+def test_holdout_metrics_match_numpy(spark, sf_dir):
+    c = _clean_numpy(sf_dir)
+    test = np.array([int(hashlib.md5(f"101:{i}".encode()).hexdigest()[:8], 16) < 0.4 * 2 ** 32 for i in c["listing_id"]])
+    y = c["price"].astype(float)
+    got = {r["model"]: r for r in cars.price_holdout_metrics(spark, sf_dir).collect()}
+    for model, feats in (("simple", ["highway_mpg"]), ("multiple", cars.MULTIPLE_FEATURES)):
+        x = np.column_stack([c[f].astype(float) for f in feats])
+        beta = _least_squares(x[~test], y[~test])
+        err = y[test] - beta[0] - x[test] @ beta[1:]
+        want = [np.abs(err).mean(), (err ** 2).mean(), np.sqrt((err ** 2).mean()), 1 - (err ** 2).mean() / y[test].var()]
+        assert got[model]["n_test"] == test.sum()
+        assert np.allclose([got[model][k] for k in ("mae", "mse", "rmse", "r2")], want, rtol=1e-6)
+
+
+def test_unpriced_estimates_match_numpy(spark, sf_dir):
+    _, rows = duckdb_frame(sf_dir, "SELECT listing_id, nullif(price, '?')::DOUBLE, nullif(horsepower, '?')::DOUBLE, "
+                                   "curb_weight, engine_size, highway_mpg FROM autos")
+    a = np.array(rows, dtype=float)
+    a[np.isnan(a[:, 2]), 2] = int(np.nanmean(a[:, 2]))
+    priced = ~np.isnan(a[:, 1])
+    beta = _least_squares(a[priced, 2:], a[priced, 1])
+    want = {int(r[0]): beta[0] + r[2:] @ beta[1:] for r in a[~priced]}
+    got = {r["listing_id"]: r["estimate"] for r in cars.unpriced_estimates(spark, sf_dir).collect()}
+    assert got.keys() == want.keys() and want
+    assert np.allclose([got[k] for k in want], list(want.values()), rtol=1e-6)
+
+
+def test_resampled_spread_matches_plain_bootstrap(spark, sf_dir):
+    c = _clean_numpy(sf_dir)
+    got = {r["body_style"]: r for r in cars.price_spread_bootstrap(spark, sf_dir).collect()}
+    assert got == {r["body_style"]: r for r in cars.price_spread_bootstrap(spark, sf_dir).collect()}
+    rng = np.random.default_rng(5)
+    for style in set(c["body_style"]):
+        p = c["price"][c["body_style"] == style].astype(float)
+        r = got[style]
+        assert r["n"] == len(p) and np.isclose(r["sd"], p.std()) and 0 <= r["lower"] <= r["upper"]
+        if len(p) >= 30:
+            lo, hi = np.percentile([rng.choice(p, len(p)).std() for _ in range(4000)], [2.5, 97.5])
+            assert abs(r["lower"] - lo) < 0.15 * (hi - lo) and abs(r["upper"] - hi) < 0.15 * (hi - lo)

@@ -4,6 +4,9 @@ from strata.plans import hr
 from tests.oracle import assert_matches_sql
 
 CASES = [
+    (hr.thin_teams, hr.THIN_TEAMS_SQL, "dep_id:string,job_id:string,num_employees:bigint,avg_salary:double"),
+    (hr.employee_managers, hr.EMPLOYEE_MANAGERS_SQL,
+     "emp_id:string,f_name:string,l_name:string,manager_id:string,manager_f_name:string,manager_l_name:string"),
     (hr.employee_load, hr.EMPLOYEE_LOAD_SQL,
      "emp_id:string,f_name:string,l_name:string,ssn:string,b_date:date,sex:string,address:string,"
      "job_id:string,salary:decimal(10,2),manager_id:string,dep_id:string"),
