@@ -27,7 +27,7 @@ def _blocks(df: DataFrame, block: int) -> int:
 def _local_top_k(k: int):
     def run(_key, queries: pd.DataFrame, refs: pd.DataFrame) -> pd.DataFrame:
         if queries.empty or refs.empty:
-            return pd.DataFrame({"qid": [], "rid": [], "dist": [], "label": []})
+            return pd.DataFrame()
         q = np.vstack(queries["f"].to_numpy())
         r = np.vstack(refs["f"].to_numpy())
         # Exact squared differences, a slice of queries at a time to bound memory.

@@ -28,3 +28,8 @@ def test_blocked_knn_equals_brute_force(spark):
             want = min(set(labels), key=lambda lab: (-labels.count(lab), lab))
             assert every[(qid, k)] == want
         assert votes[qid] == every[(qid, 4)]
+
+
+def test_without_references_there_are_no_neighbours(spark):
+    points = spark.createDataFrame([(1, [0.0, 1.0], "a"), (2, [1.0, 1.0], "b")], "id long, f array<double>, label string")
+    assert nearest_neighbours(points, points.filter("id > 9"), 3, "id", "f", "label").count() == 0
