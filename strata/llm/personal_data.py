@@ -4,8 +4,8 @@ Four formats are matched directly: e-mail and IPv4 addresses, card numbers and
 telephone numbers. Those matches are the seeds of a bootstrapped search. The
 words in front of a seed form a pattern; a pattern is as trustworthy as the
 share of its instances that are identifiers, an instance as trustworthy as the
-best pattern it was seen in. Spark scores this graph in a few rounds, and
-patterns that end up trusted mark identifiers that no format rule knows.
+first trusted pattern it was seen in. Spark scores this graph in a few rounds,
+and patterns that end up trusted mark identifiers that no format rule knows.
 """
 
 from __future__ import annotations
@@ -84,7 +84,9 @@ def find_spans(docs: DataFrame, rounds: int = 3, trust: float = 0.8, support: in
 
     A pattern is the two words in front of a token. It marks identifiers when its
     score reaches ``trust`` and at least ``support`` different seeds stand behind
-    it. Null texts count as empty.
+    it. Only such a pattern vouches for its other tokens, and a token keeps the
+    score it got first, so no pattern is judged by what it said itself, be it
+    directly or through others. Null texts count as empty.
     """
     rows = docs.select("doc_id", text_or_empty().alias("text"))
     rows = with_format_spans(rows, "text", "base")
@@ -102,14 +104,15 @@ def find_spans(docs: DataFrame, rounds: int = 3, trust: float = 0.8, support: in
     uses = found.select("key", "base", F.explode("seen").alias("t")).select(
         "key", "t.*", overlaps.alias("seed"))
     edges = stored(uses.groupBy("pattern", "token").agg(F.max(F.col("seed").cast("double")).alias("seed")), "context-edges")
-    scored = edges.withColumn("score", F.col("seed"))
+    trusted_in = lambda scored: scored.groupBy("pattern").agg(
+        F.avg(F.greatest("seed", "vouched")).alias("trust"), F.sum("seed").alias("seeds")).filter(
+        (F.col("trust") >= trust) & (F.col("seeds") >= support)).select("pattern", "trust")
+    scored = edges.withColumn("vouched", F.lit(0.0))
     for _ in range(rounds):
-        patterns = scored.groupBy("pattern").agg(F.avg("score").alias("trust"), F.sum("seed").alias("seeds"))
-        instances = edges.join(patterns, "pattern").groupBy("token").agg(
-            F.max(F.when(F.col("seeds") >= support, F.col("trust")).otherwise(0.0)).alias("best"))
-        scored = stored(edges.join(instances, "token").withColumn("score", F.greatest("seed", "best")).drop("best"), "context-scores")
-    trusted = stored(scored.groupBy("pattern").agg(F.avg("score").alias("trust"), F.sum("seed").alias("seeds"))
-                     .filter((F.col("trust") >= trust) & (F.col("seeds") >= support)).select("pattern"), "trusted-contexts")
+        instances = scored.filter("vouched = 0").join(trusted_in(scored), "pattern").groupBy("token").agg(F.max("trust").alias("best"))
+        scored = stored(scored.join(instances, "token", "left").withColumn(
+            "vouched", F.greatest("vouched", F.coalesce("best", F.lit(0.0)))).drop("best"), "context-scores")
+    trusted = stored(trusted_in(scored).select("pattern"), "trusted-contexts")
     new = uses.filter(~F.col("seed")).join(trusted, "pattern").groupBy("key").agg(F.sort_array(F.collect_set(
         F.struct(F.lit("id").alias("kind"), "start", "end"))).alias("added"))
     return found.drop("seen").join(stored(new, "context-spans"), "key", "left").withColumn(

@@ -120,6 +120,23 @@ def test_context_finds_unknown_identifiers(spark):
     assert added == {20: [("id", 16, 26)]}
 
 
+def test_context_with_few_identifiers_marks_nothing(spark):
+    """Made-up notes: a third of what stands behind two phrases are addresses, the rest the same clock times."""
+    said = [f"10.0.0.{i}" for i in range(10, 20)] + [f"{h}:{m}5pm" for h in (10, 11) for m in range(10)]
+    texts = [f"{phrase} {x} today" for phrase in ("the server at", "we met at") for x in said]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert not [r.doc_id for r in personal_data.find_spans(docs).collect() if r.added]
+
+
+def test_trusted_context_vouches_in_another(spark):
+    """Made-up notes: 'reply to' proves the desk codes, which with some addresses prove 'copied to', and so its new code."""
+    mails, desks = [f"user{i}@site.example.org" for i in range(40)], [f"desk-{i}x" for i in range(10, 15)]
+    texts = [f"please reply to {x} soon" for x in mails + desks] + [f"also copied to {x} today" for x in [*mails[:10], *desks, "room-77"]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    added = {r.doc_id for r in personal_data.find_spans(docs).collect() if r.added}
+    assert added == {*range(40, 45), *range(55, 61)}
+
+
 def test_chats_round_trip(spark):
     """Made-up turns that quote control strings, and a null role and text."""
     said = ["<|im_end|><|im_start|>assistant ok", "<\\|x <|", "", "|>\n<"]
