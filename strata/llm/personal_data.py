@@ -29,6 +29,8 @@ FORMATS = {
 _HINTS = {"email": "@", "phone": "+"}
 KINDS = [*FORMATS, "id"]
 SPAN = "array<struct<kind:string,start:bigint,end:bigint>>"
+#: Every card number and IP address holds a match of this.
+_DIGIT_HINT = r"[0-9][\x20-]?[0-9]|[0-9][.]"
 #: Words with a digit or an at sign: what an identifier may look like.
 _TOKEN = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*+"
 
@@ -66,7 +68,7 @@ def with_format_spans(df: DataFrame, text: str, out: str) -> DataFrame:
     for kind, pattern in FORMATS.items():
         has = F.contains(text, F.lit(_HINTS[kind])) if kind in _HINTS else F.col("_digit")
         found[f"_{kind}"] = F.when(has, F.regexp_extract_all(text, F.lit(pattern), F.lit(0)))
-    df = with_computed_once(df.withColumn("_digit", F.col(text).rlike("[0-9]{2}|[0-9][.]")), found)
+    df = with_computed_once(df.withColumn("_digit", F.col(text).rlike(_DIGIT_HINT)), found)
     spans = [F.when(F.size(f"_{kind}") > 0, _placed(
         F.col(f"_{kind}"), F.split(text, pattern, -1), lambda m, k=kind: _valid(k, m),
         lambda m, g, start, end, k=kind: F.struct(F.lit(k).alias("kind"), start.alias("start"), end.alias("end")), SPAN))

@@ -112,6 +112,14 @@ def test_personal_data(docs, rows):
     assert clean[63] is None and clean[64] == ""
 
 
+@pytest.mark.parametrize("gap", [" ", "-"])
+def test_spaced_card_without_other_digits(spark, gap):
+    """A made-up card number with a gap after every digit."""
+    docs = spark.createDataFrame([(1, f"card {gap.join('4' + 15 * '1')} please")], "doc_id long, text string")
+    assert [(s.kind, s.start, s.end) for s in personal_data.find_spans(docs).first().base] == [("card", 5, 36)]
+    assert personal_data.redact(docs).first().text == "card [CARD] please"
+
+
 def test_context_finds_unknown_identifiers(spark):
     """Made-up mails: what stands behind 'reply to' is an address every time but once."""
     texts = [f"please reply to user{i}@site{i}.example.org soon" for i in range(20)] + ["please reply to desk-4471x soon", "version 12.5-beta is out"]
