@@ -20,8 +20,8 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of every group of exact and near copies."""
-    return near_duplicates.deduplicate(docs)
+    """Keep one document of every group of exact and near copies, which share four fifths of their shingles or more."""
+    return near_duplicates.deduplicate(docs, percent=80)
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,10 +1,10 @@
 """Near-duplicate documents: MinHash signatures, a multi-index Hamming join, and exact confirmation.
 
-A signature holds 70 MinHash values of 8 bits in 10 chunks of 7. If two
-signatures differ in at most 19 places, some chunk differs in at most one, so
-the pair agrees in a key made of that chunk with one place masked. All pairs
-within that distance share a key; of pairs at the similarity limit, which
-differ in 10 places on average, about 3 in a million share none.
+A signature holds MinHash values of 8 bits in chunks of 7. Where a chunk of two
+signatures differs in at most one place, the pair agrees in a key made of that
+chunk with one place masked. The lower the similarity limit, the more chunks
+there are: 10 at 85 percent, 15 at 80. So of pairs at the limit, whatever it
+is, about 3 in a million share no key.
 
 Documents that share keys form neighbourhoods. Inside one, sets of similar size
 meet in blocks of bounded size, where a parity sketch rules out most pairs
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,39 +29,58 @@ from strata.llm.graph import components
 from strata.llm.shingles import mixed, shingle_sets, text_slices
 from strata.sources.tables import read_table
 
-CHUNKS, PLACES = 10, 7
+PLACES = 7
+#: Share of pairs at the similarity limit that may go without a common key.
+MISSED = 3.5e-6
 BLOCK_DOCS, BLOCK_SHINGLES = 1500, 1_000_000
-_rng = np.random.default_rng(7)
-_FACTORS = _rng.integers(1, 1 << 31, (CHUNKS * PLACES, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-_SHIFTS = _rng.integers(0, 1 << 32, (CHUNKS * PLACES, 1), dtype=np.uint32)
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
+def chunks_for(percent: int) -> int:
+    """The fewest chunks with which no more than MISSED of the pairs at the limit differ twice or more in every chunk."""
+    same = percent / 100
+    apart = 1 - same ** PLACES - PLACES * (1 - same) * same ** (PLACES - 1)
+    return math.ceil(math.log(MISSED) / math.log(apart)) if apart > MISSED else 1
+
+
+@cache
+def _hashing(places: int) -> tuple[np.ndarray, np.ndarray]:
+    """Factors and shifts of as many hash functions."""
+    rng = np.random.default_rng(7)
+    factors = rng.integers(1, 1 << 31, (places, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+    return factors, rng.integers(0, 1 << 32, (places, 1), dtype=np.uint32)
+
+
+def signature(shingles: np.ndarray, chunks: int) -> np.ndarray:
     """The 8-bit MinHash values of a set of hashes."""
-    low = np.full(len(_FACTORS), np.iinfo(np.uint32).max, np.uint32)
+    factors, shifts = _hashing(chunks * PLACES)
+    low = np.full(len(factors), np.iinfo(np.uint32).max, np.uint32)
     values = (shingles >> np.uint64(32)).astype(np.uint32)
     for k in range(0, len(values), 4096):
-        np.minimum(low, ((values[k:k + 4096] ^ _SHIFTS) * _FACTORS).min(axis=1), out=low)
+        np.minimum(low, ((values[k:k + 4096] ^ shifts) * factors).min(axis=1), out=low)
     return (low * np.uint32(0x9E3779B1) >> np.uint32(24)).astype(np.uint8)
 
 
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for a, texts in text_slices(batch.column(1).cast(pa.string())):
-            sets = shingle_sets(texts)
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0).slice(a, len(texts)), pa.array([len(s) for s in sets], pa.int64()),
-                pa.array(np.array([s.sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)),
-                pa.array(np.array([mixed(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)),
-                pa.array([signature(s).tobytes() for s in sets], pa.binary())], ["doc_id", "n_shingles", "f1", "f2", "signature"])
+def _describe(chunks: int):
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, texts in text_slices(batch.column(1).cast(pa.string())):
+                sets = shingle_sets(texts)
+                yield pa.RecordBatch.from_arrays([
+                    batch.column(0).slice(a, len(texts)), pa.array([len(s) for s in sets], pa.int64()),
+                    pa.array(np.array([s.sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)),
+                    pa.array(np.array([mixed(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)),
+                    pa.array([signature(s, chunks).tobytes() for s in sets], pa.binary())], ["doc_id", "n_shingles", "f1", "f2", "signature"])
+    return describe
 
 
 def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """All keys of each signature: a chunk without one of its places, and which chunk and place that was."""
     for batch in batches:
-        chunks = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint8).reshape(-1, CHUNKS, PLACES)
+        if not len(batch):
+            continue
+        chunks = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint8).reshape(len(batch), -1, PLACES)
         nodes = batch.column(0)
-        for c in range(CHUNKS):
+        for c in range(chunks.shape[1]):
             for p in range(PLACES):
                 key = np.full(len(nodes), c * PLACES + p, np.int64)
                 for q in range(PLACES):
@@ -151,7 +171,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     one document. A row without doc_id is kept, outside all components.
     """
     described = stored(docs.select("doc_id", text_or_empty().alias("text")).mapInArrow(
-        _describe, "doc_id long, n_shingles long, f1 long, f2 long, signature binary"), "signatures")
+        _describe(chunks_for(percent)), "doc_id long, n_shingles long, f1 long, f2 long, signature binary"), "signatures")
     whole = ["n_shingles", "f1", "f2"]
     distinct = stored(described.filter("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*whole).agg(
         F.min("doc_id").alias("node"), F.first("signature").alias("signature")), "distinct-sets")

@@ -166,6 +166,24 @@ def test_near_duplicates(docs, rows):
     assert kept.columns == docs.columns and kept.count() == len(rows) - 4
 
 
+@pytest.mark.parametrize("percent", [70, 80, 85, 95])
+def test_pairs_at_the_limit_share_a_key(percent):
+    """Made-up signatures that differ in each place as often as those of pairs at the limit do."""
+    rng = np.random.default_rng(percent)
+    same = rng.random((200_000, near_duplicates.chunks_for(percent), near_duplicates.PLACES)) < percent / 100
+    assert ((~same).sum(axis=2).min(axis=1) > 1).sum() <= 5
+
+
+def test_pipeline_drops_copies_from_four_fifths(spark, sf_dir):
+    """Made-up texts: the second shares about 82 percent of the first one's shingles, the third about 75 of the second one's."""
+    words = [f"w{i}x" for i in range(1000)]
+    texts = [" ".join(words[:n]) for n in (1000, 825, 620)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.keep_one_of_each(spark, docs.filter("doc_id < 2"), sf_dir).collect()] == [0]
+    assert near_duplicates.deduplicate(docs.filter("doc_id < 2")).count() == 2
+    assert corpus_pipeline.keep_one_of_each(spark, docs.filter("doc_id > 0"), sf_dir).count() == 2
+
+
 def test_linked_skips_no_link():
     """Made-up sets in a chain: each is similar to the next only."""
     base = np.random.default_rng(1).integers(0, 1 << 63, 3000, dtype=np.uint64)
