@@ -190,9 +190,23 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
 
 
 def deduplicate(docs: DataFrame, percent: int = 85) -> DataFrame:
-    """``docs`` without the near copies: of each component the document with the smallest id stays."""
-    gone = near_duplicates(docs, percent).filter("NOT kept").select("doc_id").distinct()
-    return docs.join(stored(gone, "near-copies"), "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one row of each component: that with the smallest id, or any if none has an id.
+
+    Rows are told apart by a hash of id and text, so ids may repeat or be
+    missing. Of rows equal in both, one stays. Texts without words all stay.
+    """
+    text = text_or_empty()
+    key = F.xxhash64("doc_id", text, F.char_length(text))
+    found = near_duplicates(docs.select(key.alias("doc_id"), text.alias("text")), percent).filter("n_shingles > 0")
+    groups = found.groupBy(F.col("doc_id").alias("key")).agg(F.min("component_id").alias("group"), F.count(F.lit(1)).alias("rows"))
+    rows = stored(groups.join(docs.select(key.alias("key"), "doc_id").distinct(), "key"), "copies")
+    first = rows.groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key")).alias("first"),
+                                      F.sum("rows").alias("size")).filter("size > 1")
+    judged = rows.join(first, "group").withColumn("kept", F.col("key") == F.col("first.key"))
+    gone = stored(judged.filter("NOT kept OR rows > 1").select("key", "kept"), "near-copies")
+    repeated = docs.join(gone.filter("kept"), key == gone["key"], "left_semi")
+    one = repeated.groupBy(key).agg(F.first(F.struct(*[F.col(f"`{c}`") for c in docs.columns])).alias("row")).select("row.*")
+    return docs.join(gone, key == gone["key"], "left_anti").union(one)
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -163,7 +163,15 @@ def test_near_duplicates(docs, rows):
     assert {i: r.component_id for i, r in got.items() if r.component_id != i} == {60: 0, 61: 1, 62: 1, 67: 66}
     assert got[64].n_shingles == 0 and got[66].n_shingles == 1
     kept = near_duplicates.deduplicate(docs)
-    assert kept.columns == docs.columns and kept.count() == len(rows) - 4
+    assert kept.columns == docs.columns and kept.count() == len(rows) - 5  # four copies and a repeated row
+
+
+def test_copies_are_dropped_by_row(spark):
+    """Made-up rows: repeated ones, copies without id, and two texts under one id of which one is a copy."""
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(50)) for x in "abcd")
+    rows = [(1, a), (1, a), (None, b), (None, b), (2, c), (3, c), (3, d), (None, d), (4, ""), (4, "")]
+    kept = near_duplicates.deduplicate(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, a), (None, b), (2, c), (3, d), (4, ""), (4, "")])
 
 
 @pytest.mark.parametrize("percent", [70, 80, 85, 95])
