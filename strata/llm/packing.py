@@ -105,5 +105,5 @@ def pack(docs: DataFrame, max_length: int = 2048, buckets: int = 8, batch_tokens
 
 
 def document_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents in length buckets and batches of 65,536 padded words."""
-    return pack(read_table(spark, data_dir, "documents", "doc_id", "text"))
+    """All documents, with their texts, in length buckets and batches of 65,536 padded words."""
+    return pack(read_table(spark, data_dir, "documents", "doc_id", "text"), with_text=True)

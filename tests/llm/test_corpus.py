@@ -67,6 +67,13 @@ def test_packing_keeps_every_word(docs, rows, with_text):
         assert "".join(t for _, t in pieces) == rows[68][1]
 
 
+def test_document_batches_hold_the_texts(spark, small_dir):
+    pieces = {}
+    for r in packing.document_batches(spark, small_dir).orderBy("doc_id", "piece").collect():
+        pieces[r.doc_id] = pieces.get(r.doc_id, "") + r.text
+    assert pieces == {r.doc_id: r.text or "" for r in spark.read.parquet(f"{small_dir}/documents.parquet").collect()}
+
+
 def test_mix_meets_targets(docs, rows):
     plan = mixing.mix_plan(docs).collect()
     total = sum(len(WORD.findall(r[1] or "")) for r in rows)
