@@ -21,24 +21,24 @@ from strata.operators.windows import ordered_index
 from strata.session import checkpoint_root
 from strata.sources.tables import read_table
 
-#: numpy draws exact hypergeometric counts from populations below this size.
-EXACT_POPULATION = 10 ** 9
-
 
 def _drawn(rng: np.random.Generator, good: int, bad: int, sample: int) -> int:
-    """How many of ``sample`` items drawn without replacement are good.
+    """How many of ``sample`` items drawn without replacement are good: an exact hypergeometric draw at any size.
 
-    From EXACT_POPULATION on, a rounded normal deviate with the same mean and
-    variance, held inside the possible range, replaces the exact draw.
+    The weights of neighbouring counts have a simple ratio. Counts over 12
+    deviations from the mode weigh less than a random number can resolve.
     """
     if not good or not sample:
         return 0
-    total = good + bad
-    if total < EXACT_POPULATION:
-        return int(rng.hypergeometric(good, bad, sample))
-    share = good / total
-    spread = math.sqrt(sample * share * (1 - share) * (total - sample) / (total - 1))
-    return int(min(max(round(rng.normal(sample * share, spread)), sample - bad, 0), good, sample))
+    total, least, most = good + bad, max(sample - bad, 0), min(good, sample)
+    mode = min(max((sample + 1) * (good + 1) // (total + 2), least), most)
+    reach = 50 + int(12 * math.sqrt(sample * (good / total) * (bad / total)))
+    first, last = max(least, mode - reach), min(most, mode + reach)
+    k = np.arange(first, last, dtype=float)
+    steps = np.log((good - k) / (k + 1)) + np.log((sample - k) / (bad - sample + k + 1))
+    weight = np.concatenate([[0.0], np.cumsum(steps)])
+    below = np.cumsum(np.exp(weight - weight.max()))
+    return first + int(np.searchsorted(below, rng.random() * below[-1], side="right"))
 
 
 def communication_matrix(rows: list[int], shards: int, seed: int) -> np.ndarray:

@@ -48,6 +48,17 @@ def test_communication_matrix_has_exact_margins():
     assert sent.sum(axis=1).tolist() == [5, 0, 900, 3 * 10 ** 9] and np.ptp(sent.sum(axis=0)) <= 1 and (sent >= 0).all()
 
 
+@pytest.mark.parametrize("good, bad, sample", [(10 ** 8, 99 * 10 ** 8, 3), (3, 4, 5), (4 * 10 ** 9, 10 ** 9, 10 ** 6), (7, 0, 4)])
+def test_draws_follow_the_exact_law(good, bad, sample):
+    rng = np.random.default_rng(4)
+    got = np.array([sharding._drawn(rng, good, bad, sample) for _ in range(5000)])
+    share, total = good / (good + bad), good + bad
+    variance = sample * share * (1 - share) * (total - sample) / (total - 1)
+    assert abs(got.mean() - sample * share) <= 5 * (variance / 5000) ** 0.5
+    assert got.var() == pytest.approx(variance, rel=0.25)
+    assert got.min() >= max(0, sample - bad) and got.max() <= min(good, sample)
+
+
 def test_bucket_lengths_waste_least():
     histogram = np.array([0, 4, 1, 0, 9, 2, 0, 3, 1])
     cost = lambda ends: sum(n * (min(e for e in ends if e >= i) - i) for i, n in enumerate(histogram) if n)
