@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.common import stored, text_or_empty
@@ -86,14 +87,20 @@ class NeighbourVote:
         return np.where(total > 1e-9, (weight * self.labels[nearest]).sum(axis=1) / np.maximum(total, 1e-9), share).astype(float)
 
 
+def labelled_sample(marks: DataFrame, per_label: int) -> DataFrame:
+    """(doc_id, quality) of at most ``per_label`` ids of each label, by hash; tasks keep only their own first ones."""
+    found = [r["quality"] for r in marks.select("quality").distinct().collect()]
+    drawn = [marks.filter(F.col("quality") == q).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label) for q in found]
+    return reduce(DataFrame.union, drawn, marks.limit(0)).select("doc_id", "quality")
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, per_label: int = 4096) -> NeighbourVote:
     """Fit on at most ``per_label`` documents of either label, drawn by hash of their id.
 
     Labels with a null id or mark are left out; a document labelled twice keeps the lower mark.
     """
     marks = labels.filter("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    drawn = marks.withColumn("n", F.row_number().over(Window.partitionBy("quality").orderBy(F.xxhash64("doc_id"), "doc_id")))
-    drawn = stored(drawn.filter(F.col("n") <= per_label).select("doc_id", "quality"), "labelled-sample")
+    drawn = stored(labelled_sample(marks, per_label), "labelled-sample")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -236,6 +236,14 @@ def test_cached_encoding_equals_plain():
     assert sizes.tolist() == [len(w) for w in want] and ids.tolist() == [i for w in want for i in w]
 
 
+def test_labelled_sample_sorts_no_whole_label(spark):
+    marks = spark.range(5000).selectExpr("id AS doc_id", "CAST(id % 5 = 0 AS INT) AS quality")
+    sample = quality_model.labelled_sample(marks, 1500)
+    assert Counter(r.quality for r in sample.collect()) == {0: 1500, 1: 1000}
+    plan = sample._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("TakeOrderedAndProject") >= 2 and "Window" not in plan
+
+
 def test_quality_vote_on_held_out_labels(spark, sf_dir):
     got = quality_model.document_quality(spark, sf_dir).join(spark.read.parquet(f"{sf_dir}/labels.parquet"), "doc_id").filter("held_out").collect()
     assert np.mean([r.predicted == r.quality for r in got]) > 0.9
