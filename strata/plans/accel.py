@@ -23,6 +23,7 @@ from strata.operators.neighbours import majority_vote, nearest_neighbours, votes
 from strata.operators.signal import assemble_frames, frame_spectrum
 from strata.session import scratch_path
 from strata.operators.relational import dedupe_on
+from strata.operators.sampling import balanced_sample
 from strata.sources.files import read_json_lines, write_json_lines
 from strata.sources.tables import read_table
 
@@ -78,6 +79,24 @@ def scaled_axes(spark: SparkSession, data_dir: str) -> DataFrame:
                     *[mm.column(a).alias(f"mm_{a}") for a in AXES])
 
 
+def balanced_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As many draws from every activity: frequent ones thinned, rare ones drawn with replacement."""
+    usable = complete(samples(spark, data_dir, "activity", *AXES)).filter(F.col("activity").isNotNull())
+    return balanced_sample(usable, "activity", ["sample_id"], SPLIT_SEED).select("sample_id", "activity", *AXES, "draws")
+
+
+def tilt_angles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Acceleration in g along each axis, its strength, and the angle to the upright axis in degrees.
+
+    Raw readings 0 to 63 stand for -1.5 g to 1.5 g.
+    """
+    raw = complete(samples(spark, data_dir, *AXES))
+    g = raw.select("sample_id", *[(3.0 * F.col(a) / 63.0 - 1.5).alias(f"g{a}") for a in AXES])
+    across = F.hypot("gx", "gy")
+    # The angle from both legs stays exact near 0 and 180 degrees, where an arc cosine loses digits.
+    return g.withColumns({"strength": F.hypot(across, F.col("gz")), "tilt": F.degrees(F.atan2(across, F.col("gz")))})
+
+
 def frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete 32-sample frames (pos div 32) of every recording, one array per axis."""
     s = samples(spark, data_dir, "recording_id", "pos", "activity", "x", "y", "z").withColumn(
@@ -469,3 +488,9 @@ SELECT a, b, g FROM (
 """ + "\n  UNION ALL ".join(f"SELECT '{a}' AS a, '{b}' AS b, sum({a} * {b}) AS g FROM c"
                           for a in ["one", "x", "y", "z"] for b in ["one", "x", "y", "z"]) + """)
 """
+
+TILT_ANGLES_SQL = """
+WITH g AS (SELECT DISTINCT sample_id, -1.5 + 3 * x / 63 AS gx, -1.5 + 3 * y / 63 AS gy, -1.5 + 3 * z / 63 AS gz FROM accel_samples
+           WHERE x IS NOT NULL AND y IS NOT NULL AND z IS NOT NULL)
+SELECT *, sqrt(gx * gx + gy * gy + gz * gz) AS strength, degrees(acos(gz / sqrt(gx * gx + gy * gy + gz * gz))) AS tilt FROM g
+"""

@@ -16,8 +16,9 @@ from strata.operators.regression import line_fit_aggs
 from strata.operators.relational import (align_arithmetic, dedupe_on, top_k, top_n_per_group, with_minmax_shade,
                                          with_share_of_total)
 from strata.session import scratch_path
-from strata.sources.files import read_json_lines, write_json_lines
-from strata.sources.tables import read_table
+from strata.sources.files import read_json_lines, read_text_lines, write_json_lines, write_text_lines
+from strata.sources.registers import read_register, register_index, write_register
+from strata.sources.tables import read_table, saved
 
 DAY_NAMES = ["Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun"]
 
@@ -170,6 +171,50 @@ def json_export(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return read_json_lines(spark, target, CALL_SCHEMA).select(*CALL_COLUMNS, "reason")
 
 
+def township_register(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The whole log as sorted files: by township, the newest call first, with every call's position.
+
+    ``<out_dir>/register`` holds the rows and ``<out_dir>/files`` the first and
+    last township of each file, so that one township can be read alone
+    (``strata.sources.registers.read_key``). Calls without a real time close
+    their township, those without a township close the register.
+    """
+    base = out_dir or scratch_path(spark, "township-register")
+    calls = distinct_calls(spark, data_dir, "twp", "time_stamp", "title")
+    time = parse_wall_time("time_stamp").desc_nulls_last()
+    write_register(calls, f"{base}/register", [F.col("twp").asc_nulls_last(), time, F.col("call_id").asc()])
+    register_index(spark, f"{base}/register", "twp").write.parquet(f"{base}/files")
+    return read_register(spark, f"{base}/register", spark.read.parquet(f"{base}/files")).select(
+        "position", "twp", "time_stamp", "call_id", "title")
+
+
+BLANKS = " \t\r\n"
+
+
+def station_workload(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Calls, townships and the latest call of every station, from the descriptions as plain text.
+
+    The descriptions are exported as text files (``<out_dir>/text``) and read back
+    as records; those that name no station are set aside in ``<out_dir>/no-station``.
+    """
+    base = out_dir or scratch_path(spark, "station-workload")
+    write_text_lines(distinct_calls(spark, data_dir, "description"), "description", f"{base}/text")
+    parts = F.transform(F.split("description", ";"), lambda p: F.btrim(p, F.lit(BLANKS)))
+    texts = read_text_lines(spark, f"{base}/text", "description").withColumn("parts", parts)
+    is_station = F.transform("parts", lambda p: p.rlike(r"^(?i:station)[ \t\r\n]+[0-9]+\z"))
+    found = texts.withColumn("at", F.array_position(is_station, True).cast("int")).select(
+        "description", F.regexp_extract(F.get("parts", F.col("at") - 1), "[0-9]+", 0).alias("station"),
+        F.when(F.col("at") > 1, F.nullif(F.get("parts", F.col("at") - 2), F.lit(""))).alias("township"),
+        F.when(parse_wall_time(F.get("parts", "at")).isNotNull(), F.get("parts", "at")).alias("time"), "at")
+    named = saved(found.withColumn("station", F.when(F.col("at") > 0, F.col("station"))), "station-calls")
+    named.filter("station IS NULL").select("description").write.parquet(f"{base}/no-station")
+    has = F.col("station").isNotNull()
+    # Counting each township once first keeps a busy station's texts out of one task.
+    by_township = named.groupBy("station", F.when(has, F.col("township")).alias("township")).agg(
+        F.count("*").alias("n"), F.max(F.when(has, F.col("time"))).alias("last"))
+    return by_township.groupBy("station").agg(F.sum("n").alias("n"), F.count("township").alias("townships"), F.max("last").alias("last_call"))
+
+
 # Reference SQL (DuckDB) for the jobs above, over views named after the tables.
 
 _CALLS_CTE = """
@@ -279,3 +324,17 @@ SELECT (isodow(ts) - 1)::INT AS weekday_no,
 ) + """
 FROM rc WHERE ts IS NOT NULL GROUP BY 1
 """
+
+TOWNSHIP_REGISTER_SQL = _CALLS_CTE + """
+SELECT row_number() OVER (ORDER BY twp NULLS LAST, ts DESC NULLS LAST, call_id)::BIGINT AS position, twp, time_stamp, call_id, title FROM rc
+"""
+
+STATION_WORKLOAD_SQL = """
+WITH p AS (SELECT DISTINCT call_id, list_transform(string_split(description, ';'), lambda t: trim(t, E' \\t\\r\\n')) AS parts FROM emergency_calls),
+s AS (SELECT parts, list_position(list_transform(parts, lambda t: regexp_full_match(t, '(?i:station)[ \\t\\r\\n]+[0-9]+')), true) AS k FROM p),
+f AS (SELECT CASE WHEN k > 0 THEN regexp_extract(parts[k], '[0-9]+') END AS station,
+             CASE WHEN k > 1 THEN nullif(parts[k - 1], '') END AS township,
+             CASE WHEN k > 0 AND regexp_full_match(parts[k + 1], '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}')
+                   AND try_strptime(parts[k + 1], '%Y-%m-%d %H:%M:%S') IS NOT NULL THEN parts[k + 1] END AS time FROM s)
+SELECT station, count(*)::BIGINT AS n, count(DISTINCT township)::BIGINT AS townships, max(time) AS last_call FROM f GROUP BY station
+"""

@@ -15,7 +15,7 @@ from strata.operators.matrix import pair_moments, pearson_from_moments
 from strata.operators.windows import slice_rows
 from strata.operators.relational import dedupe_on, series_spread
 from strata.operators.stats import equal_width_bin_by
-from strata.sources.tables import read_table
+from strata.sources.tables import read_table, saved
 
 
 def clean_bars(spark: SparkSession, data_dir: str, *columns: str, keep_null_close: bool = False) -> DataFrame:
@@ -182,6 +182,22 @@ def bars_by_position(spark: SparkSession, data_dir: str, start: int = 1000, stop
     return slice_rows(bars, ["ticker", "day"], start, stop).select("position", "ticker", "day", "close")
 
 
+def complete_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A close for every ticker and trading day between its first and last known one.
+
+    A known close holds until the ticker's next one; the days between are
+    written out from their numbers in the common trading calendar.
+    """
+    bars = clean_bars(spark, data_dir, "close", keep_null_close=True)
+    # One row per trading day, so numbering them in a single task stays small.
+    days = saved(bars.select("day").distinct().withColumn("no", F.row_number().over(Window.orderBy("day"))), "trading-days")
+    known = bars.filter(F.col("close").isNotNull() & ~F.isnan("close")).join(days, "day")
+    until = F.coalesce(F.lead("no").over(Window.partitionBy("ticker").orderBy("no")) - 1, F.col("no"))
+    held = known.withColumn("until", until).select(
+        "ticker", "close", F.col("no").alias("from"), F.explode(F.sequence("no", "until")).alias("no"))
+    return held.join(days, "no").select("ticker", "day", "close", (F.col("no") > F.col("from")).alias("filled"))
+
+
 # Reference SQL (DuckDB).
 
 _BARS_CTE = """
@@ -283,3 +299,11 @@ grid AS (SELECT ticker, lo, width, range::INT AS bin FROM g, range(1, 101))
 SELECT grid.ticker, grid.bin, lo + (grid.bin - 1) * width AS left_edge, count(b.bin)::BIGINT AS n
 FROM grid LEFT JOIN b ON b.ticker = grid.ticker AND b.bin = grid.bin GROUP BY grid.ticker, grid.bin, lo, width
 """
+
+COMPLETE_CALENDAR_SQL = """
+WITH b AS (SELECT DISTINCT ticker, day, CASE WHEN isnan(close) THEN NULL ELSE close END AS close FROM stock_bars),
+span AS (SELECT ticker, min(day) AS a, max(day) AS z FROM b WHERE close IS NOT NULL GROUP BY ticker),
+grid AS (SELECT ticker, day FROM span JOIN (SELECT DISTINCT day FROM stock_bars) ON day BETWEEN a AND z)
+SELECT ticker, day, last_value(close IGNORE NULLS) OVER (PARTITION BY ticker ORDER BY day) AS close, close IS NULL AS filled
+FROM grid LEFT JOIN b USING (ticker, day)
+"""

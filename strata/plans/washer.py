@@ -61,7 +61,7 @@ def problem_of() -> F.Column:
                 extra_k = extra_k | F.col(f).isNotNull()
         missing = missing | ((et == kind) & miss_k)
         foreign = foreign | ((et == kind) & extra_k)
-    return (F.when(F.col("ts").isNull(), "no_ts").when(~known, "unknown_type")
+    return (F.when(F.col("ts").isNull(), "no_ts").when(~F.coalesce(known, F.lit(False)), "unknown_type")
             .when(missing, "missing_field").when(foreign, "foreign_field"))
 
 
@@ -208,7 +208,7 @@ FROM washer_docs WHERE ts IS NOT NULL GROUP BY 1, 2
 VALIDATE_DOCS_SQL = """
 SELECT doc_id, event_type,
   CASE WHEN ts IS NULL THEN 'no_ts'
-       WHEN event_type NOT IN ('fluid', 'voltage', 'drum') THEN 'unknown_type'
+       WHEN coalesce(event_type NOT IN ('fluid', 'voltage', 'drum'), true) THEN 'unknown_type'
        WHEN (event_type = 'fluid' AND (temperature IS NULL OR hardness IS NULL OR flowrate IS NULL OR fluidlevel IS NULL))
          OR (event_type = 'voltage' AND (voltage IS NULL OR frequency IS NULL))
          OR (event_type = 'drum' AND speed IS NULL) THEN 'missing_field'
