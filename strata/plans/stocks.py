@@ -8,9 +8,12 @@ windows by ticker keeps every window partition small at any table size.
 
 from __future__ import annotations
 
+import numpy as np
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strata.operators import tiles
 from strata.operators.matrix import pair_moments, pearson_from_moments
 from strata.operators.windows import slice_rows
 from strata.operators.relational import dedupe_on, series_spread
@@ -198,6 +201,34 @@ def complete_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return held.join(days, "no").select("ticker", "day", "close", (F.col("no") > F.col("from")).alias("filled"))
 
 
+def _pair_covariance(n: np.ndarray, sums: np.ndarray, other_sums: np.ndarray, products: np.ndarray) -> np.ndarray:
+    """Sample covariance from sums over the days two tickers share; 0 for fewer than two days."""
+    return np.where(n >= 2, (products - sums * other_sums / np.maximum(n, 1)) / np.maximum(n - 1, 1), 0.0)
+
+
+def risk_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each ticker adds to the variance of a portfolio that holds all of them in equal parts.
+
+    Days by tickers, the returns and the days traded are two tiled matrices; their
+    products give the covariance of all pairs at once.
+    """
+    rets = with_returns(clean_bars(spark, data_dir, "close")).filter(F.abs("ret") < float("inf")).select("ticker", "day", "ret")
+    tickers = rets.groupBy("ticker").agg(F.count("*").alias("n"), F.avg("ret").alias("mean"))
+    # One row per ticker and one per trading day, so numbering them in a single task stays small.
+    tickers = saved(tickers.withColumn("i", F.row_number().over(Window.orderBy("ticker")) - 1), "tickers")
+    days = saved(rets.select("day").distinct().withColumn("d", F.row_number().over(Window.orderBy("day")) - 1), "return-days")
+    # Taking out each ticker's mean changes no covariance and keeps the sums small.
+    cells = saved(rets.join(tickers, "ticker").join(days, "day").select("d", "i", (F.col("ret") - F.col("mean")).alias("r"), F.lit(1.0).alias("one")), "return-cells")
+    r, traded = saved(tiles.from_cells(cells, "d", "i", "r"), "returns"), saved(tiles.from_cells(cells, "d", "i", "one"), "days-traded")
+    r_t, traded_t = tiles.transpose(r), tiles.transpose(traded)
+    sums = saved(tiles.multiply(r_t, traded), "return-sums")
+    covariance = saved(tiles.elementwise(_pair_covariance, tiles.multiply(traded_t, traded), sums, tiles.transpose(sums),
+                                         tiles.multiply(r_t, r)), "covariance")
+    weight = 1.0 / max(tickers.count(), 1)
+    return (tickers.join(tiles.row_sums(covariance), "i").join(tiles.diagonal(covariance), "i")
+            .select("ticker", "n", F.col("v").alias("variance"), (F.col("total") * weight * weight).alias("contribution")))
+
+
 # Reference SQL (DuckDB).
 
 _BARS_CTE = """
@@ -307,3 +338,13 @@ grid AS (SELECT ticker, day FROM span JOIN (SELECT DISTINCT day FROM stock_bars)
 SELECT ticker, day, last_value(close IGNORE NULLS) OVER (PARTITION BY ticker ORDER BY day) AS close, close IS NULL AS filled
 FROM grid LEFT JOIN b USING (ticker, day)
 """
+
+RISK_CONTRIBUTIONS_SQL = """
+WITH b AS (SELECT DISTINCT ticker, day, close FROM stock_bars WHERE close IS NOT NULL),
+p AS (SELECT ticker, day, close, lag(close) OVER (PARTITION BY ticker ORDER BY day) AS prev FROM b),
+r AS (SELECT ticker, day, close / prev - 1 AS ret FROM p WHERE prev <> 0 AND isfinite(close / prev)),
+k AS (SELECT count(DISTINCT ticker) AS k FROM r),
+c AS (SELECT a.ticker, b.ticker AS other, coalesce(covar_samp(a.ret, b.ret), 0) AS cov FROM r a JOIN r b USING (day) GROUP BY 1, 2)
+SELECT ticker, (SELECT count(*) FROM r WHERE r.ticker = c.ticker)::BIGINT AS n, sum(cov) FILTER (WHERE other = ticker) AS variance,
+       sum(cov) / (SELECT k * k FROM k) AS contribution FROM c GROUP BY ticker
+"""
