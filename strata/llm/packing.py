@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import numpy as np
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.common import SPACE, WORD, stored, text_or_empty, word_count
+from strata.llm.common import SPACE, WORD, text_or_empty, word_count
 from strata.operators.relational import with_computed_once
 from strata.sources.tables import read_table
 
@@ -49,29 +49,17 @@ def bucket_lengths(histogram: np.ndarray, buckets: int) -> list[int]:
     return sorted({*ends, int(lengths[j - 1])})
 
 
-def _numbered(placed: DataFrame) -> DataFrame:
-    """Add each row's 0-based ``place`` in its bucket in order of ``draw``; texts are shuffled and stored once.
-
-    The offsets are a row for each task and bucket, few enough to broadcast.
-    """
-    order = ["bucket_length", "draw"]
-    laid = stored(placed.repartitionByRange(*order).sortWithinPartitions(*order).withColumns({
-        "part": F.spark_partition_id(), "mono": F.monotonically_increasing_id()}), "packing")
-    counts = laid.groupBy("bucket_length", "part").agg(F.count(F.lit(1)).alias("rows"), F.min("mono").alias("first"))
-    before = Window.partitionBy("bucket_length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("bucket_length", "part", (F.coalesce(F.sum("rows").over(before), F.lit(0)) - F.col("first")).alias("shift"))
-    return laid.join(F.broadcast(offsets), ["bucket_length", "part"]).withColumn("place", F.col("mono") + F.col("shift"))
-
-
 def pack(docs: DataFrame, max_length: int = 2048, buckets: int = 8, batch_tokens: int = 65536,
          with_text: bool = False, seed: int = 0) -> DataFrame:
     """Place every document in padded batches, one output row per piece.
 
     A text longer than ``max_length`` words is cut into pieces of that length
     and a rest, so no word is lost. Returns doc_id, piece (from 0), first_word,
-    n_words, bucket_length, batch (numbered per bucket), slot in the batch and,
-    with ``with_text``, the piece's verbatim text; pieces of a document joined
-    give its text back. An empty or null text makes one piece of no words.
+    n_words, bucket_length, batch, slot in the batch and, with ``with_text``, the
+    piece's verbatim text; pieces of a document joined give its text back. Each
+    task fills batches of its own from its slice of a bucket, so texts are shuffled
+    once and never stored in between; batch numbers ascend within a bucket but skip
+    some, and a task's first and last batch of a bucket may be short. An empty or null text makes one piece of no words.
     Repeated rows are packed once each. Other columns are not carried.
     """
     text = text_or_empty()
@@ -96,7 +84,8 @@ def pack(docs: DataFrame, max_length: int = 2048, buckets: int = 8, batch_tokens
     bucket = F.element_at(F.filter(F.array(*[F.lit(e) for e in ends]), lambda e: e >= F.least(padded, F.lit(ends[-1]))), 1)
     placed = (cut.withColumn("bucket_length", bucket)
               .withColumn("draw", F.rand(seed)))  # not by id, which would seat repeated documents together
-    numbered = _numbered(placed)
+    order = ["bucket_length", "draw"]
+    numbered = placed.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("place", F.monotonically_increasing_id())
     rows = F.greatest(F.floor(F.lit(batch_tokens) / F.col("bucket_length")), F.lit(1))
     return numbered.select(
         "doc_id", "piece", (F.col("piece").cast("long") * max_length).alias("first_word"), "n_words", "bucket_length",
