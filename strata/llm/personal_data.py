@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.arrays import let, part_of, running, text_blocks
 from strata.llm.common import stored, text_or_empty
 from strata.operators.relational import with_computed_once
 from strata.sources.tables import read_table
@@ -51,15 +52,31 @@ def _valid(kind: str, match: Column) -> Column:
 
 def _placed(matches: Column, gaps: Column, wanted, made, schema: str) -> Column:
     """Matches with their places, from the texts between them: made(match, gap before, start, end) of those wanted."""
-    steps = F.arrays_zip(matches.alias("m"), F.slice(gaps, 1, F.size(matches)).alias("g"))
+    steps = F.zip_with(matches, F.slice(gaps, 1, F.size(matches)), lambda m, g: F.struct(
+        m.alias("m"), g.alias("g"), F.char_length(m).cast("long").alias("long"), (F.char_length(g) + F.char_length(m)).cast("long").alias("step")))
 
-    def step(acc: Column, x: Column) -> Column:
-        start = acc["at"] + F.char_length(x["g"])
-        end = start + F.char_length(x["m"])
-        item = F.array(made(x["m"], x["g"], start, end))
-        return F.struct(end.alias("at"), F.when(wanted(x["m"]), F.concat(acc["found"], item)).otherwise(acc["found"]).alias("found"))
-    first = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(schema).alias("found"))
-    return F.aggregate(steps, first, step, lambda acc: acc["found"])
+    def placed(steps: Column) -> Column:
+        ends = running(F.transform(steps, lambda x: x["step"]), lambda a, b: a + b)
+        found = F.filter(F.zip_with(steps, ends, lambda x, e: F.struct(x.alias("x"), e.alias("end"))), lambda f: wanted(f["x"]["m"]))
+        return F.transform(found, lambda f: made(f["x"]["m"], f["x"]["g"], f["end"] - f["x"]["long"], f["end"]))
+    return let(steps, placed).cast(schema)
+
+
+def _with_seeds(tokens: Column, spans: Column) -> Column:
+    """Add ``seed`` to every token: whether a format span overlaps it.
+
+    Tokens are looked up at their end among the starts of the spans before it: one
+    of those overlaps if the furthest of them ends behind the token's start.
+    """
+    none = F.lit(None).cast("struct<pattern:string,token:string,start:bigint,end:bigint>")
+    marks = F.sort_array(F.concat(
+        F.transform(tokens, lambda t: F.struct(t["end"].alias("at"), F.lit(0).alias("span"), F.lit(0).cast("long").alias("reach"), t.alias("t"))),
+        F.transform(spans, lambda s: F.struct(s["start"].alias("at"), F.lit(1).alias("span"), s["end"].alias("reach"), none.alias("t")))))
+    seeded = lambda m: F.transform(
+        F.filter(F.zip_with(m, running(F.transform(m, lambda x: x["reach"]), F.greatest), lambda x, r: F.struct(x["t"].alias("t"), r.alias("reach"))),
+                 lambda x: x["t"].isNotNull()),
+        lambda x: F.struct(*[x["t"][c].alias(c) for c in ("pattern", "token", "start", "end")], (x["reach"] > x["t"]["start"]).alias("seed")))
+    return let(marks, seeded)
 
 
 def with_format_spans(df: DataFrame, text: str, out: str) -> DataFrame:
@@ -99,12 +116,9 @@ def find_spans(docs: DataFrame, rounds: int = 3, trust: float = 0.8, support: in
                    lambda m, g, start, end: F.struct(before(g).alias("pattern"), m.alias("token"), start.alias("start"), end.alias("end")),
                    "array<struct<pattern:string,token:string,start:bigint,end:bigint>>")
     rows = with_computed_once(rows, {"seen": F.when(F.size("_tokens") > 0, seen)})
-    found = stored(rows.select(_row_key("text").alias("key"), "doc_id", "base", F.filter("seen", lambda t: t["pattern"] != "").alias("seen")),
-                   "personal-data")
-
-    overlaps = F.exists("base", lambda b: (b["start"] < F.col("t.end")) & (F.col("t.start") < b["end"]))
-    uses = found.select("key", "base", F.explode("seen").alias("t")).select(
-        "key", "t.*", overlaps.alias("seed"))
+    known = F.when(F.size("seen") > 0, _with_seeds(F.filter("seen", lambda t: t["pattern"] != ""), F.col("base")))
+    found = stored(rows.select(_row_key("text").alias("key"), "doc_id", "base", known.alias("seen")), "personal-data")
+    uses = found.select("key", F.explode("seen").alias("t")).select("key", "t.*")
     edges = stored(uses.groupBy("pattern", "token").agg(F.max(F.col("seed").cast("double")).alias("seed")), "context-edges")
     trusted_in = lambda scored: scored.groupBy("pattern").agg(
         F.avg(F.greatest("seed", "vouched")).alias("trust"), F.sum("seed").alias("seeds")).filter(
@@ -132,20 +146,20 @@ def redact(docs: DataFrame) -> DataFrame:
     own = {c: f"_own{i}" for i, c in enumerate(docs.columns)}  # away from the working columns' names
     row = (docs.select(*[F.col(f"`{c}`").alias(n) for c, n in own.items()], "doc_id", text_or_empty().alias("_text"))
            .withColumn("key", _row_key("_text")).drop("doc_id"))
-    ordered = F.sort_array(F.transform("_spans", lambda s: F.struct(s["start"], s["end"], s["kind"])))
-
-    def step(acc: Column, s: Column) -> Column:
-        fresh = s["start"] >= acc["at"]
-        gap = F.substring("_text", (acc["at"] + 1).cast("int"), (s["start"] - acc["at"]).cast("int"))
-        return F.struct(F.greatest(acc["at"], s["end"]).alias("at"), F.when(fresh, F.concat(
-            acc["parts"], F.array(gap, F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]"))))).otherwise(acc["parts"]).alias("parts"))
-    first = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<string>").alias("parts"))
-    cleaned = F.aggregate(ordered, first, step, lambda acc: F.concat(
-        F.array_join(acc["parts"], ""), F.substring("_text", (acc["at"] + 1).cast("int"), F.char_length("_text"))))
+    ordered = F.sort_array(F.transform("_spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+
+    def cleaned(blocks: Column, spans: Column) -> Column:
+        """Each span that starts behind all earlier ones gives the text since then and its kind."""
+        reached = running(F.transform(spans, lambda s: s["end"]), F.greatest)
+        parts = lambda ends: F.transform(spans, lambda s, i: let(F.coalesce(F.get(ends, i - 1), F.lit(0).cast("long")), lambda at: F.when(
+            s["start"] >= at, F.concat(part_of(blocks, at, s["start"]), F.lit("["), F.upper(s["kind"]), F.lit("]")))))
+        rest = lambda ends: F.array(part_of(blocks, F.get(ends, F.size(ends) - 1), F.char_length("_text").cast("long")))
+        return let(reached, lambda ends: F.array_join(F.concat(parts(ends), rest(ends)), ""))
     spotted = with_format_spans(row, "_text", "_base").join(stored(added, "redactions"), "key", "left").withColumn(
         "_spans", F.concat("_base", F.coalesce("_added", F.array().cast(SPAN))))
     joined = with_computed_once(spotted, {
-        "_clean": F.when(F.size("_spans") == 0, F.col(own["text"])).otherwise(cleaned)})
+        "_clean": F.when(F.size("_spans") == 0, F.col(own["text"])).otherwise(
+            let(text_blocks(F.col("_text")), lambda blocks: let(ordered, lambda spans: cleaned(blocks, spans))))})
     made = {"text": F.col("_clean"), "n_chars": F.char_length("_clean").cast("long")}
     return joined.select(*[made.get(c, F.col(own[c])).alias(c) for c in docs.columns])
 
