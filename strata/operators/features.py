@@ -16,6 +16,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.stats import summed_arrays
+
 
 @dataclass
 class StandardScale:
@@ -145,24 +147,23 @@ def _partition_gram(col: str, d: int):
             n += len(x)
             s += x.sum(axis=0)
             g += x.T @ x
-        yield pd.DataFrame({"n": [n], "s": [s.tolist()], "g": [g.reshape(-1).tolist()]})
+        yield pd.DataFrame({"sums": [np.concatenate([[n], s, g.reshape(-1)]).tolist()]})
     return run
 
 
 def array_moments(df: DataFrame, col: str, d: int, shift: np.ndarray | None = None) -> tuple[int, np.ndarray, np.ndarray]:
     """Row count, mean vector and population covariance of a fixed-length array column.
 
-    Each partition reduces its rows to (n, sum, X^T X) with NumPy; only one
-    d x d matrix per partition reaches the driver. ``shift`` (e.g. a previous
+    Each partition reduces its rows to (n, sum, X^T X) with NumPy, and the
+    executors add these up; only one d x d matrix reaches the driver. ``shift`` (e.g. a previous
     mean) is subtracted first to keep the sums well conditioned.
     """
     shift = np.zeros(d) if shift is None else np.asarray(shift, dtype=float)
     shifted = df.select(F.transform(F.col(col), lambda v, i: v.cast("double") - F.element_at(
         F.array(*[F.lit(float(x)) for x in shift]), i + 1)).alias(col))
-    parts = shifted.mapInPandas(_partition_gram(col, d), "n long, s array<double>, g array<double>").collect()
-    n = sum(p["n"] for p in parts)
-    total = sum((np.array(p["s"]) for p in parts), np.zeros(d))
-    gram = sum((np.array(p["g"]).reshape(d, d) for p in parts), np.zeros((d, d)))
+    parts = shifted.mapInPandas(_partition_gram(col, d), "sums array<double>")
+    sums = np.array(summed_arrays(parts, "sums").first()["sums"] or np.zeros(1 + d + d * d))
+    n, total, gram = int(sums[0]), sums[1:d + 1], sums[d + 1:].reshape(d, d)
     mean_s = total / n if n else np.zeros(d)
     cov = gram / n - np.outer(mean_s, mean_s) if n else np.zeros((d, d))
     return n, mean_s + shift, cov

@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.stats import summed_arrays
+
 
 @dataclass
 class Design:
@@ -47,20 +49,16 @@ class Design:
     def moments(self, df: DataFrame, group: Column | None = None) -> dict:
         """Moment matrix per group value (key None for all rows).
 
-        Each partition accumulates sum(u u^T) per group with NumPy and emits
-        one small matrix per group it holds; the driver adds them up.
+        Each partition accumulates sum(u u^T) per group with NumPy; the
+        executors add these up, so the driver gets one small matrix per group.
         """
         u = self.augmented()
         k = len(u)
         rows = df.select((group if group is not None else F.lit(0)).alias("_g"), F.array(*u).alias("_u"))
         gtype = rows.schema["_g"].dataType.simpleString()
-        parts = rows.mapInPandas(_partition_moments(k), f"_g {gtype}, m array<double>").collect()
-        out: dict = {}
-        for r in parts:
-            g = r["_g"] if group is not None else None
-            m = np.array(r["m"]).reshape(k, k)
-            out[g] = out[g] + m if g in out else m
-        return out
+        parts = rows.mapInPandas(_partition_moments(k), f"_g {gtype}, m array<double>")
+        return {r["_g"] if group is not None else None: np.array(r["m"]).reshape(k, k)
+                for r in summed_arrays(parts, "m", ["_g"]).collect()}
 
     def prediction(self, beta: np.ndarray) -> Column:
         """Prediction expression for coefficients in shifted coordinates (beta[0] = intercept)."""

@@ -1,8 +1,8 @@
 """L2-penalised logistic regression by Newton steps over distributed sufficient statistics.
 
 Each step is one pass in which every partition reduces its rows with NumPy to
-the gradient (d numbers) and Hessian (d x d) of the log loss; the driver adds
-the partition results and the penalty  |w|^2 / (2C)  (intercept unpenalised)
+the gradient (d numbers) and Hessian (d x d) of the log loss; the executors add
+these up, and the driver adds the penalty  |w|^2 / (2C)  (intercept unpenalised)
 and solves the small Newton system. The objective is strictly convex, so the
 steps converge quadratically to the unique optimum.
 """
@@ -18,6 +18,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.stats import summed_arrays
+
 
 def _partition_newton_terms(w: np.ndarray):
     d = len(w)
@@ -32,7 +34,7 @@ def _partition_newton_terms(w: np.ndarray):
             p = 1.0 / (1.0 + np.exp(-(x @ w)))
             g += x.T @ (p - y)
             h += x.T @ (x * (p * (1.0 - p))[:, None])
-        yield pd.DataFrame({"g": [g.tolist()], "h": [h.reshape(-1).tolist()]})
+        yield pd.DataFrame({"terms": [np.concatenate([g, h.reshape(-1)]).tolist()]})
     return run
 
 
@@ -48,13 +50,15 @@ def fit_l2_logistic(df: DataFrame, features: Sequence[str], label: str, c: float
     steps = 0
     try:
         for steps in range(1, max_iter + 1):
-            parts = data.mapInPandas(_partition_newton_terms(w), "g array<double>, h array<double>").collect()
-            grad = sum((np.array(p["g"]) for p in parts), np.zeros(d)) + penalty @ w
-            hess = sum((np.array(p["h"]).reshape(d, d) for p in parts), np.zeros((d, d))) + penalty
+            parts = data.mapInPandas(_partition_newton_terms(w), "terms array<double>")
+            terms = np.array(summed_arrays(parts, "terms").first()["terms"] or np.zeros(d + d * d))
+            grad, hess = terms[:d] + penalty @ w, terms[d:].reshape(d, d) + penalty
             step = np.linalg.solve(hess, grad)
             w = w - step
             if np.max(np.abs(step)) <= tol * max(1.0, np.max(np.abs(w))):
                 break
+        else:
+            raise RuntimeError(f"logistic regression did not converge in {max_iter} steps")
     finally:
         data.unpersist()
     return float(w[0]), w[1:], steps

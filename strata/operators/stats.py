@@ -218,3 +218,9 @@ def resampled_deviation(df: DataFrame, group: str, value: str, draws: int) -> Da
     return drawn.groupBy(group, "draw").agg(
         F.sqrt(F.greatest(F.try_divide(F.sum("squares"), n) - mean * mean, F.lit(0.0))).alias("sd"), n.alias("drawn")
     ).filter(F.col("drawn") > 0).drop("drawn")
+
+
+def summed_arrays(parts: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
+    """Element-wise sum of arrays of one length per ``by`` group, added up on the executors."""
+    cells = parts.select(*by, F.posexplode(value).alias("_at", "_v")).groupBy(*by, "_at").agg(F.sum("_v").alias("_v"))
+    return cells.groupBy(*by).agg(F.transform(F.sort_array(F.collect_list(F.struct("_at", "_v"))), lambda c: c["_v"]).alias(value))

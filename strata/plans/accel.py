@@ -149,14 +149,19 @@ def pca_recordings(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
 
 
 def two_cluster_accuracy(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
-    """k-means (k = 2) on walking and lying samples, scored against the labels under the better labelling."""
+    """k-means (k = 2) on walking and lying samples, scored against the labels under the better labelling.
+
+    Fewer than two samples make no clusters: their row has neither accuracy nor centres.
+    """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
     s = complete(samples(spark, data_dir, "activity", "x", "y", "z")).filter(
         F.col("activity").isin(WALK, "lie_down"))
-    if s.limit(2).count() < 2:
-        return _empty(spark, "n bigint, accuracy double, centre_a array<double>, centre_b array<double>")
+    found = s.limit(2).count()
+    if found < 2:
+        return spark.createDataFrame([(found, None, None, None)],
+                                     "n bigint, accuracy double, centre_a array<double>, centre_b array<double>")
     vec = VectorAssembler(inputCols=AXES, outputCol="features").transform(
         s.select("activity", *[F.col(a).cast("double") for a in AXES])).checkpoint(eager=True)
     model = KMeans(k=2, seed=seed, maxIter=100, tol=1e-9, featuresCol="features").fit(vec)
@@ -297,8 +302,12 @@ def softmax_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mlp_classifier(spark: SparkSession, data_dir: str, hidden=(16, 8), seed: int = SPLIT_SEED,
-                   max_iter: int = 200) -> DataFrame:
-    """Feed-forward network (sigmoid hidden layers, softmax output) and its training loss per iteration."""
+                   max_iter: int = 200, report_dir: str | None = None) -> DataFrame:
+    """Feed-forward network (sigmoid hidden layers, softmax output) and its training loss per iteration.
+
+    ``report_dir`` receives the network's accuracy on held-out recordings beside
+    the share of their largest class, which guessing would reach.
+    """
     from pyspark.ml.classification import MultilayerPerceptronClassifier
     pts = points(spark, data_dir)
     if not _trainable(pts.filter(~F.col("is_test")), "activity"):
@@ -309,6 +318,10 @@ def mlp_classifier(spark: SparkSession, data_dir: str, hidden=(16, 8), seed: int
     layers = [len(FEATURES), *hidden, len(labels)]
     model = MultilayerPerceptronClassifier(layers=layers, seed=seed, maxIter=max_iter).fit(
         vec.filter(~F.col("is_test")))
+    scored = model.transform(vec.filter("is_test")).groupBy("label").agg(
+        F.count("*").alias("n"), F.count_if(F.col("prediction") == F.col("label")).alias("hits"))
+    scored.agg(F.sum("n").alias("n"), (F.sum("hits") / F.sum("n")).alias("accuracy"),
+               (F.max("n") / F.sum("n")).alias("largest_share")).write.parquet(report_dir or scratch_path(spark, "accel-network-report"))
     history = model.summary().objectiveHistory
     return spark.createDataFrame([(i + 1, float(v)) for i, v in enumerate(history)], "iteration int, loss double")
 

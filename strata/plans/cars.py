@@ -560,10 +560,11 @@ RIDGE_FEATURES = ["horsepower", "curb_weight", "engine_size", "highway_mpg", "no
 RIDGE_ALPHAS = [0.001, 0.1, 1.0, 10.0, 100.0, 1000.0, 10000.0, 100000.0]
 
 
-def ridge_grid_search(spark: SparkSession, data_dir: str, k: int = 4, alphas=None) -> DataFrame:
+def ridge_grid_search(spark: SparkSession, data_dir: str, k: int = 4, alphas=None, model_dir: str | None = None) -> DataFrame:
     """Ridge penalty chosen by k-fold R-squared for a degree-2 model; the best is refit on all rows.
 
     All folds and penalties share one moment-matrix pass and one residual pass.
+    The refit model is saved to ``model_dir`` as a table of terms and coefficients.
     """
     alphas = list(alphas or RIDGE_ALPHAS)
     clean = _folded(cleaned_cars(spark, data_dir), k)
@@ -576,7 +577,9 @@ def ridge_grid_search(spark: SparkSession, data_dir: str, k: int = 4, alphas=Non
     scores = held_out_scores(clean, design, F.col("fold"), betas, moments)
     means = {a: float(np.mean([scores[(f, a)] for f in folds])) for a in alphas}
     best = max(alphas, key=lambda a: (means[a], -a))
-    refit_on_all_rows(design, moments, best)
+    intercept, slopes = refit_on_all_rows(design, moments, best)
+    model = [("intercept", float(intercept)), *zip(design.names, map(float, slopes))]
+    spark.createDataFrame(model, "term string, coefficient double").write.parquet(model_dir or scratch_path(spark, "car-ridge-model"))
     rows = [(float(a), means[a], a == best) for a in alphas]
     return spark.createDataFrame(rows, "alpha double, mean_r2 double, best boolean")
 

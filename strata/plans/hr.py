@@ -160,6 +160,15 @@ def department_headcount(spark: SparkSession, data_dir: str, large_at: int = 5)
     return agg.withColumn("large", F.col("headcount") >= large_at)
 
 
+def role_staffing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Head count and mean salary of every job role, those that nobody holds included."""
+    held = employees(spark, data_dir, "job_id", "salary").groupBy("job_id").agg(
+        F.count("*").alias("headcount"), F.avg(F.col("salary").cast("double")).alias("avg_salary"))
+    roles = job_roles(spark, data_dir, "job_ident", "job_title")
+    return held.join(roles, held.job_id == roles.job_ident, "right").select(
+        "job_ident", "job_title", F.coalesce("headcount", F.lit(0)).cast("long").alias("headcount"), "avg_salary")
+
+
 def thin_teams(spark: SparkSession, data_dir: str, fewer_than: int = 4) -> DataFrame:
     """Teams (one job role within one department) with few employees, and their mean salary."""
     teams = employees(spark, data_dir, "dep_id", "job_id", "salary").groupBy("dep_id", "job_id").agg(
@@ -287,6 +296,11 @@ SELECT d.dept_id_dep, d.dep_name, count(e.emp_id)::BIGINT AS headcount, avg(e.sa
 FROM departments d LEFT JOIN employees e ON d.dept_id_dep = e.dep_id GROUP BY 1, 2
 """
 
+ROLE_STAFFING_SQL = """
+SELECT job_ident, job_title, count(emp_id)::BIGINT AS headcount, avg(salary::DOUBLE) AS avg_salary
+FROM employees RIGHT JOIN job_roles ON job_id = job_ident GROUP BY job_ident, job_title
+"""
+
 THIN_TEAMS_SQL = """
 SELECT dep_id, job_id, count(*)::BIGINT AS num_employees, avg(salary::DOUBLE) AS avg_salary
 FROM employees GROUP BY dep_id, job_id HAVING count(*) < 4

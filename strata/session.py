@@ -106,3 +106,12 @@ def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
         stream.write(bytearray(data))
     finally:
         stream.close()
+
+
+def latest_version(spark: SparkSession, folder: str, prefix: str) -> int:
+    """The highest n for which ``<folder>/<prefix><n>`` was written in full; 0 without any."""
+    sc = spark.sparkContext
+    pattern = sc._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{prefix}*/_SUCCESS")
+    found = pattern.getFileSystem(sc._jsc.hadoopConfiguration()).globStatus(pattern)
+    names = [f.getPath().getParent().getName() for f in found or []]
+    return max((int(n[len(prefix):]) for n in names if n[len(prefix):].isdigit()), default=0)

@@ -114,8 +114,6 @@ def test_linear_and_network_models(spark, sf_dir):
     soft = accel.softmax_regression(spark, sf_dir).collect()
     assert np.mean([r["activity"] == r["prediction"] for r in soft]) > _share(soft, "activity")
     assert all(0 < r["probability"] <= 1 for r in soft)
-    curve = accel.mlp_classifier(spark, sf_dir).orderBy("iteration").collect()
-    assert curve[-1]["loss"] < curve[0]["loss"]
     svm = accel.walk_svm(spark, sf_dir).collect()
     assert np.mean([r["label"] == r["prediction"] for r in svm]) > _share(svm, "label")
 
@@ -127,6 +125,19 @@ def test_boosted_models(spark, sf_dir):
     assert np.mean([r["label"] == r["prediction"] for r in raw]) > _share(raw, "label")
 
 
+def test_network_beats_guessing(spark, data_root, tmp_path):
+    """On the larger table, as the smaller ones hold back only a few recordings."""
+    curve = accel.mlp_classifier(spark, f"{data_root}/sf0.1", report_dir=str(tmp_path / "report")).orderBy("iteration").collect()
+    assert curve[-1]["loss"] < curve[0]["loss"]
+    report = spark.read.parquet(str(tmp_path / "report")).first()
+    assert report["n"] > 10 and report["accuracy"] > report["largest_share"]
+
+
+def test_two_clusters_of_nothing(spark, tmp_path):
+    spark.createDataFrame([], "sample_id long, activity string, x long, y long, z long").write.parquet(str(tmp_path / "accel_samples.parquet"))
+    assert [tuple(r) for r in accel.two_cluster_accuracy(spark, str(tmp_path)).collect()] == [(0, None, None, None)]
+
+
 def test_two_clusters(spark, sf_dir):
     row = accel.two_cluster_accuracy(spark, sf_dir).first()
     assert row["accuracy"] >= 0.55 and row["centre_a"][0] <= row["centre_b"][0]

@@ -342,3 +342,19 @@ def test_resampled_spread_matches_plain_bootstrap(spark, sf_dir):
         if len(p) >= 30:
             lo, hi = np.percentile([rng.choice(p, len(p)).std() for _ in range(4000)], [2.5, 97.5])
             assert abs(r["lower"] - lo) < 0.15 * (hi - lo) and abs(r["upper"] - hi) < 0.15 * (hi - lo)
+
+
+def test_ridge_search_saves_the_refit_model(spark, sf_dir, tmp_path):
+    grid = cars.ridge_grid_search(spark, sf_dir, model_dir=str(tmp_path / "model")).collect()
+    alpha = next(r.alpha for r in grid if r.best)
+    model = {r.term: r.coefficient for r in spark.read.parquet(str(tmp_path / "model")).collect()}
+    rows = cars.cleaned_cars(spark, sf_dir).select("price", *cars.RIDGE_FEATURES).toPandas().astype(float)
+    terms = [t for t in model if t != "intercept"]
+    x = np.column_stack([np.prod([rows[c] for c in t.split("*")], axis=0) for t in terms])
+    y = rows["price"].to_numpy()
+    centred, scale = x - x.mean(axis=0), x.std(axis=0)
+    # Solved on scaled columns, with the penalty scaled likewise.
+    z = centred / scale
+    want = np.linalg.solve(z.T @ z + alpha * np.diag(1 / scale ** 2), z.T @ (y - y.mean())) / scale
+    fitted = lambda w: centred @ w
+    assert len(terms) == 27 and np.allclose(fitted(np.array([model[t] for t in terms])), fitted(want), atol=1e-4 * y.std())
