@@ -50,38 +50,24 @@ def value_counts(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("_cnt")))
 
 
-WINDOW_VALUE_LIMIT = 2_000_000
-
-
-def quantiles_from_counts(counts: DataFrame, by: Sequence[str], probs: dict[str, float],
-                          window_value_limit: int = WINDOW_VALUE_LIMIT, bounded_domain: bool = False) -> DataFrame:
+def quantiles_from_counts(counts: DataFrame, by: Sequence[str], probs: dict[str, float]) -> DataFrame:
     """Linear-interpolation quantiles (position p*(n-1)) from (group, _v, _cnt) rows.
 
     Each distinct value covers the sorted positions [_lo, _hi]; the value at a
     position is found by a conditional max, a partial aggregate. Running counts
-    come from one window per group while the widest group has at most
-    ``window_value_limit`` distinct values (a size checked first, or known when
-    ``bounded_domain`` says the values come from a small fixed domain such as
-    integer lengths or speeds); beyond that, from ``ordered_cumsum``, which
-    spreads a group's values over many tasks.
+    come from ``ordered_cumsum``, which spreads a group's values over many tasks.
     Returns one row per group with ``n`` and one column per named probability.
     """
     from strata.operators.windows import ordered_cumsum
 
-    widest = 0 if bounded_domain else (
-        counts.groupBy(*by).agg(F.count(F.lit(1)).alias("_d")).agg(F.max("_d")).first()[0] or 0)
-    if widest <= window_value_limit:
-        running = Window.partitionBy(*by).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-        cum = (counts.withColumn("_end", F.sum("_cnt").over(running))
-               .withColumn("_n", F.sum("_cnt").over(Window.partitionBy(*by))))
+    cum = ordered_cumsum(counts, by, ["_v"], "_cnt", "_end")
+    if by:
+        totals = counts.groupBy(*[F.col(c).alias(f"_by{i}") for i, c in enumerate(by)]).agg(F.sum("_cnt").alias("_n"))
+        same = [F.col(c).eqNullSafe(F.col(f"_by{i}")) for i, c in enumerate(by)]
+        cum = cum.join(totals, same).drop(*[f"_by{i}" for i in range(len(by))])
     else:
-        cum = ordered_cumsum(counts, by, ["_v"], "_cnt", "_end")
-        if by:
-            totals = counts.groupBy(*by).agg(F.sum("_cnt").alias("_n"))
-            cum = cum.join(totals, list(by), "inner")
-        else:
-            total = counts.agg(F.sum("_cnt").alias("n")).first()["n"] or 0
-            cum = cum.withColumn("_n", F.lit(total).cast("long"))
+        total = counts.agg(F.sum("_cnt").alias("n")).first()["n"] or 0
+        cum = cum.withColumn("_n", F.lit(total).cast("long"))
     cum = cum.withColumn("_hi", F.col("_end") - 1).withColumn("_lo", F.col("_end") - F.col("_cnt"))
     aggs = [F.first("_n").alias("n")]
     for name, p in probs.items():
@@ -95,16 +81,15 @@ def quantiles_from_counts(counts: DataFrame, by: Sequence[str], probs: dict[str,
     return cum.groupBy(*by).agg(*aggs)
 
 
-def exact_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: dict[str, float],
-                    window_value_limit: int = WINDOW_VALUE_LIMIT, bounded_domain: bool = False) -> DataFrame:
+def exact_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: dict[str, float]) -> DataFrame:
     """Exact linear-interpolation quantiles of ``value`` per group (see ``quantiles_from_counts``)."""
-    return quantiles_from_counts(value_counts(df, by, value), by, probs, window_value_limit, bounded_domain)
+    return quantiles_from_counts(value_counts(df, by, value), by, probs)
 
 
-def box_stats(df: DataFrame, by: Sequence[str], value: str, k: float = 1.5, bounded_domain: bool = False) -> DataFrame:
+def box_stats(df: DataFrame, by: Sequence[str], value: str, k: float = 1.5) -> DataFrame:
     """Quartiles, whiskers at the last values within k*IQR, and the outlier count."""
     counts = value_counts(df, by, value)
-    q = quantiles_from_counts(counts, by, {"q1": 0.25, "median": 0.5, "q3": 0.75}, bounded_domain=bounded_domain)
+    q = quantiles_from_counts(counts, by, {"q1": 0.25, "median": 0.5, "q3": 0.75})
     fences = q.withColumn("_lo_f", F.col("q1") - F.lit(k) * (F.col("q3") - F.col("q1"))) \
               .withColumn("_hi_f", F.col("q3") + F.lit(k) * (F.col("q3") - F.col("q1")))
     joined = counts.join(fences.select(*by, "_lo_f", "_hi_f"), list(by))

@@ -103,5 +103,7 @@ def ordered_cumsum(df: DataFrame, by: Sequence[str], order: Sequence[str], weigh
     stats = ranged.groupBy(_PID, *by).agg(F.sum(weight).alias("_tot"))
     before = Window.partitionBy(*by).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     stats = stats.withColumn("_offset", F.coalesce(F.sum("_tot").over(before), F.lit(0)))
-    joined = local.join(stats.select(_PID, *by, "_offset"), [_PID, *by], "inner")
+    offsets = stats.select(F.col(_PID).alias("_p"), *[F.col(c).alias(f"_by{i}") for i, c in enumerate(by)], "_offset")
+    same = [F.col(_PID) == F.col("_p"), *[F.col(c).eqNullSafe(F.col(f"_by{i}")) for i, c in enumerate(by)]]
+    joined = local.join(offsets, same).drop("_p", *[f"_by{i}" for i in range(len(by))])
     return joined.withColumn(out_col, F.col("_offset") + F.col("_local")).drop(_PID, _MID, "_local", "_offset")

@@ -184,7 +184,7 @@ def group_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing horsepower with the median horsepower of cars with the same cylinder count."""
     cars = raw_cars(spark, data_dir, "listing_id", "num_of_cylinders", "horsepower").withColumn(
         "hp", unmarked("horsepower"))
-    medians = exact_quantiles(cars, ["num_of_cylinders"], "hp", {"median": 0.5}, bounded_domain=True).select(
+    medians = exact_quantiles(cars, ["num_of_cylinders"], "hp", {"median": 0.5}).select(
         "num_of_cylinders", "median")
     joined = cars.join(medians, cars.num_of_cylinders.eqNullSafe(medians.num_of_cylinders), "left") \
                  .drop(medians.num_of_cylinders)

@@ -35,23 +35,21 @@ def test_forward_frame_crosses_block_edges(spark):
     assert sorted(got.select(cols).collect()) == sorted(want.select(cols).collect())
 
 
-@pytest.mark.parametrize("limit", [0, 10_000_000])
-def test_exact_quantiles_with_a_hot_group(spark, limit):
+def test_exact_quantiles_with_a_hot_group(spark):
     import numpy as np
     from strata.operators.stats import exact_quantiles
     rng = np.random.default_rng(9)
     # Made-up values: one group holds most rows and many distinct values; one group has a single value.
     rows = [("hot", float(v)) for v in rng.normal(0, 5, 3000).round(1)]
-    rows += [("small", float(v)) for v in (3, 1, 2, 2)] + [("one", 7.0)]
+    rows += [("small", float(v)) for v in (3, 1, 2, 2)] + [("one", 7.0)] + [(None, float(v)) for v in range(9)]
     df = spark.createDataFrame(rows, "g string, v double").repartition(6)
     spark.conf.set("spark.sql.shuffle.partitions", "5")
     try:
-        got = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", {"q1": 0.25, "q2": 0.5, "q3": 0.9},
-                                                  window_value_limit=limit).collect()}
-        overall = exact_quantiles(df, [], "v", {"m": 0.5}, window_value_limit=limit).first()
+        got = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", {"q1": 0.25, "q2": 0.5, "q3": 0.9}).collect()}
+        overall = exact_quantiles(df, [], "v", {"m": 0.5}).first()
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
-    for g in ("hot", "small", "one"):
+    for g in ("hot", "small", "one", None):
         vals = np.array([v for k, v in rows if k == g])
         assert got[g]["n"] == len(vals)
         for name, p in (("q1", 0.25), ("q2", 0.5), ("q3", 0.9)):
