@@ -9,7 +9,9 @@ is, about 3 in a million share no key.
 Documents that share keys form neighbourhoods. Inside one, sets of similar size
 meet in blocks of bounded size, where a parity sketch rules out most pairs
 exactly and the full shingle sets decide the rest. Pairs already connected are
-skipped, so a block returns fewer links than it has documents.
+skipped, so a block returns fewer links than it has documents. In a large
+neighbourhood, all sets first meet a few drawn from it. Those that this connects
+needn't meet each other again, only the sets it left out.
 """
 
 from __future__ import annotations
@@ -21,18 +23,21 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.common import stored, text_or_empty
 from strata.llm.graph import components
 from strata.llm.shingles import mixed, shingle_sets, text_slices
+from strata.operators.relational import top_n_per_group
 from strata.sources.tables import read_table
 
 PLACES = 7
 #: Share of pairs at the similarity limit that may go without a common key.
 MISSED = 3.5e-6
 BLOCK_DOCS, BLOCK_SHINGLES = 1500, 1_000_000
+#: Sets drawn from a neighbourhood of more than one block to connect most of it.
+DRAWN = 8
 
 
 def chunks_for(percent: int) -> int:
@@ -97,9 +102,12 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.array([s.tobytes() for s in shingle_sets(texts)], pa.binary())], ["node", "root", "shingles"])
 
 
-def linked(nodes: np.ndarray, left: np.ndarray, right: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+def linked(nodes: np.ndarray, left: np.ndarray, right: np.ndarray, sets: list[np.ndarray], percent: int,
+           settled: np.ndarray | None = None) -> list[tuple[int, int]]:
     """Links that connect whatever pairs of a left and a right set, at or above the similarity, connect.
 
+    The ``settled`` sets are known to be connected with each other.
+
     The parity sketch has a bit for each bucket of hashes, set where an odd number
     of them fell. Two sketches differ in no more bits than the sets differ in
     members, so a pair with too many differing bits can't be similar enough.
@@ -109,6 +117,8 @@ def linked(nodes: np.ndarray, left: np.ndarray, right: np.ndarray, sets: list[np
     sketch = np.stack([np.packbits((np.bincount((s & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1).astype(bool))
                        for s in sets]).view(np.uint64)
     group, out = np.arange(len(sets)), []
+    if settled is not None:
+        group[settled] = len(sets)
     right = np.flatnonzero(right)
     for i in np.flatnonzero(left):
         others = right[(group[right] != group[i]) & (nodes[right] != nodes[i])]
@@ -128,38 +138,75 @@ def _confirm(percent: int):
     def confirm(table: pa.Table) -> pa.Table:
         sets = [np.frombuffer(s.as_py(), np.uint64) for s in table["shingles"]]
         side = table["side"].to_numpy()
-        pairs = linked(table["node"].to_numpy(), (side & 1) > 0, (side & 2) > 0, sets, percent)
+        pairs = linked(table["node"].to_numpy(), (side & 1) > 0, (side & 2) > 0, sets, percent, np.array(table["settled"]))
         return pa.table({"a": pa.array([a for a, _ in pairs], pa.int64()), "b": pa.array([b for _, b in pairs], pa.int64())})
     return confirm
 
 
+def _n_parts(size: Column, rows: Column | None = None) -> Column:
+    """How many parts keep the chosen rows' sets within the bounds of a block."""
+    rows = F.lit(True) if rows is None else rows
+    return F.ceil(F.greatest(F.count_if(rows) / BLOCK_DOCS, F.sum(F.when(rows, size).otherwise(0)) / BLOCK_SHINGLES)).cast("int")
+
+
+def _met_by_drawn(items: DataFrame, percent: int) -> DataFrame:
+    """Links between each large neighbourhood's sets and a few drawn from it, as components (node, color)."""
+    size = F.octet_length("shingles") / 8
+    large = stored(items.groupBy("root").agg(_n_parts(size).alias("parts")).filter("parts > 1"), "large-neighbourhoods")
+    ids = items.select("root", "node", F.xxhash64("node").alias("turn")).join(large, "root")
+    drawn = top_n_per_group(ids, ["root"], ["turn", "node"], DRAWN).select("node", "parts")
+    side = lambda n: [F.lit(n).alias("side"), F.lit(False).alias("settled")]
+    asked = items.join(drawn, "node").select("root", "node", "shingles", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), *side(1))
+    others = items.join(large, "root").select("root", "node", "shingles", F.pmod(F.xxhash64("node"), "parts").cast("int").alias("part"), *side(2))
+    links = asked.union(others).groupBy("root", "part").applyInArrow(_confirm(percent), "a long, b long")
+    return components(links).withColumnRenamed("root", "color")
+
+
 def _in_blocks(items: DataFrame, percent: int) -> DataFrame:
-    """Deal (root, node, shingles) into blocks where every pair that can be similar meets.
+    """Deal (root, node, shingles, settled) into blocks where every pair that can be similar meets.
 
     Similar sets lie in the same band of sizes or in neighbouring ones. A large
-    band is cut into parts, and each pair of parts makes a block. ``side`` is 1
-    for sets on a block's left, 2 on its right, 3 on both.
+    band is cut into parts, and each pair of parts makes a block, unless both
+    hold settled sets, which are connected already. ``side`` is 1 for sets on a
+    block's left, 2 on its right, 3 on both.
     """
     size = (F.octet_length("shingles") / 8).cast("long")
     band = F.floor(F.log(size.cast("double")) / math.log(100 / (percent - 0.01))).cast("int")
     items = items.withColumn("band", band)
-    parts = items.groupBy("root", "band").agg(F.ceil(F.greatest(
-        F.count(F.lit(1)) / BLOCK_DOCS, F.sum(size) / BLOCK_SHINGLES)).cast("int").alias("parts"))
-    upper = parts.select("root", (F.col("band") - 1).alias("band"), F.col("parts").alias("upper"))
-    sized = stored(parts.join(upper, ["root", "band"], "left"), "size-bands")
-    lower = sized.select("root", (F.col("band") + 1).alias("band"), F.col("parts").alias("lower"))
-    placed = (items.join(sized, ["root", "band"]).join(stored(lower, "lower-bands"), ["root", "band"], "left")
-              .withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")))
-    every = lambda n: F.sequence(F.lit(0), n - 1)
+    # Parts are numbered with those of open sets first.
+    parts = items.groupBy("root", "band").agg(_n_parts(size, ~F.col("settled")).alias("open"), _n_parts(size, F.col("settled")).alias("closed"))
+    parts = parts.select("root", "band", F.struct("open", (F.col("open") + F.col("closed")).alias("all")).alias("parts"))
+    sized = stored(parts.join(parts.select("root", (F.col("band") - 1).alias("band"), F.col("parts").alias("upper")), ["root", "band"], "left")
+                   .join(parts.select("root", (F.col("band") + 1).alias("band"), F.col("parts").alias("lower")), ["root", "band"], "left"), "size-bands")
+    turn = F.xxhash64("node")
+    part = F.when(F.col("settled"), F.col("parts.open") + F.pmod(turn, F.col("parts.all") - F.col("parts.open"))).otherwise(
+        F.pmod(turn, F.col("parts.open"))).cast("int")
+    placed = items.join(sized, ["root", "band"]).withColumn("part", part)
+
+    def met(which: str) -> Column:
+        """The parts of a band that a set has to meet: all, or the open ones if it is settled."""
+        last = F.when(F.col("settled"), F.col(f"{which}.open")).otherwise(F.col(f"{which}.all"))
+        return F.when(last > 0, F.sequence(F.lit(0), last - 1)).otherwise(F.array().cast("array<int>"))
+
     block = lambda level, i, j, side: F.struct(level.alias("level"), i.alias("i"), j.alias("j"), F.lit(side).alias("side"))
     part, own = F.col("part"), F.col("band") * 2
-    inside = F.transform(every(F.col("parts")), lambda k: F.when(
+    inside = F.transform(met("parts"), lambda k: F.when(
         k == part, block(own, part, part, 3)).when(k > part, block(own, part, k, 1)).otherwise(block(own, k, part, 2)))
-    none = F.array().cast("array<struct<level:int,i:int,j:int,side:int>>")
-    above = F.when(F.col("upper").isNull(), none).otherwise(F.transform(every(F.col("upper")), lambda k: block(own + 1, part, k, 1)))
-    below = F.when(F.col("lower").isNull(), none).otherwise(F.transform(every(F.col("lower")), lambda k: block(own - 1, k, part, 2)))
-    return placed.select("root", "node", "shingles", F.explode(F.concat(inside, above, below)).alias("at")).select(
-        "root", "at.*", "node", "shingles")
+    above = F.transform(met("upper"), lambda k: block(own + 1, part, k, 1))
+    below = F.transform(met("lower"), lambda k: block(own - 1, k, part, 2))
+    return placed.select("root", "node", "shingles", "settled", F.explode(F.concat(inside, above, below)).alias("at")).select(
+        "root", "at.*", "node", "shingles", "settled")
+
+
+def _links(items: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect what the similar pairs of each neighbourhood in (root, node, shingles) connect."""
+    met = stored(_met_by_drawn(items, percent), "met")
+    sizes = items.select("root", "node").join(met, "node").groupBy("root", "color").count()
+    main = sizes.groupBy("root").agg(F.max_by("color", "count").alias("color"))
+    settled = met.join(main.select("color"), "color", "left_semi").select("node", F.lit(True).alias("settled"))
+    marked = items.join(settled, "node", "left").withColumn("settled", F.coalesce("settled", F.lit(False)))
+    links = _in_blocks(marked, percent).groupBy("root", "level", "i", "j").applyInArrow(_confirm(percent), "a long, b long")
+    return links.union(met.select("node", "color"))
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
@@ -181,8 +228,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
         F.col("node").alias("a"), F.col("first").alias("b")))
     items = docs.select("doc_id", text_or_empty().alias("text")).join(near, F.col("doc_id") == F.col("node")).select("node", "root", "text")
     items = stored(items.mapInArrow(_sets, "node long, root long, shingles binary").filter(F.octet_length("shingles") > 0), "sets")
-    links = _in_blocks(items, percent).groupBy("root", "level", "i", "j").applyInArrow(_confirm(percent), "a long, b long")
-    found = components(links)
+    found = components(_links(items, percent))
     member = distinct.drop("signature").join(found, "node", "left").select(*whole, F.coalesce("root", "node").alias("component_id"))
     return (described.drop("signature").join(member, whole, "left")
             .withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")))
@@ -200,9 +246,10 @@ def deduplicate(docs: DataFrame, percent: int = 85) -> DataFrame:
     found = near_duplicates(docs.select(key.alias("doc_id"), text.alias("text")), percent).filter("n_shingles > 0")
     groups = found.groupBy(F.col("doc_id").alias("key")).agg(F.min("component_id").alias("group"), F.count(F.lit(1)).alias("rows"))
     rows = stored(groups.join(docs.select(key.alias("key"), "doc_id").distinct(), "key"), "copies")
-    first = rows.groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key")).alias("first"),
-                                      F.sum("rows").alias("size")).filter("size > 1")
-    judged = rows.join(first, "group").withColumn("kept", F.col("key") == F.col("first.key"))
+    first = rows.groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key")).alias("first"))
+    # Joined on group and key, so that a large group isn't one task's work.
+    first = first.select("group", F.col("first.key").alias("key"), F.lit(True).alias("first"))
+    judged = rows.join(first, ["group", "key"], "left").select("key", "rows", F.col("first").isNotNull().alias("kept"))
     gone = stored(judged.filter("NOT kept OR rows > 1").select("key", "kept"), "near-copies")
     repeated = docs.join(gone.filter("kept"), key == gone["key"], "left_semi")
     one = repeated.groupBy(key).agg(F.first(F.struct(*[F.col(f"`{c}`") for c in docs.columns])).alias("row")).select("row.*")

@@ -27,10 +27,7 @@ HEAD, QUERIES, SLICE, LEADING, STEP = 4096, 1024, 16384, 16, 2048
 
 
 def whole_vectors(df: DataFrame, id_col: str, vector_col: str, scale: int = 256) -> DataFrame:
-    """(id, vector, length) with components floor(scale * x), as bytes of doubles; rows with an unusable one are left out.
-
-    An id stands for one vector: equal rows count once, and of different vectors the last in byte order is used.
-    """
+    """(id, vector, length) with components floor(scale * x), as bytes of doubles; rows with an unusable one are left out."""
     x = F.col(vector_col).cast("array<double>")
     usable = F.coalesce(F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))), F.lit(False))
 
@@ -40,8 +37,7 @@ def whole_vectors(df: DataFrame, id_col: str, vector_col: str, scale: int = 256)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([r.tobytes() for r in rows], pa.binary()), pa.array(
                 [float(np.sqrt(r @ r)) for r in rows], pa.float64())], ["id", "vector", "length"])
     found = df.filter(F.col(id_col).isNotNull() & usable).select(F.col(id_col).alias("id"), x.alias("x"))
-    return (found.mapInArrow(floored, "id long, vector binary, length double").groupBy("id")
-            .agg(F.max(F.struct("vector", "length")).alias("v")).select("id", "v.*"))
+    return found.mapInArrow(floored, "id long, vector binary, length double")
 
 
 def _matrix(column, size: int) -> np.ndarray:
@@ -77,14 +73,18 @@ def _best(scores: np.ndarray, ids: np.ndarray, own: int, k: int) -> tuple[np.nda
     return scores[order], ids[order]
 
 
-def top_products(vectors: DataFrame, is_query, k: int = 5) -> DataFrame:
-    """(query_id, rank, id, score): for each query the k highest integer products with any other vector.
+def top_products(vectors: DataFrame, is_query: str, k: int = 5) -> DataFrame:
+    """(query_id, rank, id, score): for each query the k highest integer products with any other row.
 
     Takes the table made by ``whole_vectors``; ``is_query`` is a condition on
-    its rows. Queries with fewer than k others get them all; an empty table
-    gives none.
+    its rows. Ties go to the smaller id. Queries with fewer than k others get
+    them all; an empty table gives none. Where an id repeats, each of its rows
+    is a candidate for the others and, if chosen, a query of its own.
     """
-    vectors = stored(vectors, "vectors")
+    # From here on a row goes by its place in the order of ids, which no other row shares.
+    named = stored(ordered_index(vectors, [], ["id", "vector"], "place").withColumn("asks", F.coalesce(F.expr(is_query), F.lit(False)))
+                   .withColumnsRenamed({"id": "name", "place": "id"}), "vectors")
+    vectors = named.select("id", "vector", "length", "asks")
     size = int((vectors.agg(F.max(F.octet_length("vector"))).first()[0] or 8) // 8)
     turn = _rotation(vectors, size)
     head = vectors.orderBy(F.desc("length"), "id").limit(HEAD).toArrow()
@@ -100,7 +100,7 @@ def top_products(vectors: DataFrame, is_query, k: int = 5) -> DataFrame:
             needed = np.where((beat > 0) & (length > 0), beat / np.maximum(length, 1e-9) * (1 - 1e-9), 0.0)
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(beat), pa.array(needed)], ["id", "vector", "beat", "needed"])
 
-    queries = vectors.filter(is_query).mapInArrow(first_bound, "id long, vector binary, beat double, needed double")
+    queries = vectors.filter("asks").drop("asks").mapInArrow(first_bound, "id long, vector binary, beat double, needed double")
     queries = stored(ordered_index(queries, [], ["needed", "id"], "place").withColumn(
         "block", F.floor(F.col("place") / QUERIES).cast("int")), "queries")
     placed = stored(ordered_index(vectors.withColumn("short", -F.col("length")), [], ["short", "id"], "place").select(
@@ -143,10 +143,12 @@ def top_products(vectors: DataFrame, is_query, k: int = 5) -> DataFrame:
                          "score": pa.array(np.concatenate([s for s, _ in best] or [[]]).astype(np.int64))})
 
     found = asked.unionByName(offered).groupBy("block", "slice").applyInArrow(search, "query_id long, id long, score long")
-    return top_n_per_group(found, ["query_id"], [F.desc("score"), "id"], k, "rank").select("query_id", "rank", "id", "score")
+    best = top_n_per_group(found, ["query_id"], [F.desc("score"), "id"], k, "rank")
+    return (best.join(named.select("id", "name"), "id").join(named.select(F.col("id").alias("query_id"), F.col("name").alias("asked")), "query_id")
+            .select(F.col("asked").alias("query_id"), "rank", F.col("name").alias("id"), "score"))
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five highest products of every fiftieth embedding with all others."""
     vectors = whole_vectors(read_table(spark, data_dir, "embeddings", "vec_id", "embedding"), "vec_id", "embedding")
-    return top_products(vectors, F.col("id") % 50 == 0).withColumnRenamed("id", "vec_id")
+    return top_products(vectors, "id % 50 = 0").withColumnRenamed("id", "vec_id")

@@ -9,8 +9,10 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from strata.llm import (chat, mixing, near_duplicates, packing, personal_data, quality_model, quality_rules, sharding,
+from strata.llm import (chat, graph, mixing, near_duplicates, packing, personal_data, quality_model, quality_rules, sharding,
                         token_files, top_products)
+from strata.llm.common import stored
+from strata.llm.graph import components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, size int, part string"
@@ -219,6 +221,44 @@ def test_linked_skips_no_link():
     assert not near_duplicates.linked(np.arange(30), all_, all_, sets, 95)
 
 
+def test_large_neighbourhood_equals_brute_force(spark, monkeypatch):
+    """Made-up texts in one neighbourhood: many copies of one, a chain that leads away from it, and others."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCS", 12)
+    rng = np.random.default_rng(8)
+    words = [f"w{i}" for i in range(400)]
+    texts = [" ".join(words[:200] + [f"x{i}"]) for i in range(90)] + [" ".join(words[8 * k:200 + 8 * k]) for k in range(25)]
+    texts += [" ".join(words[60:200] + [f"y{i}_{j}" for j in range(rng.integers(5, 60))]) for i in range(30)]
+    sets = [{tuple(t.split()[i:i + 5]) for i in range(len(t.split()) - 4)} for t in texts]
+    smallest = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 85 * len(a | b):
+                one, other = sorted((smallest[i], smallest[j]))
+                smallest = [one if s == other else s for s in smallest]
+    hashes = [np.sort(np.array([hash(g) % (1 << 63) for g in s], np.uint64)).tobytes() for s in sets]
+    items = spark.createDataFrame([(i, 0, bytearray(h)) for i, h in enumerate(hashes)], "node long, root long, shingles binary")
+    found = {r.node: r.root for r in components(near_duplicates._links(items, 85)).collect()}
+    assert [found.get(i, i) for i in range(len(texts))] == smallest
+
+
+def test_settled_sets_meet_only_what_is_open(spark):
+    """Of 50,000 made-up near copies, all but 10 are known to be connected: none is sent to more than one block in its band."""
+    items = spark.range(50_000).selectExpr("id AS node", "0L AS root", "CAST(repeat('x', 800) AS BINARY) AS shingles", "id >= 10 AS settled")
+    blocks = near_duplicates._in_blocks(items, 85).groupBy("node", "settled").count()
+    assert blocks.filter("settled").agg({"count": "max"}).first()[0] == 1
+
+
+@pytest.mark.parametrize("shuffled", [False, True])
+def test_components_of_a_chain_take_few_steps(spark, monkeypatch, shuffled):
+    names = np.random.default_rng(1).permutation(1000) if shuffled else np.arange(1000)
+    edges = spark.createDataFrame([(int(a), int(b)) for a, b in zip(names, names[1:])] + [(2000, 2001), (5, 5)], "a long, b long")
+    written = []
+    monkeypatch.setattr(graph, "stored", lambda df, label: written.append(label) or stored(df, label))
+    found = {r.node: r.root for r in graph.components(edges).collect()}
+    assert found == {i: 0 for i in range(1000)} | {2000: 2000, 2001: 2000}
+    assert written.count("moves") <= 20
+
+
 def test_blocks_round_trip():
     rng = np.random.default_rng(5)
     for ids in (np.zeros(0), np.zeros(5), rng.integers(0, 50000, 1000), np.where(rng.random(4000) < 0.03, 2 ** 32 - 1, rng.integers(0, 9, 4000))):
@@ -253,7 +293,7 @@ def test_top_products_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     x = rng.normal(0, 0.3, (300, 8)).round(2)
     x[40:60] = x[40]
-    rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(300, None), (301, [None] * 8), (302, [float("nan")] * 8), (7, x[7].tolist())]
+    rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(300, None), (301, [None] * 8), (302, [float("nan")] * 8)]
     vectors = top_products.whole_vectors(spark.createDataFrame(rows, "vec_id long, e array<float>"), "vec_id", "e")
     got = sorted(tuple(r) for r in top_products.top_products(vectors, "id % 50 = 0", 5).collect())
     q = np.floor(256 * x.astype(np.float32).astype(float))
@@ -265,6 +305,14 @@ def test_top_products_equal_brute_force(spark):
     assert got == want
 
 
+def test_rows_that_share_an_id_all_take_part(spark):
+    rows = [(50, [1.0, 0.0]), (50, [3.0, 0.0]), (7, [2.0, 0.0]), (7, [2.0, 0.0])]
+    vectors = top_products.whole_vectors(spark.createDataFrame(rows, "vec_id long, e array<float>"), "vec_id", "e", scale=1)
+    got = [(r.rank, r.id, r.score) for r in top_products.top_products(vectors, "id % 50 = 0", 5).collect()]
+    assert sorted(got) == sorted([(1, 50, 3), (2, 7, 2), (3, 7, 2), (1, 7, 6), (2, 7, 6), (3, 50, 3)])
+    assert top_products.top_products(vectors.limit(0), "id % 50 = 0", 5).count() == 0
+
+
 def test_stages_take_odd_and_empty_tables(spark, docs, sf_dir):
     for table in (docs, docs.limit(0)):
         for _, stage in corpus_pipeline.STAGES:
