@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import os
 import tempfile
+import threading
 import uuid
 import zipfile
 
@@ -62,10 +63,11 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 _SHIPPED: set[str] = set()
+_SHIPPING = threading.Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make ``strata`` importable in the session's Python workers (once per application).
+    """Make ``strata`` importable in the session's Python workers (once per application, from any thread).
 
     Pandas UDFs and grouped-map functions defined in this package are pickled
     by reference, so executors must be able to import it; the package's source
@@ -73,10 +75,15 @@ def ship_package(spark: SparkSession) -> None:
     local mode the archive goes to a temporary folder; on a cluster it is
     written below the shared checkpoint folder.
     """
-    sc = spark.sparkContext
-    key = sc.applicationId
-    if key in _SHIPPED:
-        return
+    key = spark.sparkContext.applicationId
+    with _SHIPPING:
+        if key not in _SHIPPED:
+            spark.sparkContext.addPyFile(_packed(spark))
+            _SHIPPED.add(key)
+
+
+def _packed(spark: SparkSession) -> str:
+    """Write the package's source files to one archive and return its path."""
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     root = os.path.dirname(pkg_dir)
     buffer = io.BytesIO()
@@ -86,15 +93,14 @@ def ship_package(spark: SparkSession) -> None:
                 if name.endswith(".py"):
                     path = os.path.join(folder, name)
                     zf.write(path, os.path.relpath(path, root))
-    if sc.master.startswith("local"):
+    if spark.sparkContext.master.startswith("local"):
         archive = os.path.join(tempfile.mkdtemp(prefix="strata-code-"), "strata.zip")
         with open(archive, "wb") as out:
             out.write(buffer.getvalue())
     else:
         archive = f"{checkpoint_root(spark)}/strata-code-{uuid.uuid4().hex}/strata.zip"
         write_bytes(spark, archive, buffer.getvalue())
-    sc.addPyFile(archive)
-    _SHIPPED.add(key)
+    return archive
 
 
 def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:

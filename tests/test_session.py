@@ -34,3 +34,21 @@ def test_python_workers_import_the_package_from_any_folder(data_root):
     out = subprocess.run([sys.executable, "-c", script], cwd=tempfile.mkdtemp(prefix="elsewhere-"), env=env,
                          capture_output=True, text=True, timeout=600)
     assert "frames" in out.stdout, out.stderr[-2000:]
+
+
+def test_threads_ship_the_package_once(spark, monkeypatch):
+    from concurrent.futures import ThreadPoolExecutor
+
+    from strata import session
+    packed, pack = [], session._packed
+
+    def renamed(spark):
+        archive = pack(spark)
+        packed.append(archive.replace("strata.zip", "again.zip"))
+        os.rename(archive, packed[-1])
+        return packed[-1]
+    monkeypatch.setattr(session, "_packed", renamed)
+    monkeypatch.setattr(session, "_SHIPPED", set())
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(session.ship_package, [spark] * 16))
+    assert len(packed) == 1
