@@ -97,9 +97,10 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for a, texts in text_slices(batch.column(2).cast(pa.string())):
+            sets = shingle_sets(texts)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(a, len(texts)), batch.column(1).slice(a, len(texts)),
-                 pa.array([s.tobytes() for s in shingle_sets(texts)], pa.binary())], ["node", "root", "shingles"])
+                [batch.column(0).slice(a, len(texts)), batch.column(1).slice(a, len(texts)), pa.array([len(s) for s in sets], pa.int64()),
+                 pa.array([s.tobytes() for s in sets], pa.binary())], ["node", "root", "size", "shingles"])
 
 
 def linked(nodes: np.ndarray, left: np.ndarray, right: np.ndarray, sets: list[np.ndarray], percent: int,
@@ -143,38 +144,38 @@ def _confirm(percent: int):
     return confirm
 
 
-def _n_parts(size: Column, rows: Column | None = None) -> Column:
+def _n_parts(rows: Column) -> Column:
     """How many parts keep the chosen rows' sets within the bounds of a block."""
-    rows = F.lit(True) if rows is None else rows
-    return F.ceil(F.greatest(F.count_if(rows) / BLOCK_DOCS, F.sum(F.when(rows, size).otherwise(0)) / BLOCK_SHINGLES)).cast("int")
+    return F.ceil(F.greatest(F.count_if(rows) / BLOCK_DOCS, F.sum(F.when(rows, F.col("size")).otherwise(0)) / BLOCK_SHINGLES)).cast("int")
 
 
-def _met_by_drawn(items: DataFrame, percent: int) -> DataFrame:
-    """Links between each large neighbourhood's sets and a few drawn from it, as components (node, color)."""
-    size = F.octet_length("shingles") / 8
-    large = stored(items.groupBy("root").agg(_n_parts(size).alias("parts")).filter("parts > 1"), "large-neighbourhoods")
-    ids = items.select("root", "node", F.xxhash64("node").alias("turn")).join(large, "root")
-    drawn = top_n_per_group(ids, ["root"], ["turn", "node"], DRAWN).select("node", "parts")
+def _met_by_drawn(inside: DataFrame, percent: int) -> DataFrame:
+    """Links between each neighbourhood's sets and a few drawn from it, as components (node, color).
+
+    ``inside`` has the number of ``parts`` in which a neighbourhood's sets meet them.
+    """
+    ids = inside.select("root", "node", "parts", F.xxhash64("node").alias("turn"))
+    drawn = stored(top_n_per_group(ids, ["root"], ["turn", "node"], DRAWN).select("node"), "drawn")
     side = lambda n: [F.lit(n).alias("side"), F.lit(False).alias("settled")]
-    asked = items.join(drawn, "node").select("root", "node", "shingles", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), *side(1))
-    others = items.join(large, "root").select("root", "node", "shingles", F.pmod(F.xxhash64("node"), "parts").cast("int").alias("part"), *side(2))
+    asked = inside.join(drawn, "node", "left_semi").select(
+        "root", "node", "shingles", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), *side(1))
+    others = inside.select("root", "node", "shingles", F.pmod(F.xxhash64("node"), "parts").cast("int").alias("part"), *side(2))
     links = asked.union(others).groupBy("root", "part").applyInArrow(_confirm(percent), "a long, b long")
     return components(links).withColumnRenamed("root", "color")
 
 
 def _in_blocks(items: DataFrame, percent: int) -> DataFrame:
-    """Deal (root, node, shingles, settled) into blocks where every pair that can be similar meets.
+    """Deal (root, node, size, shingles, settled) into blocks where every pair that can be similar meets.
 
     Similar sets lie in the same band of sizes or in neighbouring ones. A large
     band is cut into parts, and each pair of parts makes a block, unless both
     hold settled sets, which are connected already. ``side`` is 1 for sets on a
     block's left, 2 on its right, 3 on both.
     """
-    size = (F.octet_length("shingles") / 8).cast("long")
-    band = F.floor(F.log(size.cast("double")) / math.log(100 / (percent - 0.01))).cast("int")
+    band = F.floor(F.log(F.col("size").cast("double")) / math.log(100 / (percent - 0.01))).cast("int")
     items = items.withColumn("band", band)
     # Parts are numbered with those of open sets first.
-    parts = items.groupBy("root", "band").agg(_n_parts(size, ~F.col("settled")).alias("open"), _n_parts(size, F.col("settled")).alias("closed"))
+    parts = items.groupBy("root", "band").agg(_n_parts(~F.col("settled")).alias("open"), _n_parts(F.col("settled")).alias("closed"))
     parts = parts.select("root", "band", F.struct("open", (F.col("open") + F.col("closed")).alias("all")).alias("parts"))
     sized = stored(parts.join(parts.select("root", (F.col("band") - 1).alias("band"), F.col("parts").alias("upper")), ["root", "band"], "left")
                    .join(parts.select("root", (F.col("band") + 1).alias("band"), F.col("parts").alias("lower")), ["root", "band"], "left"), "size-bands")
@@ -199,13 +200,17 @@ def _in_blocks(items: DataFrame, percent: int) -> DataFrame:
 
 
 def _links(items: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) that connect what the similar pairs of each neighbourhood in (root, node, shingles) connect."""
-    met = stored(_met_by_drawn(items, percent), "met")
-    sizes = items.select("root", "node").join(met, "node").groupBy("root", "color").count()
+    """Links (a, b) that connect what the similar pairs of each neighbourhood in (root, node, size, shingles) connect."""
+    large = stored(items.groupBy("root").agg(_n_parts(F.lit(True)).alias("parts")).filter("parts > 1"), "large-neighbourhoods")
+    inside = items.join(large, "root")
+    met = stored(_met_by_drawn(inside, percent), "met")
+    sizes = inside.select("root", "node").join(met, "node").groupBy("root", "color").count()
     main = sizes.groupBy("root").agg(F.max_by("color", "count").alias("color"))
-    settled = met.join(main.select("color"), "color", "left_semi").select("node", F.lit(True).alias("settled"))
-    marked = items.join(settled, "node", "left").withColumn("settled", F.coalesce("settled", F.lit(False)))
-    links = _in_blocks(marked, percent).groupBy("root", "level", "i", "j").applyInArrow(_confirm(percent), "a long, b long")
+    settled = stored(met.join(main, "color", "left_semi").select("node", F.lit(True).alias("settled")), "settled")
+    columns = ["root", "node", "size", "shingles"]
+    marked = inside.join(settled, "node", "left").select(*columns, F.coalesce("settled", F.lit(False)).alias("settled"))
+    small = items.join(large, "root", "left_anti").select(*columns, F.lit(False).alias("settled"))
+    links = _in_blocks(marked.union(small), percent).groupBy("root", "level", "i", "j").applyInArrow(_confirm(percent), "a long, b long")
     return links.union(met.select("node", "color"))
 
 
@@ -227,7 +232,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     near = components(keys.join(shared.select("key", "first"), "key").select(
         F.col("node").alias("a"), F.col("first").alias("b")))
     items = docs.select("doc_id", text_or_empty().alias("text")).join(near, F.col("doc_id") == F.col("node")).select("node", "root", "text")
-    items = stored(items.mapInArrow(_sets, "node long, root long, shingles binary").filter(F.octet_length("shingles") > 0), "sets")
+    items = stored(items.mapInArrow(_sets, "node long, root long, size long, shingles binary").filter("size > 0"), "sets")
     found = components(_links(items, percent))
     member = distinct.drop("signature").join(found, "node", "left").select(*whole, F.coalesce("root", "node").alias("component_id"))
     return (described.drop("signature").join(member, whole, "left")

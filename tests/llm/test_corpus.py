@@ -236,14 +236,14 @@ def test_large_neighbourhood_equals_brute_force(spark, monkeypatch):
                 one, other = sorted((smallest[i], smallest[j]))
                 smallest = [one if s == other else s for s in smallest]
     hashes = [np.sort(np.array([hash(g) % (1 << 63) for g in s], np.uint64)).tobytes() for s in sets]
-    items = spark.createDataFrame([(i, 0, bytearray(h)) for i, h in enumerate(hashes)], "node long, root long, shingles binary")
+    items = spark.createDataFrame([(i, 0, len(h) // 8, bytearray(h)) for i, h in enumerate(hashes)], "node long, root long, size long, shingles binary")
     found = {r.node: r.root for r in components(near_duplicates._links(items, 85)).collect()}
     assert [found.get(i, i) for i in range(len(texts))] == smallest
 
 
 def test_settled_sets_meet_only_what_is_open(spark):
     """Of 50,000 made-up near copies, all but 10 are known to be connected: none is sent to more than one block in its band."""
-    items = spark.range(50_000).selectExpr("id AS node", "0L AS root", "CAST(repeat('x', 800) AS BINARY) AS shingles", "id >= 10 AS settled")
+    items = spark.range(50_000).selectExpr("id AS node", "0L AS root", "100L AS size", "CAST(repeat('x', 800) AS BINARY) AS shingles", "id >= 10 AS settled")
     blocks = near_duplicates._in_blocks(items, 85).groupBy("node", "settled").count()
     assert blocks.filter("settled").agg({"count": "max"}).first()[0] == 1
 
