@@ -38,4 +38,5 @@ def components(edges: DataFrame) -> DataFrame:
         places = moves.pop().join(later, "to", "left").select("a", F.coalesce("end", "to").alias("to"))
     places = stored(places, "places")
     lowest = places.groupBy("to").agg(F.min("a").alias("root"))
-    return places.join(lowest, "to").select(F.col("a").alias("node"), "root")
+    # Stored, so that Spark knows how small it is and needn't shuffle what it is joined with.
+    return stored(places.join(lowest, "to").select(F.col("a").alias("node"), "root"), "components")
