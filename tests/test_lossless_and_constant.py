@@ -54,5 +54,5 @@ def test_ingest_is_the_same_for_files_in_any_order(spark, small_dir, tmp_path):
     counts = []
     for source, files in ((small_dir, None), (str(tmp_path / "in"), 1)):
         landed = vibration.ingest(spark, source, str(tmp_path / f"out{files}"), files)
-        counts.append([spark.read.parquet(p).count() for p in landed])
+        counts.append([spark.read.parquet(f"{landed}/{p}").count() for p in ("readings", "quarantine")])
     assert counts[0] == counts[1]
