@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from strata.llm import mixing, near_duplicates, quality_rules, sharding, token_files
+from strata.llm import mixing, near_duplicates, personal_data, quality_rules, sharding, token_counts, token_files
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -87,3 +87,11 @@ def test_source_targets(spark, small_dir, rows):
     got = {sources[r.doc_id]: (r.source_size, r.target) for r in mixing.document_mix(spark, small_dir).collect()}
     assert {s: n for s, (n, _) in got.items()} == dict(sizes)
     assert {s: t for s, (_, t) in got.items()} == pytest.approx(want)
+
+
+@pytest.mark.parametrize("query", [
+    sharding.document_shards, token_files.document_token_files, token_counts.document_token_counts, personal_data.document_findings,
+    near_duplicates.document_components, mixing.document_mix], ids=lambda q: q.__name__)
+def test_no_documents_give_no_rows(spark, small_dir, tmp_path, query):
+    spark.read.parquet(f"{small_dir}/documents.parquet").limit(0).write.parquet(str(tmp_path / "documents.parquet"))
+    assert query(spark, str(tmp_path)).collect() == []
