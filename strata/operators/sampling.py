@@ -73,20 +73,29 @@ def sample_fixed(df: DataFrame, n: int, key: Sequence[str], by: Sequence[str] =
             .select(*df.columns))
 
 
-def poisson(rate: Column, seed: int, key: Column) -> Column:
-    """A Poisson number from hashed uniforms, by inversion; a high rate is the sum of several lower ones."""
-    parts = F.greatest(F.ceil(rate / POISSON_PART), F.lit(1)).cast("int")
-    each = rate / parts
+def _poisson_parts(rate: Column) -> Column:
+    """A high rate is the sum of so many lower ones."""
+    return F.greatest(F.ceil(rate / POISSON_PART), F.lit(1)).cast("int")
 
+
+def poisson_steps(rate: Column) -> Column:
+    """The chances to draw at most 0, 1, 2 and so on at one part of ``rate``, for ``poisson``: the same for all rows of that rate."""
+    each = rate / _poisson_parts(rate)
+    start = F.struct(F.exp(-each).alias("p"), F.array(F.exp(-each)).alias("below"))
+
+    def step(s: Column, k: Column) -> Column:
+        p = s["p"] * each / k
+        return F.struct(p.alias("p"), F.concat(s["below"], F.array(F.element_at(s["below"], -1) + p)).alias("below"))
+    # Above 96 a rate of 16 leaves less than a double can tell from zero.
+    return F.aggregate(F.sequence(F.lit(1), F.lit(95)), start, step, lambda s: F.array_distinct(s["below"]))
+
+
+def poisson(rate: Column, steps: Column, seed: int, key: Column) -> Column:
+    """A Poisson number from hashed uniforms, by inversion of ``poisson_steps(rate)``."""
     def part(i: Column) -> Column:
-        u = uniform(seed, key, i)
-        start = F.struct(F.lit(0).alias("n"), F.exp(-each).alias("p"), F.exp(-each).alias("below"))
-        def step(s: Column, k: Column) -> Column:
-            p = s["p"] * each / k
-            return F.when(u >= s["below"], F.struct(k.alias("n"), p.alias("p"), (s["below"] + p).alias("below"))).otherwise(s)
-        # Above 96 a rate of 16 leaves less than a double can tell from zero.
-        return F.aggregate(F.sequence(F.lit(1), F.lit(96)), start, step, lambda s: s["n"])
-    return F.aggregate(F.sequence(F.lit(1), parts), F.lit(0), lambda total, i: total + part(i))
+        u = F.array(uniform(seed, key, i))
+        return F.get(F.transform(u, lambda v: F.size(F.filter(steps, lambda below: below <= v))), F.lit(0))
+    return F.aggregate(F.sequence(F.lit(1), _poisson_parts(rate)), F.lit(0), lambda total, i: total + part(i))
 
 
 def sample_with_replacement(df: DataFrame, n: int, key: Sequence[str], by: Sequence[str] = (), seed: int = 42) -> DataFrame:
@@ -100,11 +109,13 @@ def sample_with_replacement(df: DataFrame, n: int, key: Sequence[str], by: Seque
         return df.limit(0).withColumn("draws", F.lit(0).cast("long"))
     keys = [F.col(k) for k in key]
     rows = df.withColumn(_GROUP, _group(by))
-    rates = saved(rows.groupBy(_GROUP).agg(((n + 8 * n ** 0.5 + 16) / F.count("*")).alias("rate")), "sample-rates")
+    rates = rows.groupBy(_GROUP).agg(((n + 8 * n ** 0.5 + 16) / F.count("*")).alias("rate"))
+    rates = saved(rates.withColumn("steps", poisson_steps(F.col("rate"))), "sample-rates")
     groups = rates.count()
     while True:
-        times = poisson(F.col("rate"), seed, F.struct(*keys))
-        drawn = rows.join(rates, _GROUP).withColumn("_times", times).filter("_times > 0")
+        times = poisson(F.col("rate"), F.col("steps"), seed, F.struct(*keys))
+        # Stored, as several passes follow and each would draw all rows anew.
+        drawn = saved(rows.join(rates, _GROUP).withColumn("_times", times).drop("rate", "steps").filter("_times > 0"), "drawn-rows")
         copies = F.explode(F.sequence(F.lit(1), F.col("_times"))).alias("_copy")
         copy = drawn.select(_GROUP, *keys, copies).select(_GROUP, _draw(seed, [*keys, F.col("_copy")]).alias(_DRAW))
         cuts = nth_smallest(copy, n)
@@ -120,8 +131,10 @@ def balanced_sample(df: DataFrame, label: str, key: Sequence[str], seed: int = 4
     """As many draws from every label: the mean number of rows a label, rounded down.
 
     Labels with enough rows are thinned; the rows of rarer ones may be drawn
-    several times. Adds ``draws``.
+    several times. Adds ``draws``. The rows are stored first, so that the passes
+    over them don't repeat what made them.
     """
+    df = saved(df, "labelled-rows")
     sizes = saved(df.groupBy(F.col(label).alias("_label")).agg(F.count("*").alias("_held")), "label-sizes")
     held, labels = sizes.agg(F.sum("_held"), F.count("*")).first()
     n = (held or 0) // max(labels, 1)

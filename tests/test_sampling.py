@@ -72,3 +72,14 @@ def test_balanced_training_set(spark, data_root):
 
 def test_balance_of_nothing(rows):
     assert balanced_sample(rows.limit(0), "g", ["id"]).count() == 0
+
+
+def test_rows_are_made_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    def count(v: int) -> int:
+        made.add(1)
+        return v % 10 // 7
+    rows = spark.range(1_000).withColumn("g", F.udf(count, "int")("id"))
+    assert balanced_sample(rows, "g", ["id"]).agg(F.sum("draws")).first()[0] == 1_000
+    assert made.value == 1_000
