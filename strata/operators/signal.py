@@ -11,10 +11,14 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Frames transformed at a time, as a spectrum takes several times the memory of its frame.
+FRAMES_AT_ONCE = 64
+
 
 def assemble_frames(samples: DataFrame, keys: Sequence[str], position: Column, channels: Sequence[str],
                     size: int, carry: Sequence[str] = ()) -> DataFrame:
@@ -88,13 +92,17 @@ def band_magnitudes(frames: DataFrame, keys: Sequence[str], channels: Sequence[s
     One row per frame and channel. All frames have the same length, of at
     least ``2 * bands``. The constant part (frequency 0) is left out.
     """
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            for c in channels if len(pdf) else ():
-                spec = np.abs(np.fft.rfft(np.vstack(pdf[f"{c}_values"].to_numpy()).astype(float), axis=1))[:, 1:]
-                parts = np.array_split(np.log1p(spec), bands, axis=1)
-                means = np.column_stack([part.mean(axis=1) for part in parts])
-                yield pdf[list(keys)].assign(channel=c, bands=list(means))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), FRAMES_AT_ONCE):
+                some = batch.slice(start, FRAMES_AT_ONCE)
+                for c in channels:
+                    values = some[f"{c}_values"].flatten().to_numpy(zero_copy_only=False).reshape(len(some), -1)
+                    spec = np.log1p(np.abs(np.fft.rfft(values.astype(float), axis=1))[:, 1:])
+                    means = np.column_stack([part.mean(axis=1) for part in np.array_split(spec, bands, axis=1)])
+                    lists = pa.ListArray.from_arrays(pa.array(np.arange(len(some) + 1, dtype=np.int32) * bands), pa.array(means.reshape(-1)))
+                    yield pa.RecordBatch.from_arrays([*[some[k] for k in keys], pa.array([c] * len(some)), lists], [*keys, "channel", "bands"])
 
     key_fields = [f.simpleString().replace(":", " ", 1) for f in frames.select(*keys).schema.fields]
-    return frames.mapInPandas(run, ", ".join([*key_fields, "channel string", "bands array<double>"]))
+    needed = frames.select(*keys, *[f"{c}_values" for c in channels])
+    return needed.mapInArrow(run, ", ".join([*key_fields, "channel string", "bands array<double>"]))
